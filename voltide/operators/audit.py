@@ -424,7 +424,7 @@ def ledger_rows(counts: DataFrame, first_id: int | Column = 1, chunk_days: int =
         F.lit(0).cast("bigint").alias("bytes"),
         F.when(F.col("nrows") > 0, "ok").otherwise("empty").alias("status"),
         params.alias("params"),
-        F.current_timestamp().alias("created_at"),
+        F.current_timestamp().cast("timestamp_ntz").alias("created_at"),
     )
 
 

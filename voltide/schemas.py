@@ -50,19 +50,22 @@ SECURITIES = struct("stocks_id BIGINT, symbol STRING, name STRING, first_trade_d
 HOLIDAYS = struct("holiday DATE, name STRING")
 
 BAR_FILES = struct(
-    "file_name STRING, header STRING, n_lines BIGINT, size_bytes BIGINT, landed_at TIMESTAMP"
+    "file_name STRING, header STRING, n_lines BIGINT, size_bytes BIGINT, landed_at TIMESTAMP_NTZ"
 )
 
 LOAD_LEDGER = struct(
     "id BIGINT, symbol STRING, start_date DATE, end_date DATE, dte_lo INT, dte_hi INT, "
     "abs_lo DOUBLE, abs_hi DOUBLE, nrows BIGINT, bytes BIGINT, status STRING, params STRING, "
-    "created_at TIMESTAMP"
+    "created_at TIMESTAMP_NTZ"
 )
 
 RV_RUNS = struct(
-    "run_id BIGINT, file_name STRING, status STRING, n_rows BIGINT, message STRING, finished_at TIMESTAMP"
+    "run_id BIGINT, file_name STRING, status STRING, n_rows BIGINT, message STRING, finished_at TIMESTAMP_NTZ"
 )
 
+# Landed times are UTC wall-clock values stored without a zone, so they are read as
+# zone-less timestamps and never shift with the session time zone.
+
 # The universe list has one column whose name varies (Symbol, symbol, ticker, ...);
 # it is read as found and resolved by name in ``symbol_universe``.
 LANDED = {
