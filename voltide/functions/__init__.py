@@ -7,6 +7,7 @@ from voltide.functions.columns import (
     header_has_field,
     minute_of_day,
     nan_to_null,
+    project_once,
     ny_wall_clock,
     strip_all,
     at_minute,

@@ -6,7 +6,7 @@ whole-stage code generation and never call back into Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Bounds of a plausible bar stamp in epoch milliseconds: 2000-01-01 and 2100-01-01 UTC.
@@ -35,25 +35,42 @@ def strip_all(c: str | Column) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
-def _floor_div(v: Column, d: int) -> Column:
-    # Exact integer division for large longs: decimal arithmetic, never a double.
-    return F.floor(v.cast("decimal(20,0)") / F.lit(d).cast("decimal(20,0)")).cast("bigint")
+def _div(v: Column, d: int) -> Column:
+    # Integral division of longs (SQL ``div``): exact for nanosecond stamps, unlike a double.
+    return F.call_function("div", v, F.lit(d))
+
+
+# Stamp sizes by unit: (smallest, largest) raw value and milliseconds per unit step.
+_UNITS = (
+    (1_000_000_000, 9_999_999_999, "s"),
+    (1_000_000_000_000, 9_999_999_999_999, "ms"),
+    (1_000_000_000_000_000, 9_999_999_999_999_999, "us"),
+    (1_000_000_000_000_000_000, 9_223_372_036_854_775_807, "ns"),
+)
 
 
 def epoch_to_ms(c: str | Column) -> Column:
     """Read an epoch stamp whose unit is told by its size: s, ms, us or ns, to milliseconds.
 
     10 digits are seconds, 13 milliseconds, 16 microseconds and 19 nanoseconds.  Stamps of
-    any other size (9 or 11 digits, say) and results outside 2000..2100 give NULL.
+    any other size (9 or 11 digits, say) and results outside 2000..2100 give NULL.  Each
+    branch tests the raw value against the bounds carried over to its unit, so the CASE
+    stays small and never multiplies a value that could overflow.
     """
     v = _col(c)
-    ms = (
-        F.when((v >= 1_000_000_000) & (v <= 9_999_999_999), v * 1000)
-        .when((v >= 1_000_000_000_000) & (v <= 9_999_999_999_999), v)
-        .when((v >= 1_000_000_000_000_000) & (v <= 9_999_999_999_999_999), _floor_div(v, 1000))
-        .when(v >= 1_000_000_000_000_000_000, _floor_div(v, 1_000_000))
-    )
-    return F.when(ms.between(EPOCH_MS_MIN, EPOCH_MS_MAX), ms)
+    out = None
+    for lo, hi, unit in _UNITS:
+        if unit == "s":
+            lo2, hi2, ms = max(lo, -(-EPOCH_MS_MIN // 1000)), min(hi, EPOCH_MS_MAX // 1000), v * 1000
+        elif unit == "ms":
+            lo2, hi2, ms = max(lo, EPOCH_MS_MIN), min(hi, EPOCH_MS_MAX), v
+        elif unit == "us":
+            lo2, hi2, ms = max(lo, EPOCH_MS_MIN * 1000), min(hi, EPOCH_MS_MAX * 1000 + 999), _div(v, 1000)
+        else:
+            lo2, hi2, ms = max(lo, EPOCH_MS_MIN * 1_000_000), min(hi, EPOCH_MS_MAX * 1_000_000 + 999_999), _div(v, 1_000_000)
+        cond = v.between(lo2, hi2)
+        out = F.when(cond, ms) if out is None else out.when(cond, ms)
+    return out
 
 
 def ny_wall_clock(ms: str | Column, tz: str = EXCHANGE_TZ) -> Column:
@@ -109,3 +126,16 @@ def header_has_field(header: str | Column, field: str) -> Column:
 def weekday_flag(d: str | Column) -> Column:
     """True for Monday to Friday."""
     return F.dayofweek(_col(d)).between(2, 6)
+
+
+def project_once(df: DataFrame, *cols: Column) -> DataFrame:
+    """Select ``cols`` so that later filters read their values instead of recomputing them.
+
+    The optimizer pushes a filter below the projection that defines its columns and
+    substitutes the defining expressions, so a filter on a derived time of day would copy
+    the whole epoch-to-local-time conversion into itself several times and bloat the
+    generated code.  Emitting the projection through a one-element ``inline`` makes the
+    values generator outputs, which the optimizer leaves in place: each expression is
+    evaluated once per row, still inside whole-stage code generation.
+    """
+    return df.select(F.inline(F.array(F.struct(*cols))))

@@ -1,11 +1,12 @@
 """Implied-volatility curves: call/put pairs, at-the-money volatility, smile slope, headers.
 
 Plan shape.  Quote legs are hash-partitioned once by slice (security, trade date,
-expiry).  Every later step groups or joins on the slice or a superset of it, so the
-pairing aggregate, the ATM aggregate, the slope join and the header join all run on
-that one distribution without another shuffle of the legs.  A slice is small (one
-expiry of one security on one day), so a security that holds a large share of all
-rows still spreads over many partitions through its days and expiries.
+expiry).  The pairing aggregate groups by (slice, strike) and the slice aggregate by
+slice, both satisfied by that one distribution, and ATM level, smile slope and header
+all come out of the single slice aggregate: one scan and one shuffle of the legs feed
+every curve table.  A slice is small (one expiry of one security on one day), so a
+security that holds a large share of all rows still spreads over many partitions
+through its days and expiries.
 """
 
 from __future__ import annotations
@@ -112,7 +113,7 @@ def option_pairs(quotes: DataFrame, partition: bool = True) -> DataFrame:
     ).select(*PAIRS_COLUMNS)
 
 
-def _below_above(pairs: DataFrame) -> list[Column]:
+def _below_above() -> list[Column]:
     """Nearest strike at or below, and at or above, each pair's own spot, with its mid vol."""
     below = F.when(F.col("K") <= F.col("S"), F.col("K"))
     above = F.when(F.col("K") >= F.col("S"), F.col("K"))
@@ -124,24 +125,72 @@ def _below_above(pairs: DataFrame) -> list[Column]:
     ]
 
 
-def atm_vol(pairs: DataFrame) -> DataFrame:
-    """ATM volatility per slice: exact strike at spot, else interpolated, else nearest side.
+def _iv_atm() -> Column:
+    kb, ka, ib, ia, s = (F.col(n) for n in ("K_below", "K_above", "iv_below", "iv_above", "S"))
+    interp = F.when(
+        kb.isNotNull() & ka.isNotNull() & (ka != kb),
+        ib + (ia - ib) * (s - kb) / (ka - kb),
+    )
+    return F.coalesce(F.col("iv_exact"), interp, ib, ia)
 
-    Every slice with a pair gets a row.  S and tau are the slice's smallest values,
-    which makes the choice deterministic when the legs' spots differ by a tick.
+
+def _slope_sums(band: float) -> list[Column]:
+    """Weighted moments of the near-the-money smile, over pairs with ``|x| <= band``.
+
+    Y is the mid volatility itself: the fit has an intercept, so subtracting the slice's
+    ATM level (a constant within the slice) leaves the slope unchanged, and ATM level and
+    slope can come out of one aggregate without a join back to the ATM table.
+    """
+    hsn = F.col("half_spread_norm")
+    near = F.abs(F.col("x")) <= band
+    X = F.lit(SLOPE_SCALE) * F.col("x") / F.sqrt(F.greatest(F.col("tau"), F.lit(TAU_FLOOR)))
+    Y = F.col("ivol_mid")
+    w = F.when(hsn.isNull() | (hsn <= 0), F.lit(1.0)).otherwise(1.0 / (hsn * hsn + WEIGHT_EPS))
+
+    def s(e: Column, name: str) -> Column:
+        return F.sum(F.when(near, e)).alias(name)
+
+    return [
+        F.count(F.when(near, 1)).alias("n_band"),
+        s(w, "sw"), s(w * X, "swx"), s(w * Y, "swy"), s(w * X * X, "swxx"), s(w * X * Y, "swxy"),
+        F.min(F.when(near, X)).alias("x_min"), F.max(F.when(near, X)).alias("x_max"),
+    ]
+
+
+def _slope() -> Column:
+    # NULL when every X of the slice is equal, rather than a quotient of rounding noise.
+    num = F.col("swxy") - F.col("swx") * F.col("swy") / F.col("sw")
+    den = F.col("swxx") - F.col("swx") * F.col("swx") / F.col("sw")
+    return F.when(F.col("x_max") > F.col("x_min"), F.try_divide(num, den))
+
+
+def curve_stats(pairs: DataFrame, band: float = SLOPE_BAND) -> DataFrame:
+    """One row per slice with everything the ATM, slope and header tables need.
+
+    A single aggregate by slice: nearest strikes on each side of spot, the exact-strike
+    volatility, and the additive weighted moments of the smile fit (partially aggregated
+    like any sum).  When pairs arrive partitioned by slice it needs no shuffle at all.
     """
     g = pairs.groupBy(*SLICE).agg(
         F.min("S").alias("S"),
         F.min("tau").alias("tau"),
-        *_below_above(pairs),
+        *_below_above(),
         F.min(F.when(F.col("K") == F.col("S"), F.col("ivol_mid"))).alias("iv_exact"),
+        *_slope_sums(band),
     )
-    kb, ka, ib, ia, s = (F.col(n) for n in ("K_below", "K_above", "iv_below", "iv_above", "S"))
-    interp = F.when(
-        kb.isNotNull() & ka.isNotNull() & (ka != kb),
-        ib + (ia - ib) * (s - kb) / (ka - kb),
+    return g.select(
+        *SLICE, "S", "tau", "K_below", "iv_below", "K_above", "iv_above",
+        _iv_atm().alias("iv_atm"), "n_band", _slope().alias("slope"),
     )
-    return g.select(*ATM_COLUMNS[:-1], F.coalesce(F.col("iv_exact"), interp, ib, ia).alias("iv_atm"))
+
+
+def atm_vol(pairs: DataFrame) -> DataFrame:
+    """ATM volatility per slice: exact strike at spot, else interpolated, else nearest side.
+
+    Every slice with a pair gets a row.  S and tau are the slice's smallest values,
+    which makes the choice deterministic when the legs' spots differ by a tick.
+    """
+    return curve_stats(pairs).select(*ATM_COLUMNS)
 
 
 def atm_bracket(pairs: DataFrame) -> DataFrame:
@@ -152,7 +201,7 @@ def atm_bracket(pairs: DataFrame) -> DataFrame:
     """
     below = F.when(F.col("K") <= F.col("S"), F.col("K"))
     g = pairs.groupBy(*SLICE).agg(
-        *_below_above(pairs),
+        *_below_above(),
         F.max_by("S", below).alias("S"),
         F.max_by("tau", below).alias("tau"),
     ).where(F.col("K_below").isNotNull() & F.col("K_above").isNotNull())
@@ -161,49 +210,33 @@ def atm_bracket(pairs: DataFrame) -> DataFrame:
     return g.select(*SLICE, "S", "tau", "K_below", "K_above", iv.alias("iv_atm"))
 
 
-def smile_slope(pairs: DataFrame, atm: DataFrame, band: float = SLOPE_BAND) -> DataFrame:
+def smile_slope(pairs: DataFrame, band: float = SLOPE_BAND) -> DataFrame:
     """Weighted least-squares slope of the near-the-money smile per slice.
 
     Over pairs with ``|x| <= band``: X = 10 x / sqrt(tau), Y = ivol_mid - iv_atm and
     w = 1 / (half_spread_norm^2 + 1e-6) (1 when the spread is missing or not positive).
-    The fit has an intercept; only the slope is kept.  It is NULL when every X of the
-    slice is equal, rather than a quotient of rounding noise.  The sums are additive, so
-    they aggregate partially like any other sum.
+    The fit has an intercept; only the slope is kept.  Slices without a pair in the band
+    have no row; the slope is NULL when every X of the slice is equal.
     """
-    hsn = F.col("half_spread_norm")
-    near = (
-        pairs.where(F.abs(F.col("x")) <= band)
-        .join(atm.select(*SLICE, "iv_atm"), SLICE)
-        .select(
-            *SLICE,
-            (F.lit(SLOPE_SCALE) * F.col("x") / F.sqrt(F.greatest(F.col("tau"), F.lit(TAU_FLOOR)))).alias("X"),
-            (F.col("ivol_mid") - F.col("iv_atm")).alias("Y"),
-            F.when(hsn.isNull() | (hsn <= 0), F.lit(1.0)).otherwise(1.0 / (hsn * hsn + WEIGHT_EPS)).alias("w"),
-        )
-    )
-    X, Y, w = F.col("X"), F.col("Y"), F.col("w")
-    sums = near.groupBy(*SLICE).agg(
-        F.sum(w).alias("sw"), F.sum(w * X).alias("swx"), F.sum(w * Y).alias("swy"),
-        F.sum(w * X * X).alias("swxx"), F.sum(w * X * Y).alias("swxy"),
-        F.min(X).alias("x_min"), F.max(X).alias("x_max"),
-    )
-    num = F.col("swxy") - F.col("swx") * F.col("swy") / F.col("sw")
-    den = F.col("swxx") - F.col("swx") * F.col("swx") / F.col("sw")
-    slope = F.when(F.col("x_max") > F.col("x_min"), F.try_divide(num, den))
-    return sums.select(*SLICE, slope.alias("slope"))
+    return curve_stats(pairs, band).where(F.col("n_band") > 0).select(*SLICE, "slope")
 
 
-def curve_header(atm: DataFrame, slopes: DataFrame) -> DataFrame:
-    """Level and slope of each curve: every ATM row with its slope, NULL when there is none."""
-    return atm.join(slopes, SLICE, "left").select(*HEADER_COLUMNS)
+def curve_header(stats: DataFrame) -> DataFrame:
+    """Level and slope of each curve from ``curve_stats``; slope NULL without a band pair."""
+    return stats.select(*HEADER_COLUMNS)
 
 
 def build_curve_tables(quotes: DataFrame) -> dict[str, DataFrame]:
-    """The four curve tables from cleaned quotes, sharing one partitioning by slice."""
+    """The four curve tables from cleaned quotes: one shuffle of the legs by slice, one
+    pairing aggregate and one slice aggregate feed all of them."""
     pairs = option_pairs(quotes)
-    atm = atm_vol(pairs)
-    slopes = smile_slope(pairs, atm)
-    return {"pairs": pairs, "atm": atm, "smile_slope": slopes, "curve_header": curve_header(atm, slopes)}
+    stats = curve_stats(pairs)
+    return {
+        "pairs": pairs,
+        "atm": stats.select(*ATM_COLUMNS),
+        "smile_slope": stats.where(F.col("n_band") > 0).select(*SLICE, "slope"),
+        "curve_header": curve_header(stats),
+    }
 
 
 def model_vol(iv_atm: Column, slope: Column, tau: Column, x: Column) -> Column:

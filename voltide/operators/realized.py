@@ -12,7 +12,7 @@ one symbol-day are bounded by the session length, so a hot ticker spreads over i
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltide.functions.columns import (
@@ -23,6 +23,7 @@ from voltide.functions.columns import (
     minute_of_day,
     nan_to_null,
     ny_wall_clock,
+    project_once,
     time_of_day,
 )
 from voltide.schemas import RV_COLUMNS
@@ -44,7 +45,8 @@ PRESETS = {
 
 def epoch_normalize(bars: DataFrame, col: str = "window_start") -> DataFrame:
     """Add ``ws_ms``: the stamp in epoch ms, its unit detected per row; unusable stamps dropped."""
-    return bars.withColumn("ws_ms", epoch_to_ms(col)).where(F.col("ws_ms").isNotNull())
+    out = project_once(bars, *[F.col(c) for c in bars.columns], epoch_to_ms(col).alias("ws_ms"))
+    return out.where(F.col("ws_ms").isNotNull())
 
 
 def session_filter(
@@ -61,9 +63,7 @@ def session_filter(
     """
     ts = ny_wall_clock("ws_ms")
     close = nan_to_null(F.col(close_col))
-    local = bars.select(
-        F.upper(F.col(ticker_col)).alias("symbol"), ts.alias("ts_ny"), close.alias("close")
-    )
+    local = project_once(bars, F.upper(F.col(ticker_col)).alias("symbol"), ts.alias("ts_ny"), close.alias("close"))
     tod = time_of_day("ts_ny")
     return local.where(
         F.col("symbol").isNotNull()
@@ -73,10 +73,14 @@ def session_filter(
     ).select("symbol", "ts_ny", F.to_date("ts_ny").alias("trade_date"), "close")
 
 
-def _last_close(ts: Column, close: Column) -> Column:
-    # Latest stamp wins; tied stamps go to the larger close.  Associative, so it can be
-    # taken per minute first and per wider bucket after.
-    return F.max(F.struct(ts.alias("ts"), close.alias("close")))
+def last_per_stamp(session: DataFrame) -> DataFrame:
+    """One bar per (symbol, trade_date, ts_ny): tied stamps keep the larger close.
+
+    A plain hash aggregate, so repeated bars collapse before anything is multiplied by
+    the number of bucket widths, and every later "last close" is an ordinary ``max_by``
+    over distinct stamps.
+    """
+    return session.groupBy("symbol", "trade_date", "ts_ny").agg(F.max("close").alias("close"))
 
 
 def resample_close(
@@ -85,18 +89,19 @@ def resample_close(
 ) -> DataFrame:
     """Last close in each K-minute bucket, for every K, on a grid through minute ``anchor``.
 
+    The latest bar of a bucket wins; bars with the same stamp go to the larger close.
     Empty buckets produce no row.  Output: symbol, trade_date, K, t_bucket, close_k.
     """
     s = session.repartition("symbol", "trade_date") if partition else session
     ks_arr = F.array(*[F.lit(int(k)) for k in ks])
-    b = s.select(
+    b = last_per_stamp(s).select(
         "symbol", "trade_date", "ts_ny", "close", F.explode(ks_arr).alias("K"),
         minute_of_day("ts_ny").alias("m"),
     ).withColumn("b", bucket_start_minute("m", "K", anchor))
-    g = b.groupBy("symbol", "trade_date", "K", "b").agg(_last_close(F.col("ts_ny"), F.col("close")).alias("lc"))
+    g = b.groupBy("symbol", "trade_date", "K", "b").agg(F.max_by("close", "ts_ny").alias("close_k"))
     return g.select(
         "symbol", "trade_date", F.col("K").cast("int").alias("K"),
-        at_minute("trade_date", "b").alias("t_bucket"), F.col("lc")["close"].alias("close_k"),
+        at_minute("trade_date", "b").alias("t_bucket"), "close_k",
     )
 
 
@@ -142,7 +147,7 @@ def min_returns_gate(rv: DataFrame, min_returns: dict[int, int] | None = None) -
 def _summed_session(bars: DataFrame) -> DataFrame:
     # The monitor compares HH:MM, so any second of 16:00 is still in session.
     ts = ny_wall_clock("ws_ms")
-    local = bars.select(F.upper("ticker").alias("symbol"), ts.alias("ts_ny"), nan_to_null(F.col("close")).alias("close"))
+    local = project_once(bars, F.upper("ticker").alias("symbol"), ts.alias("ts_ny"), nan_to_null(F.col("close")).alias("close"))
     m = minute_of_day("ts_ny")
     return local.where(
         F.col("symbol").isNotNull() & (F.col("close") > 0) & m.between(9 * 60 + 30, 16 * 60)
@@ -240,8 +245,8 @@ def bar_gap_report(session: DataFrame, open_minute: int = 9 * 60 + 29, close_min
 
 def last_session_close(session: DataFrame) -> DataFrame:
     """Close of the latest session bar per symbol and day (ties to the larger close)."""
-    return session.groupBy("symbol", "trade_date").agg(
-        _last_close(F.col("ts_ny"), F.col("close"))["close"].alias("bar_close")
+    return last_per_stamp(session).groupBy("symbol", "trade_date").agg(
+        F.max_by("close", "ts_ny").alias("bar_close")
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from voltide.session import cut
 from voltide.operators import curves as C
+from voltide.schemas import ATM_COLUMNS
 from voltide.sources.sinks import write_by_year, write_maturities
 from voltide.sources.tables import read_parquet, read_quotes, read_table
 
@@ -134,16 +135,20 @@ def write_curve_tables(tables: dict[str, DataFrame], out_root: str) -> None:
 def build_curves_job(spark: SparkSession, root: str, out_root: str, year: int | None = None) -> DataFrame:
     """Build and store pairs, ATM, slope and header for one year (or all years).
 
-    Rebuilding a year overwrites only that year's partitions.  Pairs feed three later
-    steps, so they are checkpointed once to the shared checkpoint folder rather than
-    recomputed from quotes three times.
+    Rebuilding a year overwrites only that year's partitions.  Pairs and the slice
+    statistics are each written by one table and read by others, so they are
+    checkpointed once to the shared checkpoint folder rather than recomputed per table.
     """
     start, end = (None, None) if year is None else (dt.date(year, 1, 1), dt.date(year, 12, 31))
     quotes = _quotes_between(spark, root, start, end)
     pairs = cut(C.option_pairs(quotes))
-    atm = C.atm_vol(pairs)
-    slopes = C.smile_slope(pairs, atm)
-    tables = {"pairs": pairs, "atm": atm, "smile_slope": slopes, "curve_header": C.curve_header(atm, slopes)}
+    stats = cut(C.curve_stats(pairs))
+    tables = {
+        "pairs": pairs,
+        "atm": stats.select(*ATM_COLUMNS),
+        "smile_slope": stats.where(F.col("n_band") > 0).select(*C.SLICE, "slope"),
+        "curve_header": C.curve_header(stats),
+    }
     write_curve_tables(tables, out_root)
     return read_stored(spark, out_root, "curve_header", start, end)
 
