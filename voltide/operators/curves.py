@@ -229,7 +229,11 @@ def curve_header(stats: DataFrame) -> DataFrame:
 def build_curve_tables(quotes: DataFrame) -> dict[str, DataFrame]:
     """The four curve tables from cleaned quotes: one shuffle of the legs by slice, one
     pairing aggregate and one slice aggregate feed all of them."""
-    pairs = option_pairs(quotes)
+    return build_curve_tables_from_pairs(option_pairs(quotes))
+
+
+def build_curve_tables_from_pairs(pairs: DataFrame) -> dict[str, DataFrame]:
+    """ATM, slope and header tables from pairs, all through one slice aggregate."""
     stats = curve_stats(pairs)
     return {
         "pairs": pairs,

@@ -116,11 +116,13 @@ def spot_reconcile(spark: SparkSession, root: str) -> DataFrame:
 HAR_OUT = "symbol string, n_obs bigint, b0 double, b_d double, b_w double, b_m double"
 
 
-def har_fit(design: DataFrame) -> DataFrame:
+def har_fit(design: DataFrame, symbols: DataFrame | None = None) -> DataFrame:
     """Per-symbol least squares of ``target`` on (1, d, w, m) from Spark-side sums.
 
     The sums of cross-products are additive, so Spark aggregates them partially before
-    the shuffle; only one row of 15 numbers per symbol reaches Python.
+    the shuffle; only one row of 15 numbers per symbol reaches Python.  With
+    ``symbols``, every listed symbol gets a row, with ``n_obs = 0`` when it has no
+    usable day.
     """
     cols = {"1": F.lit(1.0), "d": F.col("d"), "w": F.col("w"), "m": F.col("m"), "y": F.col("target")}
     names = ["1", "d", "w", "m"]
@@ -131,6 +133,8 @@ def har_fit(design: DataFrame) -> DataFrame:
             aggs.append(F.sum(cols[a] * cols[b]).alias(key))
         aggs.append(F.sum(cols[a] * cols["y"]).alias(f"s_{a}y"))
     sums = design.groupBy("symbol").agg(*aggs)
+    if symbols is not None:
+        sums = symbols.select("symbol").distinct().join(sums, "symbol", "left").fillna(0, subset=["n_obs"])
 
     # Defined here so that it travels to the Python workers by value.
     def _solve_har(batches):
@@ -159,7 +163,8 @@ def har_fit(design: DataFrame) -> DataFrame:
 
 def har_rv_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Heterogeneous autoregressive fit of next-day variance per symbol."""
-    return har_fit(R.har_design(_rv5(spark, root)))
+    daily = _rv5(spark, root)
+    return har_fit(R.har_design(daily), daily)
 
 
 def rv_job(spark: SparkSession, bars: DataFrame, out_path: str, overwrite: bool = False, preset: str = "anchored") -> DataFrame:
