@@ -52,21 +52,14 @@ def _best_leg(side: str) -> Column:
 
     ``min`` over a struct compares field by field, so the leading fields are the choice
     rule: the largest load_id (latest delivery), then the smallest iv, ask and bid with
-    NULLs last.  The remaining fields carry the chosen leg's values.
+    NULLs last.  Legs still tied are told apart by their other values, smallest first
+    and again NULLs last, so a complete leg is preferred to a copy with a missing value.
     """
-    rank = F.struct(
-        (-F.col("load_id")).alias("neg_load"),
-        F.col("iv").alias("iv"),
-        F.col("ask").isNull().alias("ask_null"),
-        F.col("ask").alias("ask"),
-        F.col("bid").isNull().alias("bid_null"),
-        F.col("bid").alias("bid"),
-        F.col("delta").alias("delta"),
-        F.col("vega").alias("vega"),
-        F.col("underlying_price").alias("spot"),
-        F.col("dte").alias("dte"),
-    )
-    return F.min(F.when(F.col("side") == side, rank)).alias(side)
+    fields = [(-F.col("load_id")).alias("neg_load"), F.col("iv").alias("iv")]
+    for c, name in (("ask", "ask"), ("bid", "bid"), ("delta", "delta"), ("vega", "vega"),
+                    ("underlying_price", "spot"), ("dte", "dte")):
+        fields += [F.col(c).isNull().alias(f"{name}_null"), F.col(c).alias(name)]
+    return F.min(F.when(F.col("side") == side, F.struct(*fields))).alias(side)
 
 
 def option_pairs(quotes: DataFrame, partition: bool = True) -> DataFrame:

@@ -162,7 +162,7 @@ def request_row_counts(quotes: DataFrame, grid: DataFrame, securities: DataFrame
 
 
 def _nulls_last(c: str) -> list[Column]:
-    return [F.col(c).isNull().alias(f"{c}_null"), F.col(c).alias(c)]
+    return [F.col(c).isNull().alias(f"n_{c}"), F.col(c).alias(f"v_{c}")]
 
 
 def keep_first(df: DataFrame, key: list[str], order: list[str], columns: list[str]) -> DataFrame:
@@ -170,15 +170,18 @@ def keep_first(df: DataFrame, key: list[str], order: list[str], columns: list[st
 
     ``min`` over a struct of (order fields, row) is an ordinary aggregate with map-side
     combining, so repeated rows collapse before the shuffle and a key with very many
-    copies never becomes one huge sorted group.  Ties on every order field fall to the
-    remaining columns, so the choice is deterministic.
+    copies never becomes one huge sorted group.  Rows still tied are told apart by their
+    other columns, smallest first with NULLs last (a complete row wins over a copy with
+    a missing value), so the choice is deterministic.
     """
-    rank = [f for c in order for f in _nulls_last(c)]
-    rest = [F.col(c).alias(f"v_{c}") for c in columns]
-    best = df.groupBy(*[F.col(k).alias(f"k_{i}") for i, k in enumerate(key)]).agg(
-        F.min(F.struct(*rank, *rest)).alias("best")
-    )
-    return best.select(*[F.col("best")[f"v_{c}"].alias(c) for c in columns])
+    rest = [c for c in columns if c not in order and c not in key]
+    fields = [f for c in order + rest for f in _nulls_last(c)]
+    groups = [F.col(k).alias(f"k_{i}") for i, k in enumerate(key)]
+    best = df.groupBy(*groups).agg(F.min(F.struct(*fields)).alias("best"))
+    out = []
+    for c in columns:
+        out.append(F.col(f"k_{key.index(c)}").alias(c) if c in key else F.col("best")[f"v_{c}"].alias(c))
+    return best.select(*out)
 
 
 def dedup_quotes(quotes: DataFrame, key: list[str] | None = None, order: list[str] | None = None) -> DataFrame:
