@@ -19,7 +19,7 @@ from voltide.functions.columns import (
     strip_all,
     weekday_flag,
 )
-from voltide.operators.ingest import calendar, files_with_ticker, span_of
+from voltide.operators.ingest import calendar, running_count_by_year, span_of
 from voltide.schemas import BAR_COLUMNS, QUOTE_COLUMNS
 
 QUOTE_KEY = ["stocks_id", "c_date", "expiration_date", "price_strike"]
@@ -106,15 +106,19 @@ def label_quotes(quotes: DataFrame) -> DataFrame:
 
     Order: bad_side, null_value, nonpositive_vega, bad_spot, crossed, repeat (all but
     one copy of identical rows), superseded (a later load delivered the same leg).
+    Identical rows share their leg key, so one window partitioned by the leg key finds
+    both repeats (a row equal to its predecessor in full-row order) and the latest load:
+    a single shuffle.
     """
     side = F.lower("call_put")
     iv, vega = nan_to_null(F.col("iv")), nan_to_null(F.col("vega"))
     spot = nan_to_null(F.col("underlying_price"))
-    copies = Window.partitionBy(*QUOTE_COLUMNS).orderBy("load_id")
+    row = F.struct(*QUOTE_COLUMNS)
     leg = Window.partitionBy(*QUOTE_KEY, side)
+    ordered = leg.orderBy(*QUOTE_COLUMNS)
     x = quotes.select(
         *QUOTE_COLUMNS,
-        F.row_number().over(copies).alias("_copy"),
+        F.coalesce(F.lag(row).over(ordered).eqNullSafe(row), F.lit(False)).alias("_repeat"),
         F.max("load_id").over(leg).alias("_latest"),
     )
     reason = _first_reason([
@@ -123,7 +127,7 @@ def label_quotes(quotes: DataFrame) -> DataFrame:
         (vega <= 0, "nonpositive_vega"),
         (spot.isNull() | (spot <= 0), "bad_spot"),
         (nan_to_null(F.col("ask")) < nan_to_null(F.col("bid")), "crossed"),
-        (F.col("_copy") > 1, "repeat"),
+        (F.col("_repeat"), "repeat"),
         (F.col("load_id") < F.col("_latest"), "superseded"),
     ])
     return x.select(*QUOTE_COLUMNS, reason.alias("reason"))
@@ -133,16 +137,18 @@ def label_bars(bars: DataFrame) -> DataFrame:
     """Every landed bar with ``reason``: the first rule it breaks, or NULL when clean.
 
     Order: no_ticker, bad_epoch, bad_close, repeat (all but one copy of identical rows),
-    conflict (another bar of the same ticker and minute has a different close).
+    conflict (another bar of the same ticker and minute has a different close).  One
+    window partitioned by (upper ticker, stamp) finds repeats and conflicts together.
     """
     ws = epoch_to_ms("window_start")
-    copies = Window.partitionBy(*BAR_COLUMNS).orderBy("source_file")
-    same_minute = Window.partitionBy(F.upper("ticker"), ws)
+    row = F.struct(*BAR_COLUMNS)
+    minute = Window.partitionBy(F.upper("ticker"), ws)
+    ordered = minute.orderBy(*BAR_COLUMNS)
     x = bars.select(
         *BAR_COLUMNS, ws.alias("_ws"),
-        F.row_number().over(copies).alias("_copy"),
-        F.min("close").over(same_minute).alias("_lo"),
-        F.max("close").over(same_minute).alias("_hi"),
+        F.coalesce(F.lag(row).over(ordered).eqNullSafe(row), F.lit(False)).alias("_repeat"),
+        F.min("close").over(minute).alias("_lo"),
+        F.max("close").over(minute).alias("_hi"),
     )
     close = nan_to_null(F.col("close"))
     t = strip_all(F.col("ticker"))
@@ -150,7 +156,7 @@ def label_bars(bars: DataFrame) -> DataFrame:
         (t.isNull() | (t == ""), "no_ticker"),
         (F.col("_ws").isNull(), "bad_epoch"),
         (close.isNull() | (close <= 0), "bad_close"),
-        (F.col("_copy") > 1, "repeat"),
+        (F.col("_repeat"), "repeat"),
         (F.col("_lo") != F.col("_hi"), "conflict"),
     ])
     return x.select(*BAR_COLUMNS, reason.alias("reason"))
@@ -274,10 +280,7 @@ def quote_coverage_gaps(quotes: DataFrame, holidays: DataFrame) -> DataFrame:
     cal = cal.join(hol, "c_date", "left").withColumn(
         "is_trading", weekday_flag("c_date") & F.col("_hol").isNull()
     )
-    # The calendar is bounded by the span of dates (366 rows a year), so one ordered window is cheap.
-    cal = cal.withColumn(
-        "cum", F.sum(F.col("is_trading").cast("int")).over(Window.orderBy("c_date").rowsBetween(Window.unboundedPreceding, 0))
-    ).select("c_date", "is_trading", "cum")
+    cal = running_count_by_year(cal, "c_date", F.col("is_trading"), "cum").select("c_date", "is_trading", "cum")
     d = days.join(cal, "c_date")
     w = Window.partitionBy("stocks_id").orderBy("c_date")
     t = d.where("is_trading").withColumn("gap", F.col("cum") - F.lag("cum").over(w) - 1)

@@ -256,19 +256,36 @@ def calendar(start: Column, end: Column) -> Column:
     return F.sequence(start, end, F.expr("INTERVAL 1 DAY"))
 
 
+def running_count_by_year(days: DataFrame, date_col: str, flag: Column, out: str) -> DataFrame:
+    """Add ``out``: how many rows up to and including this date have ``flag`` true.
+
+    A running count within each year (a window partitioned by year) plus the total of all
+    earlier years (one row per year, so the only unpartitioned window sees a few dozen
+    rows).  ``days`` has one row per date.
+    """
+    y = F.year(date_col)
+    w = Window.partitionBy("_y").orderBy(date_col).rowsBetween(Window.unboundedPreceding, 0)
+    per_year = days.withColumn("_y", y).withColumn("_f", flag.cast("int")).withColumn("_run", F.sum("_f").over(w))
+    totals = per_year.groupBy("_y").agg(F.sum("_f").alias("_n"))
+    earlier = Window.orderBy("_y").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_y", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    return (
+        per_year.join(F.broadcast(offsets), "_y")
+        .withColumn(out, (F.col("_off") + F.col("_run")).cast("int"))
+        .drop("_y", "_f", "_run", "_off")
+    )
+
+
 def trading_days(span: DataFrame, holidays: DataFrame) -> DataFrame:
     """Session dates: weekdays that are not holidays, over ``span``'s (start, end) rows.
 
-    ``day_index`` numbers the dates in order.  The dimension is bounded by the calendar
-    (about 260 rows a year), not by data volume, so the ordering window is cheap.
+    ``day_index`` numbers the dates in order, 1 for the first.
     """
     days = span.where(F.col("start") <= F.col("end")).select(F.explode(calendar(F.col("start"), F.col("end"))).alias("trade_date"))
     days = days.where(weekday_flag("trade_date")).distinct()
     days = days.join(holidays.select(F.col("holiday").alias("trade_date")), "trade_date", "left_anti")
-    w = Window.orderBy("trade_date")
-    return days.select(
-        "trade_date", F.year("trade_date").cast("int").alias("year"), F.row_number().over(w).cast("int").alias("day_index")
-    )
+    numbered = running_count_by_year(days, "trade_date", F.lit(True), "day_index")
+    return numbered.select("trade_date", F.year("trade_date").cast("int").alias("year"), "day_index")
 
 
 def span_of(df: DataFrame, col: str) -> DataFrame:
