@@ -44,3 +44,13 @@ def test_daily_rv_shuffles_the_bars_once(spark, sf001):
     assert shuffles(text) == 1
     assert "EvalPython" not in text
     assert scanned_columns(text) == {"ticker", "close", "window_start"}
+
+
+def test_contract_check_reads_the_quotes_once(spark, sf001):
+    from voltide.plans import audit
+
+    df = audit.quote_contract_check(spark, sf001)
+    df.collect()
+    final = plan(df).split("== Initial Plan ==")[0]
+    # Both branches read one shuffle of the distinct rows; adaptive execution reuses it.
+    assert final.count("FileScan parquet") == 1

@@ -34,18 +34,21 @@ def _checks(counts: DataFrame, names: list[str]) -> DataFrame:
 def quote_contract_check(quotes: DataFrame) -> DataFrame:
     """How many landed quote rows break each rule the curve build relies on.
 
-    ``quotes`` must have NaN as NULL.  A row may count in several checks.  Simple
-    counters are one global aggregate; key repeats and lone legs share one aggregate by
-    strike; exact repeats need one more by whole row.
+    ``quotes`` must have NaN as NULL.  A row may count in several checks.  The table is
+    read once: an aggregate by whole row (combining repeats map-side) gives each distinct
+    row with its copy count, and every counter is a weighted sum over those rows; key
+    repeats and lone legs need one more, much smaller, aggregate by strike.
     """
     side = F.lower("call_put")
     valid = side.isin("c", "p")
+    per_row = quotes.groupBy(*quotes.columns).agg(F.count("*").alias("_copies"))
+    copies = F.col("_copies")
 
     def n_if(cond: Column, name: str) -> Column:
-        return F.sum(F.when(cond, 1).otherwise(0)).alias(name)
+        return F.sum(F.when(cond, copies).otherwise(0)).alias(name)
 
-    simple = quotes.agg(
-        F.count("*").alias("rows"),
+    simple = per_row.agg(
+        F.sum(copies).alias("rows"),
         n_if(side.isNull() | ~valid, "bad_side"),
         n_if(F.col("iv").isNull(), "null_iv"),
         n_if(F.col("vega").isNull(), "null_vega"),
@@ -55,9 +58,12 @@ def quote_contract_check(quotes: DataFrame) -> DataFrame:
         n_if(F.col("ask") < F.col("bid"), "crossed"),
         n_if(F.col("ask") == F.col("bid"), "locked"),
         n_if((F.col("dte") < 1) | (F.col("dte") > 730), "dte_out_of_range"),
+        F.sum(copies - 1).alias("repeat_rows"),
     )
+    # No filter on the side here: strikes with no valid side count nowhere anyway, and an
+    # unfiltered branch lets both branches share one shuffle of the distinct rows.
     per_strike = (
-        quotes.where(valid)
+        per_row
         .groupBy(*QUOTE_KEY)
         .agg(n_if(side == "c", "n_c"), n_if(side == "p", "n_p"))
         .agg(
@@ -65,11 +71,9 @@ def quote_contract_check(quotes: DataFrame) -> DataFrame:
             F.sum(F.when((F.col("n_c") > 0) != (F.col("n_p") > 0), 1).otherwise(0)).alias("lone_legs"),
         )
     )
-    repeats = quotes.groupBy(*quotes.columns).count().agg(F.sum(F.col("count") - 1).alias("repeat_rows"))
     return (
         _checks(simple, ["rows", "bad_side", "null_iv", "null_vega", "null_dte", "nonpositive_vega", "bad_spot",
-                         "crossed", "locked", "dte_out_of_range"])
-        .unionByName(_checks(repeats, ["repeat_rows"]))
+                         "crossed", "locked", "dte_out_of_range", "repeat_rows"])
         .unionByName(_checks(per_strike, ["repeat_keys", "lone_legs"]))
         .select("check", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
     )
