@@ -461,3 +461,20 @@ def approx_distinct_contracts(quotes: DataFrame, rsd: float = 0.01) -> DataFrame
         .groupBy("c_date")
         .agg(F.approx_count_distinct("option_symbol", rsd).cast("bigint").alias("n_contracts"))
     )
+
+
+def quote_load_latency(ledger: DataFrame, quotes: DataFrame) -> DataFrame:
+    """For each successful load with landed rows: the trade dates it delivered and how
+    many days after the last of them the request was made.
+
+    Landed dates come from one aggregate of the quotes by load id (combined map-side, so
+    a very large load stays one small row); the ledger side is a key join.
+    """
+    landed = quotes.groupBy(F.col("load_id").alias("id")).agg(
+        F.min("c_date").alias("first_c_date"), F.max("c_date").alias("last_c_date"), F.count("*").alias("n_rows"))
+    ok = ledger.where(F.col("status") == "ok").select("id", F.upper("symbol").alias("symbol"), "created_at")
+    j = ok.join(landed, "id")
+    return j.select(
+        "id", "symbol", "created_at", "first_c_date", "last_c_date", "n_rows",
+        F.datediff(F.to_date("created_at"), F.col("last_c_date")).alias("lag_days"),
+    )

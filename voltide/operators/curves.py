@@ -362,3 +362,39 @@ def spread_stats(pairs: DataFrame) -> DataFrame:
         (F.sum(F.when(hsn.isNull(), 1).otherwise(0)) / F.count("*")).cast("double").alias("share_null"),
         F.avg("width_lo").alias("mean_width"),
     )
+
+
+SKEW_DELTAS = (0.25, 0.75)
+
+
+def _at_delta(target: float, name: str) -> list[Column]:
+    # Nearest pairs at or below and at or above a call delta; ties on delta go to the
+    # larger strike below and the smaller strike above.
+    d = F.col("delta_c01")
+    lo = F.max(F.when(d <= target, F.struct(d.alias("d"), F.col("K").alias("k"), F.col("ivol_mid").alias("iv"))))
+    hi = F.min(F.when(d >= target, F.struct(d.alias("d"), (-F.col("K")).alias("k"), F.col("ivol_mid").alias("iv"))))
+    return [lo.alias(f"{name}_lo"), hi.alias(f"{name}_hi")]
+
+
+def _interp_delta(target: float, name: str) -> Column:
+    lo, hi = F.col(f"{name}_lo"), F.col(f"{name}_hi")
+    same = lo["d"] == hi["d"]
+    return F.when(
+        lo.isNotNull() & hi.isNotNull(),
+        F.when(same, lo["iv"]).otherwise(lo["iv"] + (hi["iv"] - lo["iv"]) * (F.lit(target) - lo["d"]) / (hi["d"] - lo["d"])),
+    )
+
+
+def atm_skew_25d(pairs: DataFrame) -> DataFrame:
+    """25-delta skew per slice: put-wing minus call-wing mid volatility.
+
+    The call wing is the mid volatility at call delta 0.25 and the put wing at call delta
+    0.75 (a 25-delta put), each interpolated linearly in delta between the nearest pairs
+    on either side; no extrapolation.  Slices without both wings have no row.  One
+    aggregate by slice, on the pairs' own partitioning.
+    """
+    c, p = SKEW_DELTAS
+    g = pairs.groupBy(*SLICE).agg(*_at_delta(c, "c25"), *_at_delta(p, "p25"))
+    out = g.select(*SLICE, _interp_delta(c, "c25").alias("iv_25c"), _interp_delta(p, "p25").alias("iv_25p"))
+    return out.where(F.col("iv_25c").isNotNull() & F.col("iv_25p").isNotNull()).withColumn(
+        "skew_25d", F.col("iv_25p") - F.col("iv_25c"))

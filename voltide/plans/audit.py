@@ -96,3 +96,8 @@ def rv_resume(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_contracts(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct contracts quoted per day."""
     return A.approx_distinct_contracts(read_table(spark, root, "option_quotes"))
+
+
+def quote_load_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Trade dates delivered by each successful load and the delay to its request."""
+    return A.quote_load_latency(read_table(spark, root, "load_ledger"), read_table(spark, root, "option_quotes"))

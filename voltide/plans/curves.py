@@ -108,6 +108,11 @@ def constant_maturity_atm(spark: SparkSession, root: str) -> DataFrame:
     return C.constant_maturity_atm(_tables(spark, root)["atm"])
 
 
+def atm_skew_25d(spark: SparkSession, root: str) -> DataFrame:
+    """Put-wing minus call-wing volatility at 25 delta per slice."""
+    return C.atm_skew_25d(C.option_pairs(read_quotes(spark, root)))
+
+
 def spread_stats(spark: SparkSession, root: str) -> DataFrame:
     """Quote tightness per security and year."""
     return C.spread_stats(C.option_pairs(read_quotes(spark, root)))
