@@ -115,3 +115,25 @@ def test_upserts_are_idempotent(spark, sf001, workdir):
     current = stores.apply_load(current, raw.where("load_id > 500"))
     again = stores.apply_load(current, raw.where("load_id > 500"))
     assert rows(again) == rows(current) == rows(stores.quotes_latest_upsert(spark, sf001))
+
+
+def test_quarantine_split_and_ordered_monitor_output(spark, sf001, workdir):
+    from voltide.plans import audit
+
+    out = os.path.join(workdir, "q")
+    bad = audit.quarantine_job(spark, sf001, out)
+    clean = read_parquet(spark, f"{out}/clean")
+    assert clean.count() + bad.count() == read_table(spark, sf001, "option_quotes").count()
+    assert rows(bad) == rows(audit.quote_quarantine(spark, sf001))
+    ordered = realized.write_rv_summed(spark, sf001, os.path.join(workdir, "summed"), {1: 10, 5: 5, 15: 3, 30: 2})
+    keys = [(r["trade_date"], r["symbol"], r["K"]) for r in ordered.collect()]
+    assert keys == sorted(keys) and len(keys) > 0
+
+
+def test_loads_merged_into_stored_table(spark, sf001, workdir):
+    path = os.path.join(workdir, "current")
+    raw = read_table(spark, sf001, "option_quotes")
+    for lo, hi in ((0, 300), (301, 10**9), (301, 10**9)):
+        stores.apply_load_stored(spark, path, raw.where(F.col("load_id").between(lo, hi)))
+    got = read_parquet(spark, path).drop("year")
+    assert rows(got.select(*raw.columns)) == rows(stores.quotes_latest_upsert(spark, sf001))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltide.operators import audit as A
 from voltide.plans.ingest import symbol_universe
-from voltide.sources.tables import LANDED_TABLES, read_quotes, read_table
+from voltide.session import cut
+from voltide.sources.tables import LANDED_TABLES, read_parquet, read_quotes, read_table
 
 
 def quote_contract_check(spark: SparkSession, root: str) -> DataFrame:
@@ -34,6 +35,19 @@ def bar_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return A.quarantined(A.label_bars(read_table(spark, root, "minute_bars")))
 
 
+def quarantine_job(spark: SparkSession, root: str, out_root: str, table: str = "option_quotes") -> DataFrame:
+    """Split a landed table into ``<out_root>/clean`` and ``<out_root>/quarantine``.
+
+    The labelled rows are checkpointed once, so both writes read the same labels and
+    every input row lands in exactly one of the two tables.  Returns the quarantine.
+    """
+    raw = read_table(spark, root, table)
+    labelled = cut(A.label_quotes(raw) if table == "option_quotes" else A.label_bars(raw))
+    A.clean(labelled).write.mode("overwrite").option("compression", "zstd").parquet(f"{out_root}/clean")
+    A.quarantined(labelled).write.mode("overwrite").option("compression", "zstd").parquet(f"{out_root}/quarantine")
+    return read_parquet(spark, f"{out_root}/quarantine")
+
+
 def bar_file_dates(spark: SparkSession, root: str) -> DataFrame:
     """Date and readability of each landed bar file."""
     return A.bar_file_dates(read_table(spark, root, "bar_files"))

@@ -62,6 +62,18 @@ def rv_summed(spark: SparkSession, root: str, min_returns: dict[int, int] | None
     return R.realized_vol(_bars(spark, root), "summed", min_returns=min_returns)
 
 
+def write_rv_summed(spark: SparkSession, root: str, out_path: str, min_returns: dict[int, int] | None = None) -> DataFrame:
+    """Write the monitor report as one combined output ordered by trade_date, symbol, K.
+
+    A range partitioning on the sort keys gives a total order across the output files
+    without sending everything through one task.
+    """
+    rv = rv_summed(spark, root, min_returns)
+    rv.repartitionByRange("trade_date", "symbol", "K").sortWithinPartitions("trade_date", "symbol", "K") \
+        .write.mode("overwrite").option("compression", "zstd").parquet(out_path)
+    return read_parquet(spark, out_path)
+
+
 def _rv5(spark: SparkSession, root: str) -> DataFrame:
     return R.daily_sum_rv(_returns(spark, root, (5,)), 5)
 

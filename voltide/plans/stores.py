@@ -35,12 +35,14 @@ def curve_header_upsert(spark: SparkSession, root: str, history_before: str = "2
     return merge_by_key(history, batch, C.SLICE)
 
 
-def upsert_stored(spark: SparkSession, path: str, batch: DataFrame, key: list[str], date_col: str = "c_date") -> DataFrame:
+def upsert_stored(spark: SparkSession, path: str, batch: DataFrame, key: list[str], date_col: str = "c_date",
+                  merge=None) -> DataFrame:
     """Merge ``batch`` into the year-partitioned table at ``path`` by ``key``, in place.
 
     Only the years the batch touches are read, merged, checkpointed (which cuts the
     lineage back to the files about to be replaced) and rewritten; other years' files
-    are not touched.  Merging the same batch again changes nothing.
+    are not touched.  ``merge(stored, batch)`` decides the surviving rows (default: the
+    batch's row wins per key).  Merging the same batch again changes nothing.
     """
     batch = batch.withColumn("year", F.year(date_col))
     try:
@@ -52,7 +54,8 @@ def upsert_stored(spark: SparkSession, path: str, batch: DataFrame, key: list[st
         return read_parquet(spark, path)
     years = batch.select("year").distinct()
     touched = stored.join(years, "year", "left_semi")
-    merged = cut(merge_by_key(touched, batch.select(*touched.columns), key))
+    batch = batch.select(*touched.columns)
+    merged = cut(merge(touched, batch) if merge else merge_by_key(touched, batch, key))
     write_table(merged, path, ["year"])
     return read_parquet(spark, path)
 
@@ -76,6 +79,16 @@ def apply_load(current: DataFrame, load: DataFrame) -> DataFrame:
     return latest_quotes(current.unionByName(load.select(*QUOTE_COLUMNS)))
 
 
+def apply_load_stored(spark: SparkSession, path: str, load: DataFrame) -> DataFrame:
+    """Merge one quote load into the stored current-quote table (partitioned by year):
+    per leg key the latest load wins; re-applying a load changes nothing."""
+    def latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return latest_quotes(stored.drop("year").unionByName(batch.drop("year"))).withColumn("year", F.year("c_date"))
+
+    first = latest_quotes(load)
+    return upsert_stored(spark, path, first, LATEST_KEY, merge=latest)
+
+
 def pairs_partitioned_write(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Store the pairs as a year-partitioned table and report rows written per year."""
     out_path = out_path or scratch_path(spark, "pairs")
