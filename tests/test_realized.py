@@ -164,3 +164,15 @@ def test_har_fit_matches_least_squares(spark):
     few = daily.where(F.col("trade_date") < dt.date(2020, 1, 28))
     (short,) = har_fit(R.har_design(few)).collect() or [None]
     assert short is None or short["b0"] is None
+
+
+def test_session_time_zone_does_not_matter(spark):
+    day = dt.date(2024, 3, 11)
+    base = rv_table(spark, session_bars(day))
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("Asia/Tokyo", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            assert rv_table(spark, session_bars(day)) == base
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
