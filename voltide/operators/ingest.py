@@ -221,9 +221,17 @@ def tag_symbol(quotes: DataFrame, securities: DataFrame) -> DataFrame:
 
 def quote_ingest(quotes: DataFrame, grid: DataFrame, securities: DataFrame,
                  band: tuple[float, float] = BACKFILL_DELTA) -> DataFrame:
-    """Select, de-duplicate, re-check the band and tag: the rows the quote loader stores."""
-    picked = dedup_quotes(select_quotes(quotes, grid, securities))
-    return tag_symbol(delta_band(picked, *band), securities)
+    """Select, de-duplicate, re-check the band and tag: the rows the quote loader stores.
+
+    The security master is joined once: the symbol it gives a leg for matching requests
+    is the symbol the stored row carries.
+    """
+    legs = _matchable_legs(quotes, securities, CHUNK_DAYS)
+    req = _requests(grid)
+    picked = legs.join(req, _request_match(legs, req), "left_semi").select(*QUOTE_COLUMNS, "_sym")
+    kept = dedup_quotes(picked, key=CONTRACT_KEY,
+                        order=["load_id", "iv", "delta", "vega", "ask", "bid", "underlying_price", "dte", "symbol"])
+    return delta_band(kept, *band).withColumn("symbol", F.col("_sym")).select(*QUOTE_COLUMNS)
 
 
 def combine_quotes(frames: list[DataFrame]) -> DataFrame:
