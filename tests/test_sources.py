@@ -46,3 +46,18 @@ def test_daily_and_maturity_sinks(spark, workdir):
     assert back == {"2024-01-02": 1, "2024-01-03": 20}
     files = [f for f in os.listdir(os.path.join(out, "trade_date=2024-01-02")) if f.endswith(".parquet")]
     assert files and all(".zstd." in f for f in files)
+
+
+def test_read_bar_days_skips_missing_files(spark, workdir):
+    import datetime as dt
+
+    root = os.path.join(workdir, "flat")
+    for day in ("2024-01-02", "2024-01-04"):
+        d = dt.date.fromisoformat(day)
+        path = tables.bar_file_path(root, d)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with gzip.open(path, "wt") as f:
+            f.write(HEADER + "\n" + f"AAA,1,1.0,1.0,1.0,1.0,{1704205800000 + d.day},1\n")
+    days = spark.createDataFrame([(dt.date(2024, 1, d),) for d in (2, 3, 4)], "trade_date date")
+    got = tables.read_bar_days(spark, root, days)
+    assert sorted(r["source_file"].rsplit("/", 1)[1] for r in got.collect()) == ["2024-01-02.csv.gz", "2024-01-04.csv.gz"]

@@ -72,6 +72,29 @@ def read_universe_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", True).option("inferSchema", False).csv(path)
 
 
+def bar_file_path(root: str, day) -> str:
+    """Where the daily flat file of ``day`` lands: ``<root>/YYYY/MM/YYYY-MM-DD.csv.gz``."""
+    return f"{root.rstrip('/')}/{day:%Y/%m/%Y-%m-%d}.csv.gz"
+
+
+def read_bar_days(spark: SparkSession, root: str, days: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Bar files of the given trading days (a ``trade_date`` column) that have landed.
+
+    The day list is a calendar (about 260 rows a year), so its file names are built on
+    the driver and handed to the reader, which lists and reads them in parallel; days
+    without a file are skipped here and reported by the load status.
+    """
+    paths = [bar_file_path(root, r["trade_date"]) for r in days.select("trade_date").distinct().collect()]
+    return read_bar_files(spark, sorted(p for p in paths if _exists(spark, p)), columns)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    # Ask the path's own Hadoop filesystem, so object stores and HDFS work alike.
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def read_bar_files(spark: SparkSession, paths: Iterable[str] | str, columns: list[str] | None = None) -> DataFrame:
     """Daily bar flat files (gzip CSV with a header line), with the file each row came from.
 
