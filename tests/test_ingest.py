@@ -84,3 +84,11 @@ def test_select_quotes_and_request_counts(spark):
     jan_c = counts.where((F.col("chunk_start") == D(2024, 1, 1)) & (F.col("call_put") == "C")).collect()
     assert sorted(r["nrows"] for r in jan_c) == [3, 3]
     assert counts.where("nrows = 0").count() == 48 - 4
+
+
+def test_combine_quotes_unions_by_name_and_dedups(spark):
+    a = spark.createDataFrame([q("C", 0.3), q("C", 0.3)], OPTION_QUOTES)
+    b = spark.createDataFrame([q("C", 0.3)], OPTION_QUOTES).drop("symbol").withColumn("extra", F.lit(1))
+    out = I.combine_quotes([a, b])
+    assert out.count() == 1  # one contract key: copies collapse whether or not they carry a symbol
+    assert "extra" in out.columns

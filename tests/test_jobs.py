@@ -137,3 +137,21 @@ def test_loads_merged_into_stored_table(spark, sf001, workdir):
         stores.apply_load_stored(spark, path, raw.where(F.col("load_id").between(lo, hi)))
     got = read_parquet(spark, path).drop("year")
     assert rows(got.select(*raw.columns)) == rows(stores.quotes_latest_upsert(spark, sf001))
+
+
+def test_signal_tables(spark, sf001, workdir):
+    out = os.path.join(workdir, "fronts")
+    back = curves.write_front_maturities(spark, sf001, out)
+    assert sorted(d for d in os.listdir(out) if d.startswith("maturity_rank=")) == [f"maturity_rank={i}" for i in range(1, 6)]
+    assert rows(back.select("c_date", "stocks_id", "iv_atm", "expiration_date", "maturity_rank")) == rows(
+        curves.front_maturities(spark, sf001))
+    import pyarrow.parquet as pq
+
+    folder = os.path.join(out, "maturity_rank=1")
+    keys = []
+    for f in sorted(f for f in os.listdir(folder) if f.endswith(".parquet")):
+        t = pq.read_table(os.path.join(folder, f), columns=["c_date", "stocks_id"]).to_pylist()
+        keys += [(r["c_date"], r["stocks_id"]) for r in t]
+    assert keys == sorted(keys) and len(keys) > 0
+    panel = curves.write_atm_panel(spark, sf001, os.path.join(workdir, "panel"))
+    assert rows(panel.select(*curves.atm_panel(spark, sf001).columns)) == rows(curves.atm_panel(spark, sf001))

@@ -195,7 +195,7 @@ def rv_job(spark: SparkSession, bars: DataFrame, out_path: str, overwrite: bool
         rv = rv.join(done, "trade_date", "left_anti")
     rv = cut(rv)
     if not rv.isEmpty():
-        write_table(rv.repartition("trade_date").sortWithinPartitions("symbol", "K"), out_path, ["trade_date"])
+        write_table(rv.repartition("trade_date").sortWithinPartitions("trade_date", "symbol", "K"), out_path, ["trade_date"])
     per_day = rv.groupBy("trade_date").agg(F.count("*").alias("n_rows"))
     log = files.join(per_day, files["file_date"] == per_day["trade_date"], "left")
     status = (
