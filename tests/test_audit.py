@@ -100,3 +100,9 @@ def test_ledger_rows_and_reconcile(spark):
     q = spark.createDataFrame([quote(load_id=1), quote(load_id=1), quote(load_id=1, strike=1.0), quote(load_id=9)], OPTION_QUOTES)
     got = {r["id"]: (r["reported"], r["landed"], r["distinct_landed"], r["diff"]) for r in A.ledger_load_reconcile(ledger, q).collect()}
     assert got == {1: (10, 3, 2, -7), 9: (None, 1, 1, None)}
+
+
+def test_large_copy_groups_expand_in_chunks(spark):
+    df = spark.createDataFrame([("a", 7), ("b", 1), ("c", 25)], "k string, n bigint")
+    got = A.expand_counts(df, "n", chunk=4)
+    assert sorted((r["k"]) for r in got.collect()) == sorted(["a"] * 7 + ["b"] + ["c"] * 25)

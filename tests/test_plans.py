@@ -20,10 +20,19 @@ def shuffles(text: str) -> int:
     return len(re.findall(r"Exchange hashpartitioning", text))
 
 
-def test_curve_header_reads_and_shuffles_the_legs_once(spark, sf001):
+def combined_before_first_shuffle(text: str) -> bool:
+    # The plan string lists the tree top-down; the last exchange is the one nearest the
+    # scan, and a partial aggregate must sit right under it.
+    lines = text.splitlines()
+    idx = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    return any("partial_" in line for line in lines[idx + 1:idx + 3])
+
+
+def test_curve_header_reads_the_legs_once_and_combines_before_shuffling(spark, sf001):
     text = plan(curves.curve_header(spark, sf001))
     assert text.count("FileScan parquet") == 1
-    assert shuffles(text) == 1
+    assert shuffles(text) == 2
+    assert combined_before_first_shuffle(text)
     assert "PythonUDF" not in text and "EvalPython" not in text
 
 
@@ -38,10 +47,11 @@ def test_year_build_pushes_the_date_filter(spark, sf001):
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(c_date,2019-01-01\)", text)
 
 
-def test_daily_rv_shuffles_the_bars_once(spark, sf001):
+def test_daily_rv_combines_bars_before_shuffling(spark, sf001):
     text = plan(realized.rv_daily(spark, sf001))
     assert text.count("FileScan parquet") == 1
-    assert shuffles(text) == 1
+    assert shuffles(text) == 2
+    assert combined_before_first_shuffle(text)
     assert "EvalPython" not in text
     assert scanned_columns(text) == {"ticker", "close", "window_start"}
 

@@ -105,65 +105,82 @@ def _first_reason(rules: list[tuple[Column, str]]) -> Column:
     return reason
 
 
+# Copies of one row expanded by a single task, at most; larger groups are spread first.
+EXPAND_CHUNK = 100_000
+
+
+def expand_counts(df: DataFrame, count_col: str, chunk: int = EXPAND_CHUNK) -> DataFrame:
+    """Turn rows carrying a copy count back into that many rows.
+
+    Counts up to ``chunk`` expand where they are; a larger count is first cut into
+    chunks that are spread over tasks, so a group of copies holding a large share of
+    all rows is regenerated in parallel rather than by one task.
+    """
+    n = F.col(count_col)
+    small = df.where(n <= chunk).withColumn("_i", F.explode(F.sequence(F.lit(1), n.cast("int")))).drop("_i", count_col)
+    big = df.where(n > chunk).withColumn("_c", F.explode(F.sequence(F.lit(0), ((n - 1) / chunk).cast("int"))))
+    big = big.withColumn("_m", F.least(F.lit(chunk), n - F.col("_c") * chunk)).repartition("_c", *df.columns)
+    big = big.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_m").cast("int")))).drop("_i", "_c", "_m", count_col)
+    return small.unionByName(big)
+
+
+def _with_copies(rows: DataFrame, first: Column, later: Column, columns: list[str]) -> DataFrame:
+    # Each distinct row has ``_copies`` copies: one copy gets ``first`` as its reason and
+    # the others ``later``.
+    one = rows.select(*columns, first.alias("reason"), F.lit(1).cast("bigint").alias("_n"))
+    rest = rows.where(F.col("_copies") > 1).select(*columns, later.alias("reason"), (F.col("_copies") - 1).alias("_n"))
+    return expand_counts(one.unionByName(rest), "_n")
+
+
 def label_quotes(quotes: DataFrame) -> DataFrame:
     """Every landed quote row with ``reason``: the first rule it breaks, or NULL when clean.
 
     Order: bad_side, null_value, nonpositive_vega, bad_spot, crossed, repeat (all but
     one copy of identical rows), superseded (a later load delivered the same leg).
-    Identical rows share their leg key, so one window partitioned by the leg key finds
-    both repeats (a row equal to its predecessor in full-row order) and the latest load:
-    a single shuffle.
+    Identical rows are first collapsed with their copy count by an aggregate that
+    combines map-side, so a group of copies however large never meets one task; the
+    latest load per leg is a window over distinct rows only.
     """
+    per_row = quotes.groupBy(*QUOTE_COLUMNS).agg(F.count("*").alias("_copies"))
     side = F.lower("call_put")
     iv, vega = nan_to_null(F.col("iv")), nan_to_null(F.col("vega"))
     spot = nan_to_null(F.col("underlying_price"))
-    row = F.struct(*QUOTE_COLUMNS)
-    leg = Window.partitionBy(*QUOTE_KEY, side)
-    ordered = leg.orderBy(*QUOTE_COLUMNS)
-    x = quotes.select(
-        *QUOTE_COLUMNS,
-        F.coalesce(F.lag(row).over(ordered).eqNullSafe(row), F.lit(False)).alias("_repeat"),
-        F.max("load_id").over(leg).alias("_latest"),
-    )
-    reason = _first_reason([
+    x = per_row.withColumn("_latest", F.max("load_id").over(Window.partitionBy(*QUOTE_KEY, side)))
+    early = _first_reason([
         (side.isNull() | ~side.isin("c", "p"), "bad_side"),
         (iv.isNull() | vega.isNull() | F.col("dte").isNull(), "null_value"),
         (vega <= 0, "nonpositive_vega"),
         (spot.isNull() | (spot <= 0), "bad_spot"),
         (nan_to_null(F.col("ask")) < nan_to_null(F.col("bid")), "crossed"),
-        (F.col("_repeat"), "repeat"),
-        (F.col("load_id") < F.col("_latest"), "superseded"),
     ])
-    return x.select(*QUOTE_COLUMNS, reason.alias("reason"))
+    first = F.coalesce(early, F.when(F.col("load_id") < F.col("_latest"), F.lit("superseded")))
+    later = F.coalesce(early, F.lit("repeat"))
+    return _with_copies(x, first, later, QUOTE_COLUMNS)
 
 
 def label_bars(bars: DataFrame) -> DataFrame:
     """Every landed bar with ``reason``: the first rule it breaks, or NULL when clean.
 
     Order: no_ticker, bad_epoch, bad_close, repeat (all but one copy of identical rows),
-    conflict (another bar of the same ticker and minute has a different close).  One
-    window partitioned by (upper ticker, stamp) finds repeats and conflicts together.
+    conflict (another bar of the same ticker and minute has a different close).  Copies
+    are collapsed map-side first; conflicts are found over distinct bars only.
     """
+    per_row = bars.groupBy(*BAR_COLUMNS).agg(F.count("*").alias("_copies"))
     ws = epoch_to_ms("window_start")
-    row = F.struct(*BAR_COLUMNS)
     minute = Window.partitionBy(F.upper("ticker"), ws)
-    ordered = minute.orderBy(*BAR_COLUMNS)
-    x = bars.select(
-        *BAR_COLUMNS, ws.alias("_ws"),
-        F.coalesce(F.lag(row).over(ordered).eqNullSafe(row), F.lit(False)).alias("_repeat"),
-        F.min("close").over(minute).alias("_lo"),
-        F.max("close").over(minute).alias("_hi"),
+    x = per_row.select(
+        "*", ws.alias("_ws"), F.min("close").over(minute).alias("_lo"), F.max("close").over(minute).alias("_hi"),
     )
     close = nan_to_null(F.col("close"))
     t = strip_all(F.col("ticker"))
-    reason = _first_reason([
+    early = _first_reason([
         (t.isNull() | (t == ""), "no_ticker"),
         (F.col("_ws").isNull(), "bad_epoch"),
         (close.isNull() | (close <= 0), "bad_close"),
-        (F.col("_repeat"), "repeat"),
-        (F.col("_lo") != F.col("_hi"), "conflict"),
     ])
-    return x.select(*BAR_COLUMNS, reason.alias("reason"))
+    first = F.coalesce(early, F.when(F.col("_lo") != F.col("_hi"), F.lit("conflict")))
+    later = F.coalesce(early, F.lit("repeat"))
+    return _with_copies(x, first, later, BAR_COLUMNS)
 
 
 def quarantined(labelled: DataFrame) -> DataFrame:

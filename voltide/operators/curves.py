@@ -1,12 +1,12 @@
 """Implied-volatility curves: call/put pairs, at-the-money volatility, smile slope, headers.
 
-Plan shape.  Quote legs are hash-partitioned once by slice (security, trade date,
-expiry).  The pairing aggregate groups by (slice, strike) and the slice aggregate by
-slice, both satisfied by that one distribution, and ATM level, smile slope and header
-all come out of the single slice aggregate: one scan and one shuffle of the legs feed
-every curve table.  A slice is small (one expiry of one security on one day), so a
-security that holds a large share of all rows still spreads over many partitions
-through its days and expiries.
+Plan shape.  The pairing aggregate (slice, strike) combines legs map-side before its
+shuffle, so repeated and re-delivered copies of a leg collapse where they are read,
+however many there are.  The pairs (at most one per strike) are then shuffled by slice
+(security, trade date, expiry) once, and ATM level, smile slope and header all come out
+of that single slice aggregate: one scan of the legs feeds every curve table.  A slice
+is small (one expiry of one security on one day), so a security that holds a large
+share of all rows still spreads over many partitions through its days and expiries.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ def _best_leg(side: str) -> Column:
     return F.min(F.when(F.col("side") == side, F.struct(*fields))).alias(side)
 
 
-def option_pairs(quotes: DataFrame, partition: bool = True) -> DataFrame:
+def option_pairs(quotes: DataFrame) -> DataFrame:
     """Match each call with the put of the same slice and strike, score it, apply the gates.
 
     Per (slice, strike, side) the latest-delivered leg wins, so repeated and re-delivered
@@ -70,8 +70,6 @@ def option_pairs(quotes: DataFrame, partition: bool = True) -> DataFrame:
     (slice, strike) with map-side combining; there is no join.
     """
     legs = quote_legs(quotes)
-    if partition:
-        legs = legs.repartition(*SLICE)
     both = (
         legs.groupBy(*SLICE, "K")
         .agg(_best_leg("c"), _best_leg("p"))

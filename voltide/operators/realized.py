@@ -3,11 +3,13 @@
 Pipeline: epoch stamps → milliseconds → New York wall clock → session filter →
 K-minute buckets (last close) → log returns → daily aggregate.
 
-Plan shape.  Session bars are hash-partitioned once by (symbol, trade_date).  The
-bucket aggregate, the ``lag`` window and the daily aggregate all group on a superset of
-those keys, so the whole chain runs after that single shuffle.  Every K is produced by
-exploding an array of widths over one scan, never by a union of K scans.  The bars of
-one symbol-day are bounded by the session length, so a hot ticker spreads over its days.
+Plan shape.  Session bars are first reduced to one bar per (symbol, day, stamp) by an
+aggregate that combines map-side, so copies of a bar collapse where they are read.
+The distinct stamps are then hash-partitioned once by (symbol, trade_date); the bucket
+aggregate, the ``lag`` window and the daily aggregate all group on a superset of those
+keys and run without another shuffle.  Every K is produced by exploding an array of
+widths over one scan, never by a union of K scans.  Distinct stamps of one symbol-day
+are bounded by the session length, so a hot ticker spreads over its days.
 """
 
 from __future__ import annotations
@@ -91,9 +93,11 @@ def resample_close(
     The latest bar of a bucket wins; bars with the same stamp go to the larger close.
     Empty buckets produce no row.  Output: symbol, trade_date, K, t_bucket, close_k.
     """
-    s = session.repartition("symbol", "trade_date") if partition else session
+    stamps = last_per_stamp(session)
+    if partition:
+        stamps = stamps.repartition("symbol", "trade_date")
     ks_arr = F.array(*[F.lit(int(k)) for k in ks])
-    b = last_per_stamp(s).select(
+    b = stamps.select(
         "symbol", "trade_date", "ts_ny", "close", F.explode(ks_arr).alias("K"),
         minute_of_day("ts_ny").alias("m"),
     ).withColumn("b", bucket_start_minute("m", "K", anchor))
