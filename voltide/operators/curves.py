@@ -159,10 +159,13 @@ def curve_stats(pairs: DataFrame, band: float = SLOPE_BAND) -> DataFrame:
     """One row per slice with everything the ATM, slope and header tables need.
 
     A single aggregate by slice: nearest strikes on each side of spot, the exact-strike
-    volatility, and the additive weighted moments of the smile fit (partially aggregated
-    like any sum).  When pairs arrive partitioned by slice it needs no shuffle at all.
+    volatility, and the weighted moments of the smile fit.  Pairs are partitioned by
+    slice and sorted by strike first, so every slice is summed in one task in strike
+    order: floating-point sums, and so the slope, come out bit-for-bit the same on every
+    run and rebuild, whatever order the shuffle delivers rows in.
     """
-    g = pairs.groupBy(*SLICE).agg(
+    ordered = pairs.repartition(*SLICE).sortWithinPartitions(*SLICE, "K")
+    g = ordered.groupBy(*SLICE).agg(
         F.min("S").alias("S"),
         F.min("tau").alias("tau"),
         *_below_above(),
