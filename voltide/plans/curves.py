@@ -16,7 +16,7 @@ from voltide.session import cut
 from voltide.operators import curves as C
 from voltide.schemas import ATM_COLUMNS
 from voltide.sources.sinks import write_by_year, write_maturities
-from voltide.sources.tables import read_parquet, read_quotes, read_table
+from voltide.sources.tables import read_parquet, read_quotes
 
 CURVE_TABLES = ("pairs", "atm", "smile_slope", "curve_header")
 
@@ -239,6 +239,3 @@ def write_atm_panel(spark: SparkSession, root: str, out_path: str) -> DataFrame:
     write_by_year(atm_panel(spark, root), out_path)
     return read_parquet(spark, out_path).drop("year")
 
-
-def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_table(spark, root, name)
