@@ -81,7 +81,7 @@ def read_bar_days(spark: SparkSession, root: str, days: DataFrame, columns: list
     """Bar files of the given trading days (a ``trade_date`` column) that have landed.
 
     The day list is a calendar (about 260 rows a year), so its file names are built on
-    the driver and handed to the reader, which lists and reads them in parallel; days
+    Spark's driver and handed to the reader, which lists and reads them in parallel; days
     without a file are skipped here and reported by the load status.
     """
     paths = [bar_file_path(root, r["trade_date"]) for r in days.select("trade_date").distinct().collect()]
