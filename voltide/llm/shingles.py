@@ -17,7 +17,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, for at least ``n`` exponents."""
     size = 1 << max(16, int(n).bit_length())
     if size not in _POWERS:
@@ -36,7 +36,7 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(b" " + b" ".join(raw) + b" ", np.uint8)
     gap = _BREAK[data]
     starts, ends = np.flatnonzero(gap[:-1] & ~gap[1:]) + 1, np.flatnonzero(~gap[:-1] & gap[1:]) + 1
-    up, down = _powers(len(data))
+    up, down = powers(len(data))
     total = np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], dtype=np.uint64)
     words = mix((total[ends - 1] - total[starts - 1]) * down[starts])
     edges = np.cumsum([1, *(len(r) + 1 for r in raw)])
