@@ -24,6 +24,7 @@ from voltide.llm.staging import read, slices, tokenizer_file
 # The split rule of byte-level vocabularies: contractions, letters, digits, signs, white space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NEVER = np.int64(1) << 40
+_NO_RULE = (1 << 40, 0)
 
 
 def byte_letters() -> dict[str, int]:
@@ -69,21 +70,16 @@ class BytePairs:
 
     def merge(self, word: bytes) -> list[int]:
         """Exact encoding of a word: apply the earliest rule, leftmost first, until none fits."""
-        ids = [self.single[b] for b in word]
-        while len(ids) > 1:
-            found = [self.rules.get(p, (NEVER, 0)) for p in zip(ids, ids[1:])]
-            rank, made = min(found)
-            if rank == NEVER:
-                break
-            out, i = [], 0
-            while i < len(ids):
-                if i < len(found) and found[i][0] == rank:
-                    out.append(made)
-                    i += 2
-                else:
-                    out.append(ids[i])
-                    i += 1
-            ids = out
+        ids, rules = [self.single[b] for b in word], self.rules
+        found = [rules.get(p, _NO_RULE) for p in zip(ids, ids[1:])]
+        while found and (rule := min(found)) is not _NO_RULE:
+            i = found.index(rule)
+            ids[i : i + 2] = [rule[1]]
+            del found[i]
+            if i:
+                found[i - 1] = rules.get((ids[i - 1], ids[i]), _NO_RULE)
+            if i < len(found):
+                found[i] = rules.get((ids[i], ids[i + 1]), _NO_RULE)
         return ids
 
     def propose(self, word: bytes) -> list[int]:
@@ -135,7 +131,7 @@ class BytePairs:
         return out
 
     def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
-        split = [WORDS.findall(p) for p in pieces]
+        split = [[p] if p[:1] == " " and p[1:].isalpha() else WORDS.findall(p) for p in pieces]
         distinct = list({w for words in split for w in words})
         ids = dict(zip(distinct, self.encode_words([w.encode() for w in distinct])))
         return [ids[words[0]] if len(words) == 1 else [t for w in words for t in ids[w]] for words in split]

@@ -14,17 +14,18 @@ import numpy as np
 import regex
 
 _CUT = regex.compile(r" (?=\S)")
+_VISIBLE = regex.compile(r"\S")
 
 
 class PieceEncoder:
     """Encodes texts to ids, as little-endian unsigned 32-bit bytes.
 
     ``encode_new`` turns a list of distinct text pieces into one id sequence each.
-    ``special`` maps the strings that stand for one id wherever they occur.  At most
-    ``keep`` pieces are remembered; beyond that the memory starts afresh.
+    ``special`` maps the strings that stand for one id wherever they occur.  Beyond
+    ``keep`` remembered pieces the memory starts afresh.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], list], special: dict[str, int], keep: int = 900_000):
+    def __init__(self, encode_new: Callable[[list[str]], list], special: dict[str, int], keep: int = 700_000):
         self._new, self._keep = encode_new, keep
         self._special = {s: np.uint32(i).tobytes() for s, i in special.items()}
         self._split = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
@@ -34,38 +35,41 @@ class PieceEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; null counts as empty."""
         cut = [self._parts(t or "") for t in texts]
-        inner, first = set(), set()
-        for parts in cut:
-            for part in parts:
-                if isinstance(part, list):
-                    first.add(part[0])
-                    inner.update(part[1:])
-        if len(self._inner) + len(inner) > self._keep:
+        if len(self._inner) > self._keep:
             self._inner.clear()
             self._first.clear()
-        self._learn(self._inner, inner - self._inner.keys(), " ")
-        self._learn(self._first, first - self._first.keys(), "")
-        take = self._inner.__getitem__
-        return [b"".join(part if isinstance(part, bytes) else self._first[part[0]] + b"".join(map(take, part[1:])) for part in parts) for parts in cut]
+        self._learn([part.split(" ") for parts in cut for part in parts if isinstance(part, str)])
+        found = [[part if isinstance(part, bytes) else self._ids(part.split(" ")) for part in parts] for parts in cut]
+        # White space behind a space: there, cut before visible characters alone.
+        late = [(i, k, _CUT.split(cut[i][k])) for i, row in enumerate(found) for k, ids in enumerate(row) if ids is None]
+        self._learn([pieces for _, _, pieces in late])
+        for i, k, pieces in late:
+            found[i][k] = self._ids(pieces)
+        return [b"".join(row) for row in found]
 
-    def _parts(self, text: str) -> list:
-        """Pieces of the stretches between special strings, and the bytes of those strings."""
-        if self._split is None or not any(s in text for s in self._special):
-            return [self._pieces(text)]
-        return [self._special[p] if p in self._special else self._pieces(p) for p in self._split.split(text) if p]
+    def _parts(self, text: str) -> list[str | bytes]:
+        """Stretches between special strings, and the ids of those strings."""
+        if not any(s in text for s in self._special):
+            return [text]
+        return [self._special.get(p, p) for p in self._split.split(text) if p]
 
-    @staticmethod
-    def _pieces(text: str) -> list[str]:
-        """Cut at each space before a visible character; all but the first piece follow such a space."""
-        pieces = text.split(" ")
-        if "" in pieces or any(map(str.isspace, {p[0] for p in pieces})):
-            return _CUT.split(text)
-        return pieces
+    def _ids(self, pieces: list[str]) -> bytes | None:
+        """Joined ids of known pieces; None if a cut before one of them wasn't safe."""
+        try:
+            return self._first[pieces[0]] + b"".join(map(self._inner.__getitem__, pieces[1:]))
+        except TypeError:
+            return None
 
-    def _learn(self, known: dict, new: set[str], lead: str) -> None:
-        if new:
-            order = list(new)
-            known.update(zip(order, (np.asarray(ids, "<u4").tobytes() for ids in self._new([lead + p for p in order]))))
+    def _learn(self, cut: list[list[str]]) -> None:
+        """Encode pieces not met before.  All but the first of a stretch follow a space."""
+        inner, first = set().union(*(pieces[1:] for pieces in cut)), {pieces[0] for pieces in cut}
+        for known, pieces, lead in ((self._inner, inner, " "), (self._first, first, "")):
+            new = list(pieces - known.keys())
+            if lead:
+                known.update((p, None) for p in new if not _VISIBLE.match(p))
+                new = [p for p in new if known.get(p, p) is not None]
+            if new:
+                known.update(zip(new, (np.asarray(ids, "<u4").tobytes() for ids in self._new([lead + p for p in new]))))
 
 
 def special_ids(spec: str) -> dict[str, int]:
