@@ -25,7 +25,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltide.llm.components import components
@@ -178,8 +178,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     members = staged(sets.where("n > 0").select("doc_id", "n", "s1", "s2").join(same, ["n", "s1", "s2"]).select("doc_id", "n", "first"), "members").distinct()
     # Whoever shares a segment meets the first document that has it.
     meets = sets.select("doc_id", F.explode("keys").alias("key"))
-    lowest = meets.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("top")).where("b < top").select("key", "b")
-    met = staged(meets.join(lowest, "key").where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct(), "met")
+    lowest = F.min("doc_id").over(Window.partitionBy("key"))
+    met = staged(meets.select(F.col("doc_id").alias("a"), lowest.alias("b")).where("a > b").distinct(), "met")
     first = members.select(F.col("doc_id"), "first")
     met = met.join(first.toDF("a", "a1"), "a").join(first.toDF("b", "b1"), "b").select(F.col("a1").alias("a"), F.col("b1").alias("b"))
     hoods = components(met)
@@ -202,17 +202,19 @@ def verified(docs: DataFrame, hoods: DataFrame, words: int, percent: int) -> Dat
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     dealt = texts.join(blocks, "component").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "doc_id", "text")
+    # One key for all three, or the pairs of a large neighbourhood would share a task.
+    dealt = dealt.withColumn("pair", F.concat_ws(":", "component", "i", "j")).drop("component")
 
-    def join(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    def join(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("doc_id").drop_duplicates("doc_id")
-        i, j = key[1], key[2]
+        i, j = rows["i"].iloc[0], rows["j"].iloc[0]
         left = rows[rows["own"] == i]
         right = rows[rows["own"] == j] if i != j else rows[:0]
         ids = np.concatenate([left["doc_id"], right["doc_id"]]).astype(np.int64)
         found = links(shingle_sets(left["text"].tolist(), words), shingle_sets(right["text"].tolist(), words) or None, percent) if len(left) and (i == j or len(right)) else []
         return pd.DataFrame({"a": ids[[x for x, _ in found]], "b": ids[[y for _, y in found]]}) if found else pd.DataFrame({"a": [], "b": []}, dtype="int64")
 
-    return dealt.groupBy("component", "i", "j").applyInPandas(join, "a long, b long")
+    return dealt.groupBy("pair").applyInPandas(join, "a long, b long")
 
 
 def similarity_groups(spark: SparkSession, root: str) -> DataFrame:
