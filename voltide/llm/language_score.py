@@ -156,8 +156,8 @@ def pseudo_likelihood(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             row, at, text = bucket_rows(batch.column("text").to_pylist())
-            total = np.bincount(text, network.log_probabilities(row, at), batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.bincount(text, minlength=batch.num_rows)), pa.array(total)], ["doc_id", "n_tokens", "log_prob"])
+            total = np.bincount(text, network.log_probabilities(row, at), batch.num_rows).astype(float)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.bincount(text, minlength=batch.num_rows)), pa.array(total, pa.float64())], ["doc_id", "n_tokens", "log_prob"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_tokens long, log_prob double")
