@@ -46,7 +46,8 @@ def test_range_rebuild_is_restartable(spark, sf001, workdir):
     got = curves.rebuild_range_job(spark, sf001, out, start, dt.date(2018, 12, 31))
     assert got.count() > 0
     curves.rebuild_range_job(spark, sf001, out, start, end)
-    assert curves.finished_years(spark, out, f"{start}..{end}") == {2018, 2019, 2020}
+    # Only a stopped run resumes: after a completed one nothing counts as finished.
+    assert curves.finished_years(spark, out, f"{start}..{end}") == set()
     assert rows(read_parquet(spark, f"{out}/curve_header").drop("year")) == full
     in_range = curves.read_stored(spark, out, "curve_header", start, end)
     assert rows(in_range) == rows(curves.curve_rebuild_range(spark, sf001, start, end))

@@ -391,11 +391,12 @@ def atm_skew_25d(pairs: DataFrame) -> DataFrame:
 
     The call wing is the mid volatility at call delta 0.25 and the put wing at call delta
     0.75 (a 25-delta put), each interpolated linearly in delta between the nearest pairs
-    on either side; no extrapolation.  Slices without both wings have no row.  One
-    aggregate by slice, on the pairs' own partitioning.
+    on either side; no extrapolation.  Slices without both wings have no row.  Pairs
+    whose call leg came without a delta carry 0 there and take no part.  One aggregate by
+    slice, on the pairs' own partitioning.
     """
     c, p = SKEW_DELTAS
-    g = pairs.groupBy(*SLICE).agg(*_at_delta(c, "c25"), *_at_delta(p, "p25"))
+    g = pairs.where(F.col("delta_c01") > 0).groupBy(*SLICE).agg(*_at_delta(c, "c25"), *_at_delta(p, "p25"))
     out = g.select(*SLICE, _interp_delta(c, "c25").alias("iv_25c"), _interp_delta(p, "p25").alias("iv_25p"))
     return out.where(F.col("iv_25c").isNotNull() & F.col("iv_25p").isNotNull()).withColumn(
         "skew_25d", F.col("iv_25p") - F.col("iv_25c"))

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltide.session import cut
 from voltide.operators import curves as C
 from voltide.schemas import ATM_COLUMNS
-from voltide.sources.sinks import write_by_year, write_maturities
+from voltide.sources.sinks import write_by_year, write_maturities, write_table
 from voltide.sources.tables import read_parquet, read_quotes
 
 CURVE_TABLES = ("pairs", "atm", "smile_slope", "curve_header")
@@ -129,12 +130,12 @@ def curve_rebuild_range(spark: SparkSession, root: str, start=None, end=None) ->
     return C.build_curve_tables(_quotes_between(spark, root, start, end))["curve_header"]
 
 
-def write_curve_tables(tables: dict[str, DataFrame], out_root: str) -> None:
+def write_curve_tables(tables: dict[str, DataFrame], out_root: str, years: DataFrame | None = None) -> None:
     """Write the four curve tables, each partitioned by year; only the years present are
-    replaced.  The first failing write raises, leaving later tables and other years as
-    they were."""
+    replaced, and those of ``years`` that have no rows any more are emptied.  The first
+    failing write raises, leaving later tables and other years as they were."""
     for name in CURVE_TABLES:
-        write_by_year(tables[name], f"{out_root.rstrip('/')}/{name}")
+        write_by_year(tables[name], f"{out_root.rstrip('/')}/{name}", scope=years)
 
 
 def build_curves_job(spark: SparkSession, root: str, out_root: str, year: int | None = None) -> DataFrame:
@@ -154,10 +155,18 @@ def build_curves_job(spark: SparkSession, root: str, out_root: str, year: int |
         "smile_slope": stats.where(F.col("n_band") > 0).select(*C.SLICE, "slope"),
         "curve_header": C.curve_header(stats),
     }
-    write_curve_tables(tables, out_root)
+    write_curve_tables(tables, out_root, _years(spark, out_root) if year is None else spark.range(year, year + 1).toDF("year"))
     return read_stored(spark, out_root, "curve_header", start, end)
 
 
+def _years(spark: SparkSession, out_root: str) -> DataFrame | None:
+    """Years of the stored pairs, or None before the first build."""
+    try:
+        return read_parquet(spark, f"{out_root.rstrip('/')}/pairs").select("year").distinct()
+    except AnalysisException:
+        return None
+
+
 def read_stored(spark: SparkSession, out_root: str, name: str, start=None, end=None) -> DataFrame:
     """A stored curve table, optionally limited to a date range (pruned by year)."""
     df = read_parquet(spark, f"{out_root.rstrip('/')}/{name}")
@@ -173,16 +182,24 @@ def _progress_path(out_root: str) -> str:
 
 
 def finished_years(spark: SparkSession, out_root: str, run_key: str) -> set[int]:
-    """Years a range rebuild with this key has already finished (the restart record)."""
-    from pyspark.errors import AnalysisException
+    """Years that a stopped range rebuild with this key has finished (the restart record).
 
+    A run that completed leaves a mark without a year; what lies before it counts no more.
+    """
     try:
         done = read_parquet(spark, _progress_path(out_root)).where(F.col("run_key") == run_key)
-        return {r["year"] for r in done.select("year").distinct().collect()}
+        marks = [(r["finished_at"], r["year"]) for r in done.collect()]  # a row per year and run
+        last = max((at for at, year in marks if year is None), default=None)
+        return {year for at, year in marks if year is not None and (last is None or at > last)}
     except AnalysisException:
         return set()
 
 
+def _mark(spark: SparkSession, out_root: str, run_key: str, year: int | None) -> None:
+    row = spark.createDataFrame([(run_key, year)], "run_key string, year int")
+    row.withColumn("finished_at", F.current_timestamp()).write.mode("append").parquet(_progress_path(out_root))
+
+
 def rebuild_range_job(spark: SparkSession, root: str, out_root: str, start=None, end=None) -> DataFrame:
     """Backfill the curve tables for trade dates in [start, end], one year at a time.
 
@@ -191,6 +208,7 @@ def rebuild_range_job(spark: SparkSession, root: str, out_root: str, start=None,
     (cutting its lineage to the stored files) and then replaces that year's partition.
     A progress row per finished year lets a restart skip years already done, so a
     stopped run followed by a rerun leaves the same tables as one uninterrupted run.
+    After a completed run the next one rebuilds every year again.
     """
     quotes = read_quotes(spark, root)
     if start is None or end is None:
@@ -218,12 +236,9 @@ def rebuild_range_job(spark: SparkSession, root: str, out_root: str, start=None,
                     raise
             merged[name] = cut(new)
         for name in CURVE_TABLES:
-            m = merged[name]
-            m.write.mode("overwrite").option("compression", "zstd").option("partitionOverwriteMode", "dynamic") \
-                .partitionBy("year").parquet(f"{out_root.rstrip('/')}/{name}")
-        mark = spark.createDataFrame([(run_key, year)], "run_key string, year int").withColumn(
-            "finished_at", F.current_timestamp())
-        mark.write.mode("append").parquet(_progress_path(out_root))
+            write_table(merged[name], f"{out_root.rstrip('/')}/{name}", ["year"], scope=spark.range(year, year + 1).toDF("year"))
+        _mark(spark, out_root, run_key, year)
+    _mark(spark, out_root, run_key, None)
     return read_stored(spark, out_root, "curve_header", start, end)
 
 

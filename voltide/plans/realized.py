@@ -182,30 +182,36 @@ def har_rv_forecast(spark: SparkSession, root: str) -> DataFrame:
 def rv_job(spark: SparkSession, bars: DataFrame, out_path: str, overwrite: bool = False, preset: str = "anchored") -> DataFrame:
     """Compute daily RV for the input files' days and write one output per trade_date.
 
-    Days whose output already exists are skipped unless ``overwrite``; a recomputed
-    day replaces its partition whole.  Returns one log row per input file: OK with
-    the rows written, SKIP when all its days existed, ERR when its name has no date.
+    A day is written when its own file is in the input, from all bars of the input that
+    belong to it; late bars that arrive in another day's file never stand for a day.
+    Days whose output already exists are skipped unless ``overwrite``; a recomputed day
+    replaces its partition whole.  Returns one log row per input file: OK with the rows
+    written, possibly none, SKIP when its day existed, ERR when its name has no date.
     """
     from voltide.functions.columns import file_date
 
     files = bars.select("source_file").distinct().withColumn("file_date", file_date("source_file"))
     done = existing_days(spark, out_path)
-    rv = R.realized_vol(bars, preset)
+    own = files.select(F.col("file_date").alias("trade_date")).distinct()
+    rv = R.realized_vol(bars, preset).join(own, "trade_date", "left_semi")
+    skipped = own.limit(0)
     if done is not None and not overwrite:
+        skipped = cut(done)  # as it was before this run writes
         rv = rv.join(done, "trade_date", "left_anti")
     rv = cut(rv)
     if not rv.isEmpty():
         write_table(rv.repartition("trade_date").sortWithinPartitions("trade_date", "symbol", "K"), out_path, ["trade_date"])
     per_day = rv.groupBy("trade_date").agg(F.count("*").alias("n_rows"))
-    log = files.join(per_day, files["file_date"] == per_day["trade_date"], "left")
+    log = files.join(per_day.withColumnRenamed("trade_date", "file_date"), "file_date", "left")
+    log = log.join(skipped.select(F.col("trade_date").alias("file_date"), F.lit(True).alias("existed")), "file_date", "left")
     status = (
         F.when(F.col("file_date").isNull(), "ERR")
-        .when(F.col("n_rows").isNotNull(), "OK")
-        .otherwise("SKIP")
+        .when(F.col("existed"), "SKIP")
+        .otherwise("OK")
     )
     return log.select(
         F.col("source_file").alias("file_name"), status.alias("status"),
-        F.when(status == "OK", F.col("n_rows")).cast("bigint").alias("n_rows"),
+        F.when(status == "OK", F.coalesce("n_rows", F.lit(0))).cast("bigint").alias("n_rows"),
         F.when(status == "ERR", F.lit("no date in file name")).when(status == "SKIP", F.lit("exists")).alias("message"),
     )
 

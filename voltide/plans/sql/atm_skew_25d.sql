@@ -6,7 +6,7 @@ w AS (
            min((delta_c01, -K, ivol_mid)) FILTER (WHERE delta_c01 >= 0.25) AS c_hi,
            max((delta_c01, K, ivol_mid)) FILTER (WHERE delta_c01 <= 0.75) AS p_lo,
            min((delta_c01, -K, ivol_mid)) FILTER (WHERE delta_c01 >= 0.75) AS p_hi
-    FROM pairs GROUP BY ALL
+    FROM pairs WHERE delta_c01 > 0 GROUP BY ALL
 ),
 v AS (
     SELECT stocks_id, c_date, expiration_date,
