@@ -32,13 +32,27 @@ STEP = 2_048  # words predicted at a time
 SLOTS = 16  # parts in which the copies are averaged
 
 
-def bucket_rows(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def bucketed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``words``: the buckets of all words of each text, two bytes a word."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            words, counts = word_hashes(batch.column("text").to_pylist())
+            data = (words % np.uint64(BUCKETS)).astype(np.uint16)
+            parts = [part.tobytes() for part in np.split(data, np.cumsum(counts)[:-1])]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(parts, pa.binary())], ["doc_id", "words"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, words binary")
+
+
+def bucket_rows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Buckets of all words with gaps between the texts, the places of the words, and their text."""
-    words, counts = word_hashes(texts)
-    text = np.repeat(np.arange(len(counts)), counts)
+    words = np.frombuffer(b"".join(texts), np.uint16)
+    text = np.repeat(np.arange(len(texts)), [len(t) // 2 for t in texts])
     at = np.arange(len(words)) + 2 * (text + 1)
-    row = np.full(len(words) + 2 * (len(counts) + 1), BUCKETS, np.int64)  # the gap has a bucket of its own
-    row[at] = (words % np.uint64(BUCKETS)).astype(np.int64)
+    row = np.full(len(words) + 2 * (len(texts) + 1), BUCKETS, np.int64)  # the gap has a bucket of its own
+    row[at] = words
     return row, at, text
 
 
@@ -58,57 +72,65 @@ class WindowNetwork:
         self.out[-1] = np.log(total / total.sum())
 
     def predict(self, row: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden values and class probabilities for the words at ``at``."""
-        hidden = sum(table[row[at + p]] for p, table in zip(PLACES, self.embed))
+        """Hidden values and class scores for the words at ``at``; the best class scores 0."""
+        hidden = sum(table.take(row[at + p], 0) for p, table in zip(PLACES, self.embed))
         np.tanh(hidden, out=hidden)
-        scores = hidden @ self.out[:-1] + self.out[-1]
-        np.exp(scores - scores.max(1, keepdims=True), out=scores)
-        return hidden, scores / scores.sum(1, keepdims=True)
+        scores = hidden @ self.out[:-1]
+        scores += self.out[-1]
+        scores -= scores.max(1, keepdims=True)
+        return hidden, scores
 
     def log_probabilities(self, row: np.ndarray, at: np.ndarray) -> np.ndarray:
         found = np.empty(len(at))
         for i in range(0, len(at), STEP):
             now = at[i : i + STEP]
             words = row[now]
-            chance = self.predict(row, now)[1][np.arange(len(now)), self.group[words]]
-            found[i : i + STEP] = np.log(np.maximum(chance, 1e-30)) + self.within[words]
+            _, scores = self.predict(row, now)
+            own = scores[np.arange(len(now)), self.group[words]]
+            np.exp(scores, out=scores)
+            found[i : i + STEP] = own - np.log(scores.sum(1)) + self.within[words]
         return found
 
-    def train(self, batches: Iterator[list[str | None]], turn: int, rate: float = 0.1) -> int:
+    def train(self, batches: Iterator[list[bytes]], turn: int, rate: float = 0.1) -> int:
         """One pass with Adagrad over every fourth word; the number of words learned from."""
         seen, power, power_out = 0, np.full(self.embed.shape[:2], 1e-3, np.float32), np.full(self.out.shape, 1e-3, np.float32)
+        columns = np.arange(HIDDEN)
         for texts in batches:
             row, at, _ = bucket_rows(texts)
             at = at[turn % STRIDE :: STRIDE]
             for i in range(0, len(at), STEP):
                 now = at[i : i + STEP]
                 hidden, error = self.predict(row, now)
+                np.exp(error, out=error)
+                error /= error.sum(1, keepdims=True)
                 error[np.arange(len(now)), self.group[row[now]]] -= 1
                 back = (error @ self.out[:-1].T) * (1 - hidden**2)
                 grad = np.vstack([hidden.T @ error, error.sum(0)]) / len(now)
                 power_out += grad**2
                 self.out -= rate * grad / np.sqrt(power_out)
                 size = (back**2).mean(1)
+                back *= -rate
                 for p, table, held in zip(PLACES, self.embed, power):
                     near = row[now + p]
                     np.add.at(held, near, size)
-                    np.add.at(table, near, -rate * back / np.sqrt(held[near])[:, None])
+                    # Flat places: numpy adds at those several times faster than at whole rows.
+                    np.add.at(table.reshape(-1), (near[:, None] * HIDDEN + columns).ravel(), (back / np.sqrt(held[near])[:, None]).ravel())
                 seen += len(now)
         return seen
 
 
-def bucket_counts(docs: DataFrame) -> np.ndarray:
+def bucket_counts(hashed: DataFrame) -> np.ndarray:
     """Words of the whole corpus in each bucket, summed per task first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
-        for batch in slices(batches, "text"):
-            total += np.bincount((word_hashes(batch.column("text").to_pylist())[0] % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+        for batch in slices(batches, "words"):
+            total += np.bincount(np.frombuffer(b"".join(batch.column("words").to_pylist()), np.uint16), minlength=BUCKETS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
 
     counts = np.zeros(BUCKETS)
-    for r in docs.select("text").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
+    for r in hashed.select("words").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
         counts[r.bucket] = r.n
     return counts
 
@@ -120,14 +142,14 @@ def average(copies: pa.Table) -> pa.Table:
     return pa.table([copies["slot"][:1], copies["lot"][:1], pa.array([int(seen.sum())]), pa.array([(total / seen.sum()).astype(np.float32).tobytes()], pa.binary())], ["slot", "lot", "seen", "part"])
 
 
-def fit(docs: DataFrame) -> WindowNetwork:
-    """A network trained on all documents."""
-    network = WindowNetwork(bucket_counts(docs))
+def fit(hashed: DataFrame) -> WindowNetwork:
+    """A network trained on all documents, given as buckets of their words."""
+    network = WindowNetwork(bucket_counts(hashed))
     columns = "slot long, lot long, seen long, part binary"
     for turn in range(ROUNDS):
 
         def run(batches: Iterator[pa.RecordBatch], network=network, turn=turn) -> Iterator[pa.RecordBatch]:
-            seen = network.train((b.column("text").to_pylist() for b in slices(batches, "text")), turn)
+            seen = network.train((b.column("words").to_pylist() for b in slices(batches, "words")), turn)
             if seen:
                 flat = np.concatenate([network.embed.ravel(), network.out.ravel()])
                 lot = int(np.random.default_rng(seen).integers(0, 64))
@@ -135,7 +157,7 @@ def fit(docs: DataFrame) -> WindowNetwork:
                     yield pa.RecordBatch.from_arrays([pa.array([slot]), pa.array([lot]), pa.array([seen]), pa.array([part.tobytes()], pa.binary())], ["slot", "lot", "seen", "part"])
 
         # In lots first, so that no task ever gathers a part of all copies.
-        copies = docs.select("text").mapInArrow(lambda batches, run=run: run(batches), columns)
+        copies = hashed.select("words").mapInArrow(lambda batches, run=run: run(batches), columns)
         lots = copies.groupBy("slot", "lot").applyInArrow(average, columns)
         parts = staged(lots.groupBy("slot").applyInArrow(average, columns), "network").orderBy("slot").collect()
         if parts:
@@ -151,16 +173,17 @@ def pseudo_likelihood(docs: DataFrame) -> DataFrame:
     its neighbours on both sides.  Null, empty and blank texts have no words, a sum of 0 and
     no mean.  Repeated rows stay repeated; other columns are ignored.
     """
-    network = fit(docs)
+    hashed = staged(bucketed(docs), "words")  # read four times
+    network = fit(hashed)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            row, at, text = bucket_rows(batch.column("text").to_pylist())
+        for batch in slices(batches, "words"):
+            row, at, text = bucket_rows(batch.column("words").to_pylist())
             total = np.bincount(text, network.log_probabilities(row, at), batch.num_rows).astype(float)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.bincount(text, minlength=batch.num_rows)), pa.array(total, pa.float64())], ["doc_id", "n_tokens", "log_prob"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_tokens long, log_prob double")
+    scored = hashed.mapInArrow(run, f"doc_id {kind}, n_tokens long, log_prob double")
     return scored.withColumn("mean_log_prob", F.when(F.col("n_tokens") > 0, F.col("log_prob") / F.col("n_tokens")))
 
 
