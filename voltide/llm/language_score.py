@@ -95,7 +95,7 @@ class WindowNetwork:
         """One pass with Adagrad over every fourth word; the number of words learned from."""
         seen, power, power_out = 0, np.full(self.embed.shape[:2], 1e-3, np.float32), np.full(self.out.shape, 1e-3, np.float32)
         columns = np.arange(HIDDEN)
-        self.embed = np.array(self.embed, np.float32)  # np.add.at is three times slower on an unpickled array
+        self.embed = self.embed.view(np.float32)  # np.add.at is slow unless the type is numpy's own object, not an unpickled one
         for texts in batches:
             row, at, _ = bucket_rows(texts)
             at = at[turn % STRIDE :: STRIDE]
