@@ -13,5 +13,6 @@ from voltide.functions.columns import (
     at_minute,
     hms,
     time_of_day,
+    utc_now,
     weekday_flag,
 )

@@ -139,3 +139,8 @@ def project_once(df: DataFrame, *cols: Column) -> DataFrame:
     evaluated once per row, still inside whole-stage code generation.
     """
     return df.select(F.inline(F.array(F.struct(*cols))))
+
+
+def utc_now() -> Column:
+    """The current UTC wall clock without a zone, as landed tables store times."""
+    return F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()).cast("timestamp_ntz")

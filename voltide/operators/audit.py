@@ -14,6 +14,7 @@ from voltide.functions.columns import (
     epoch_to_ms,
     file_date,
     header_has_field,
+    utc_now,
     nan_to_null,
     ny_wall_clock,
     strip_all,
@@ -247,10 +248,15 @@ def expected_days(span: DataFrame, holidays: DataFrame) -> DataFrame:
 
 
 def status_tally(status: DataFrame) -> DataFrame:
-    """Count of days per status."""
+    """Count of days or files per status."""
     return status.groupBy("status").count()
 
 
+def tally_line(status: DataFrame) -> str:
+    """The tally as one line of text, such as ``ERR 1, OK 20, SKIP 3``."""
+    return ", ".join(f"{r['status']} {r['count']}" for r in status_tally(status).orderBy("status").collect())
+
+
 def bar_file_audit(bar_files: DataFrame, bars: DataFrame) -> DataFrame:
     """Per landed file: lines announced versus rows landed, late bars and unreadable stamps."""
     ws = epoch_to_ms("window_start")
@@ -445,10 +451,10 @@ def ledger_rows(counts: DataFrame, first_id: int | Column = 1, chunk_days: int =
         F.col("dte_lo").cast("int"), F.col("dte_hi").cast("int"),
         F.lit(float(abs_band[0])).alias("abs_lo"), F.lit(float(abs_band[1])).alias("abs_hi"),
         F.col("nrows").cast("bigint"),
-        F.lit(0).cast("bigint").alias("bytes"),
+        F.col("nbytes").cast("bigint").alias("bytes"),
         F.when(F.col("nrows") > 0, "ok").otherwise("empty").alias("status"),
         params.alias("params"),
-        F.current_timestamp().cast("timestamp_ntz").alias("created_at"),
+        utc_now().alias("created_at"),
     )
 
 

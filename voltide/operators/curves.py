@@ -355,13 +355,25 @@ def constant_maturity_atm(atm: DataFrame, tenors: tuple[int, ...] = CM_TENORS) -
 
 
 def spread_stats(pairs: DataFrame) -> DataFrame:
-    """Quote tightness per security and year: count, median spread, share without one, width."""
-    hsn = F.col("half_spread_norm")
-    return pairs.groupBy("stocks_id", F.year("c_date").alias("year")).agg(
-        F.count("*").alias("n_pairs"),
-        F.median(hsn).alias("median_hsn"),
-        (F.sum(F.when(hsn.isNull(), 1).otherwise(0)) / F.count("*")).cast("double").alias("share_null"),
-        F.avg("width_lo").alias("mean_width"),
+    """Quote tightness per security and year: count, median spread, share without one, width.
+
+    The exact median comes from a running count over the distinct spreads, which spills to
+    disk where a security's year has too many of them for memory.
+    """
+    key, hsn = ["stocks_id", "year"], F.col("half_spread_norm")
+    values = pairs.groupBy("stocks_id", F.year("c_date").alias("year"), hsn).agg(
+        F.count("*").alias("n"), F.sum("width_lo").alias("width"), F.count("width_lo").alias("n_width"))
+    group = Window.partitionBy(*key)
+    known = F.when(hsn.isNotNull(), F.col("n")).otherwise(0)
+    upto = F.sum(known).over(group.orderBy(hsn).rowsBetween(Window.unboundedPreceding, 0))
+    ranked = values.withColumn("upto", upto).withColumn("total", F.sum(known).over(group))
+    twice = 2 * F.col("upto")
+    middle = [F.min(F.when(hsn.isNotNull() & c, hsn)) for c in (twice >= F.col("total"), twice > F.col("total"))]
+    return ranked.groupBy(*key).agg(
+        F.sum("n").alias("n_pairs"),
+        ((middle[0] + middle[1]) / 2).alias("median_hsn"),
+        ((F.sum("n") - F.max("total")) / F.sum("n")).alias("share_null"),
+        (F.sum("width") / F.sum("n_width")).alias("mean_width"),
     )
 
 

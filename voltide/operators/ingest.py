@@ -149,16 +149,18 @@ def select_quotes(quotes: DataFrame, grid: DataFrame, securities: DataFrame, chu
 
 
 def request_row_counts(quotes: DataFrame, grid: DataFrame, securities: DataFrame, chunk_days: int = CHUNK_DAYS) -> DataFrame:
-    """Every request of the grid with ``nrows``: the landed legs it matches (0 when none)."""
+    """Every request of the grid with ``nrows`` and ``nbytes``: the landed legs it matches
+    and their size as lines of CSV (both 0 when none)."""
     legs = _matchable_legs(quotes, securities, chunk_days)
+    line = F.octet_length(F.concat_ws(",", *[F.coalesce(legs[c].cast("string"), F.lit("")) for c in QUOTE_COLUMNS])) + 1
     req = _requests(grid)
     keys = ["symbol", "chunk_start", "call_put"]
     counts = (
         legs.join(req, _request_match(legs, req))
         .groupBy(*[req[k] for k in keys])
-        .agg(F.count("*").alias("nrows"))
+        .agg(F.count("*").alias("nrows"), F.sum(line).alias("nbytes"))
     )
-    return grid.join(counts, keys, "left").withColumn("nrows", F.coalesce(F.col("nrows"), F.lit(0)).cast("bigint"))
+    return grid.join(counts, keys, "left").na.fill(0, ["nrows", "nbytes"])
 
 
 def _nulls_last(c: str) -> list[Column]:

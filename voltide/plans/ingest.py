@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from voltide.session import cut
 from voltide.operators import audit as A
 from voltide.operators import ingest as I
-from voltide.sources.sinks import append_table, write_daily, write_quotes
-from voltide.sources.tables import read_parquet, read_table
+from voltide.sources.sinks import append_table, write_by_symbol, write_daily, write_quotes
+from voltide.sources.tables import read_landed_bars, read_parquet, read_table
 
 
 def _raw_quotes(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +87,7 @@ def quote_ingest_job(spark: SparkSession, root: str, out_root: str, ledger_path:
     never both, so no leg is read twice.  Appends one ledger row per request.
     """
     rows = cut(quote_ingest(spark, root))
-    write_quotes(rows.repartition("symbol"), f"{out_root}/by_symbol", fmt, ["symbol"])
+    write_by_symbol(rows, f"{out_root}/by_symbol", fmt)
     write_quotes(rows, f"{out_root}/combined", fmt)
     try:
         first = read_parquet(spark, ledger_path).agg(F.max("id")).first()[0] or 0
@@ -99,25 +99,30 @@ def quote_ingest_job(spark: SparkSession, root: str, out_root: str, ledger_path:
     return rows
 
 
-def bar_ingest_job(spark: SparkSession, root: str, out_path: str) -> DataFrame:
-    """Load bars and write one output per file date; returns the day status table.
+def bar_ingest_job(spark: SparkSession, root: str, out_path: str, landed: str | None = None) -> DataFrame:
+    """Load bars, write one output per file date and print the tally; returns the day status table.
 
-    A day with no kept rows writes nothing; its status says EMPTY, MISSING or ERROR.
+    Bars come from the gzip files below the folder ``landed`` that the manifest names, or,
+    without it, from the ``minute_bars`` table.  A day with no kept rows writes nothing;
+    its status says EMPTY, MISSING or ERROR.  Files whose name has no date belong to no
+    day: they aren't loaded, and the tally counts them as UNDATED.
     """
     from voltide.functions.columns import file_date
 
-    kept = bar_ingest(spark, root).withColumn("file_date", file_date("source_file")).where(F.col("file_date").isNotNull())
-    write_daily(kept, out_path, "file_date")
-    return A.bar_load_status(
-        read_table(spark, root, "bar_files"), read_table(spark, root, "minute_bars"),
-        read_table(spark, root, "holidays"), symbol_universe(spark, root),
-    )
+    manifest, universe = read_table(spark, root, "bar_files"), symbol_universe(spark, root)
+    bars = read_landed_bars(spark, manifest, landed) if landed else read_table(spark, root, "minute_bars")
+    kept = cut(I.bar_ingest(bars, manifest, universe).withColumn("file_date", file_date("source_file")).where(F.col("file_date").isNotNull()))
+    write_daily(kept, out_path, "file_date", ["ticker", "window_start"])
+    status = A.status_from_counts(manifest, kept.groupBy("source_file").agg(F.count("*").alias("n")), read_table(spark, root, "holidays"))
+    undated = A.bar_file_dates(manifest).where("file_date is null").select(F.lit("UNDATED").alias("status"))
+    print(A.tally_line(status.select("status").union(undated)))
+    return status
 
 
 def quotes_export(rows: DataFrame, out_root: str, fmt: str = "parquet", label: str = "") -> None:
     """Write quotes per symbol and combined, named by symbol and request parameters."""
     tag = f"_{label}" if label else ""
-    write_quotes(rows.repartition("symbol"), f"{out_root}/by_symbol{tag}", fmt, ["symbol"])
+    write_by_symbol(rows, f"{out_root}/by_symbol{tag}", fmt)
     write_quotes(rows, f"{out_root}/combined{tag}", fmt)
 
 

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltide.functions.columns import file_date, utc_now
 from voltide.session import cut
 from voltide.operators import curves as C
 from voltide.operators import realized as R
+from voltide.operators.audit import rv_resume, tally_line
 from voltide.operators.audit import spot_reconcile as spot_join
-from voltide.sources.sinks import write_table
+from voltide.schemas import RV_RUNS
+from voltide.sources.sinks import append_table, write_table
 from voltide.sources.tables import read_parquet, read_quotes, read_table
 
 
@@ -179,18 +183,18 @@ def har_rv_forecast(spark: SparkSession, root: str) -> DataFrame:
     return har_fit(R.har_design(daily), daily)
 
 
-def rv_job(spark: SparkSession, bars: DataFrame, out_path: str, overwrite: bool = False, preset: str = "anchored") -> DataFrame:
+def rv_job(spark: SparkSession, bars: DataFrame, out_path: str, overwrite: bool = False, preset: str = "anchored",
+           files: DataFrame | None = None) -> DataFrame:
     """Compute daily RV for the input files' days and write one output per trade_date.
 
-    A day is written when its own file is in the input, from all bars of the input that
-    belong to it; late bars that arrive in another day's file never stand for a day.
+    ``files`` (a ``source_file`` column) names the files to process, by default all that
+    ``bars`` has.  A day is written when its own file is among them, from all of ``bars``
+    that belong to it; late bars that arrive in another day's file never stand for a day.
     Days whose output already exists are skipped unless ``overwrite``; a recomputed day
     replaces its partition whole.  Returns one log row per input file: OK with the rows
     written, possibly none, SKIP when its day existed, ERR when its name has no date.
     """
-    from voltide.functions.columns import file_date
-
-    files = bars.select("source_file").distinct().withColumn("file_date", file_date("source_file"))
+    files = (bars if files is None else files).select("source_file").distinct().withColumn("file_date", file_date("source_file"))
     done = existing_days(spark, out_path)
     own = files.select(F.col("file_date").alias("trade_date")).distinct()
     rv = R.realized_vol(bars, preset).join(own, "trade_date", "left_semi")
@@ -216,10 +220,29 @@ def rv_job(spark: SparkSession, bars: DataFrame, out_path: str, overwrite: bool
     )
 
 
+def rv_restart_job(spark: SparkSession, root: str, out_path: str, log_path: str) -> DataFrame:
+    """Process the landed files that the stored run log doesn't show as finished.
+
+    Each day is computed from all landed bars, so the order in which files are processed
+    doesn't matter.  Appends the run's log to ``log_path``, prints its tally and returns it.
+    """
+    try:
+        runs = cut(read_parquet(spark, log_path))
+    except AnalysisException:  # the first run
+        runs = spark.createDataFrame([], RV_RUNS)
+    pending = cut(rv_resume(read_table(spark, root, "bar_files"), runs).select(F.col("file_name").alias("source_file")))
+    first = (runs.agg(F.max("run_id")).first()[0] or 0) + 1
+    log = rv_job(spark, read_table(spark, root, "minute_bars"), out_path, files=pending)
+    log = cut(log.select(
+        (F.lit(first) + F.monotonically_increasing_id()).alias("run_id"), "file_name", "status", "n_rows", "message",
+        utc_now().alias("finished_at")))
+    append_table(log, log_path)
+    print(tally_line(log))
+    return log
+
+
 def existing_days(spark: SparkSession, out_path: str) -> DataFrame | None:
     """Days already present in a per-day output table, or None when nothing was written."""
-    from pyspark.errors import AnalysisException
-
     try:
         return read_parquet(spark, out_path).select("trade_date").distinct()
     except AnalysisException:

@@ -10,6 +10,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from voltide import schemas
 from voltide.functions.columns import file_date, nan_to_null
@@ -115,6 +116,28 @@ def read_bar_files(spark: SparkSession, paths: Iterable[str] | str, columns: lis
     return df
 
 
+def read_landed_bars(spark: SparkSession, bar_files: DataFrame, folder: str) -> DataFrame:
+    """Bars of all files in the manifest that exist below ``folder``, in the layout of ``minute_bars``.
+
+    Files are read by the header that the manifest gives for them, so a field that some
+    files lack is NULL there.  The manifest has a row for each daily file and a handful of
+    headers; ``source_file`` is the file's name in the manifest.
+    """
+    types = {f.name: f for f in BAR_CSV.fields}
+    kinds: dict[str, list[str]] = {}
+    for r in bar_files.select("file_name", "header").where("file_name is not null and header is not null").distinct().collect():
+        if _exists(spark, path := f"{folder}/{r['file_name']}"):
+            kinds.setdefault(r["header"], []).append(path)
+    bars = spark.createDataFrame([], schemas.MINUTE_BARS)
+    for header, paths in sorted(kinds.items()):
+        names = [n.strip() for n in header.split(",")]
+        schema = StructType([types.get(n, StructField(n, StringType())) for n in names])
+        name = F.substring_index(F.col("_metadata.file_path"), f"{folder.rstrip('/')}/", -1)
+        found = spark.read.option("header", True).schema(schema).csv(sorted(paths)).withColumn("source_file", name)
+        bars = bars.unionByName(found.select("source_file", *(n for n in names if n in types)), allowMissingColumns=True)
+    return bars
+
+
 def with_file_date(df: DataFrame, name_col: str = "source_file", out: str = "file_date") -> DataFrame:
     """Add the first YYYY-MM-DD of each row's file name as a date (S4)."""
     return df.withColumn(out, file_date(name_col))
