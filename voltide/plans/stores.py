@@ -13,7 +13,7 @@ from voltide.plans.ingest import quote_ingest, quotes_export, read_quotes_back
 from voltide.schemas import QUOTE_COLUMNS
 from voltide.session import cut, scratch_path
 from voltide.sources.sinks import write_by_year, write_table
-from voltide.sources.tables import read_parquet, read_quotes, read_table
+from voltide.sources.tables import read_parquet, read_partitions, read_quotes, read_table
 
 LATEST_KEY = ["stocks_id", "c_date", "expiration_date", "price_strike", "call_put"]
 LATEST_ORDER = ["_neg_load", "iv", "delta", "vega", "ask", "bid", "underlying_price", "dte"]
@@ -46,14 +46,12 @@ def upsert_stored(spark: SparkSession, path: str, batch: DataFrame, key: list[st
     """
     batch = batch.withColumn("year", F.year(date_col))
     try:
-        stored = read_parquet(spark, path)
+        touched = read_partitions(spark, path, "year", batch)
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
             raise
         write_table(batch, path, ["year"])
         return read_parquet(spark, path)
-    years = batch.select("year").distinct()
-    touched = stored.join(years, "year", "left_semi")
     batch = batch.select(*touched.columns)
     merged = cut(merge(touched, batch) if merge else merge_by_key(touched, batch, key))
     write_table(merged, path, ["year"])

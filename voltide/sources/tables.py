@@ -138,6 +138,16 @@ def read_landed_bars(spark: SparkSession, bar_files: DataFrame, folder: str) ->
     return bars
 
 
+def read_partitions(spark: SparkSession, path: str, column: str, values: DataFrame) -> DataFrame:
+    """Rows of a stored table whose partition ``column`` is among ``values``.
+
+    The values (the days or years that one batch touches) become a literal filter, so only
+    their folders are listed and read, whatever the size of the table.
+    """
+    wanted = [r[0] for r in values.select(column).distinct().collect()]
+    return read_parquet(spark, path).where(F.col(column).isin(wanted))
+
+
 def with_file_date(df: DataFrame, name_col: str = "source_file", out: str = "file_date") -> DataFrame:
     """Add the first YYYY-MM-DD of each row's file name as a date (S4)."""
     return df.withColumn(out, file_date(name_col))

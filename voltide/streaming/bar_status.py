@@ -2,7 +2,8 @@
 
 Two streams feed two small state tables: the file manifest (appended per batch, keyed
 by file name) and a running per-file count of universe rows (a streaming aggregation in
-update mode, merged into a stored table).  The day status is then a cheap batch join of
+update mode).  Every batch writes its counts to a folder of its own, which a replay
+replaces, so an interrupted write never touches earlier counts.  The day status is then a cheap batch join of
 those two small tables with the calendar, equal to the batch status over all rows.
 """
 
@@ -11,28 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltide.session import cut
 from voltide.operators import audit as A
+from voltide.session import cut
 from voltide.schemas import BAR_FILES, MINUTE_BARS
 from voltide.sources.sinks import write_table
 from voltide.sources.tables import read_parquet
 
 
-def _count_batch(spark: SparkSession, counts_path: str):
+def _count_batch(counts_path: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         # Update mode delivers the new running total of every file touched.
-        rows = cut(batch.select("source_file", "n"))
-        if rows.isEmpty():
-            return
-        try:
-            stored = read_parquet(spark, counts_path)
-            kept = stored.join(rows.select("source_file"), "source_file", "left_anti")
-            merged = cut(kept.unionByName(rows))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-                raise
-            merged = rows
-        write_table(merged, counts_path)
+        rows = cut(batch.select("source_file", "n", F.lit(batch_id).alias("batch")))
+        if not rows.isEmpty():
+            write_table(rows, counts_path, ["batch"])
 
     return run
 
@@ -56,7 +48,7 @@ def start_bar_status_streams(spark: SparkSession, files_source: str, bars_source
     kept = bars.join(u, F.upper("ticker") == F.col("_u"), "left_semi")
     counts = kept.groupBy("source_file").agg(F.count("*").alias("n"))
     q_rows = (
-        counts.writeStream.outputMode("update").foreachBatch(_count_batch(spark, f"{state}/file_rows"))
+        counts.writeStream.outputMode("update").foreachBatch(_count_batch(f"{state}/file_rows"))
         .option("checkpointLocation", f"{state}/_progress_rows").trigger(availableNow=True).start()
     )
     return q_files, q_rows
@@ -66,7 +58,8 @@ def current_status(spark: SparkSession, state: str, holidays: DataFrame) -> Data
     """Day status from the streamed manifest and per-file row counts."""
     manifest = read_parquet(spark, f"{state}/manifest")
     try:
-        counts = read_parquet(spark, f"{state}/file_rows")
+        # Totals only grow, so the largest is the latest.
+        counts = read_parquet(spark, f"{state}/file_rows").groupBy("source_file").agg(F.max("n").alias("n"))
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
             raise

@@ -22,7 +22,7 @@ from voltide.session import cut
 from voltide.operators import realized as R
 from voltide.schemas import MINUTE_BARS, RV_COLUMNS
 from voltide.sources.sinks import write_table
-from voltide.sources.tables import read_parquet
+from voltide.sources.tables import read_parquet, read_partitions
 
 
 def _rv_batch(spark: SparkSession, state_path: str, out_path: str):
@@ -32,8 +32,7 @@ def _rv_batch(spark: SparkSession, state_path: str, out_path: str):
         if sess.isEmpty():
             return
         write_table(sess, state_path, ["trade_date", "batch"])
-        days = sess.select("trade_date").distinct()
-        landed = read_parquet(spark, state_path).join(days, "trade_date", "left_semi").drop("batch")
+        landed = read_partitions(spark, state_path, "trade_date", sess).drop("batch")
         rets = R.log_returns(R.resample_close(landed))
         rv = R.daily_rv(rets).select(*RV_COLUMNS)
         write_table(rv, out_path, ["trade_date"])
