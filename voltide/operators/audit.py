@@ -159,20 +159,13 @@ def label_quotes(quotes: DataFrame) -> DataFrame:
     return _with_copies(x, first, later, QUOTE_COLUMNS)
 
 
-def label_bars(bars: DataFrame) -> DataFrame:
-    """Every landed bar with ``reason``: the first rule it breaks, or NULL when clean.
-
-    Order: no_ticker, bad_epoch, bad_close, repeat (all but one copy of identical rows),
-    conflict (another bar of the same ticker and minute has a different close).  Copies
-    are collapsed map-side first; conflicts are found over distinct bars only.
-    """
+def _judged_bars(bars: DataFrame) -> tuple[DataFrame, Column, Column]:
+    # Distinct bars with their number of copies, the reason of one copy and that of the others.
     per_row = bars.groupBy(*BAR_COLUMNS).agg(F.count("*").alias("_copies"))
     ws = epoch_to_ms("window_start")
     minute = Window.partitionBy(F.upper("ticker"), ws)
-    x = per_row.select(
-        "*", ws.alias("_ws"), F.min("close").over(minute).alias("_lo"), F.max("close").over(minute).alias("_hi"),
-    )
     close = nan_to_null(F.col("close"))
+    x = per_row.select("*", ws.alias("_ws"), F.min(close).over(minute).alias("_lo"), F.max(close).over(minute).alias("_hi"))
     t = strip_all(F.col("ticker"))
     early = _first_reason([
         (t.isNull() | (t == ""), "no_ticker"),
@@ -180,8 +173,30 @@ def label_bars(bars: DataFrame) -> DataFrame:
         (close.isNull() | (close <= 0), "bad_close"),
     ])
     first = F.coalesce(early, F.when(F.col("_lo") != F.col("_hi"), F.lit("conflict")))
-    later = F.coalesce(early, F.lit("repeat"))
-    return _with_copies(x, first, later, BAR_COLUMNS)
+    return x, first, F.coalesce(early, F.lit("repeat"))
+
+
+def label_bars(bars: DataFrame) -> DataFrame:
+    """Every landed bar with ``reason``: the first rule it breaks, or NULL when clean.
+
+    Order: no_ticker, bad_epoch, bad_close, repeat (all but one copy of identical rows),
+    conflict (another bar of the same ticker and minute has a different close, neither
+    NULL nor NaN).  Copies are collapsed map-side first; conflicts are found over distinct
+    bars only.
+    """
+    return _with_copies(*_judged_bars(bars), BAR_COLUMNS)
+
+
+def bar_duplicate_report(bars: DataFrame) -> DataFrame:
+    """Per file and symbol with any: rows, exact repeats and bars in conflict with another."""
+    x, first, later = _judged_bars(bars)
+    symbol, copies = F.upper("ticker"), F.col("_copies")
+    groups = x.where(strip_all(F.col("ticker")) != "").groupBy("source_file", symbol.alias("symbol")).agg(
+        F.sum(copies).alias("n_rows"),
+        F.sum(F.when(later == "repeat", copies - 1).otherwise(0)).alias("n_repeat"),
+        F.sum(F.when(first == "conflict", 1).otherwise(0)).alias("n_conflict"),
+    )
+    return groups.where(F.col("n_repeat") + F.col("n_conflict") > 0)
 
 
 def quarantined(labelled: DataFrame) -> DataFrame:

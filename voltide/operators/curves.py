@@ -412,3 +412,19 @@ def atm_skew_25d(pairs: DataFrame) -> DataFrame:
     out = g.select(*SLICE, _interp_delta(c, "c25").alias("iv_25c"), _interp_delta(p, "p25").alias("iv_25p"))
     return out.where(F.col("iv_25c").isNotNull() & F.col("iv_25p").isNotNull()).withColumn(
         "skew_25d", F.col("iv_25p") - F.col("iv_25c"))
+
+
+def iv_rank_1y(series: DataFrame, days: int = 365) -> DataFrame:
+    """Where each volatility stands in its security's past year: range, rank and percentile.
+
+    ``series`` has one ``iv_cm`` per security and day, so a window holds at most ``days`` rows.
+    """
+    iv, day = F.col("iv_cm"), F.datediff("c_date", F.lit("1970-01-01"))
+    w = Window.partitionBy("stocks_id").orderBy(day).rangeBetween(1 - days, 0)
+    year = series.where(iv.isNotNull()).select("stocks_id", "c_date", "iv_cm", F.collect_list("iv_cm").over(w).alias("past"))
+    low, high, n = F.array_min("past"), F.array_max("past"), F.size("past")
+    return year.select(
+        "stocks_id", "c_date", "iv_cm", n.cast("bigint").alias("n_days"), low.alias("iv_low"), high.alias("iv_high"),
+        F.when(high > low, (iv - low) / (high - low)).alias("iv_rank"),
+        (F.size(F.filter("past", lambda v: v < iv)) / n).alias("iv_percentile"),
+    )

@@ -56,22 +56,23 @@ def session_filter(
     close_time: str = "15:59:00",
     ticker_col: str = "ticker",
     close_col: str = "close",
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Localise normalised bars to New York time and keep the session, both ends inclusive.
 
     Bars with no ticker or with a NULL, NaN or non-positive close are dropped, since a log
-    return needs two positive prices.  Output: symbol, ts_ny, trade_date, close.
+    return needs two positive prices.  Output: symbol, ts_ny, trade_date, close and the ``extra`` columns.
     """
     ts = ny_wall_clock("ws_ms")
     close = nan_to_null(F.col(close_col))
-    local = project_once(bars, F.upper(F.col(ticker_col)).alias("symbol"), ts.alias("ts_ny"), close.alias("close"))
+    local = project_once(bars, F.upper(F.col(ticker_col)).alias("symbol"), ts.alias("ts_ny"), close.alias("close"), *(F.col(c) for c in extra))
     tod = time_of_day("ts_ny")
     return local.where(
         F.col("symbol").isNotNull()
         & (F.col("close") > 0)
         & (tod >= hms(open_time))
         & (tod <= hms(close_time))
-    ).select("symbol", "ts_ny", F.to_date("ts_ny").alias("trade_date"), "close")
+    ).select("symbol", "ts_ny", F.to_date("ts_ny").alias("trade_date"), "close", *extra)
 
 
 def last_per_stamp(session: DataFrame) -> DataFrame:
@@ -268,3 +269,50 @@ def har_design(daily: DataFrame, week: int = 5, month: int = 22) -> DataFrame:
         F.lead("rv").over(w).alias("target"),
     )
     return x.where((F.col("n_hist") == month) & F.col("target").isNotNull())
+
+
+def rv_term_structure(daily: DataFrame) -> DataFrame:
+    """Annualized volatility at every bucket width side by side, per symbol and day.
+
+    ``slope`` is that of log variance against log width.  Independent returns give about 1;
+    noise between buckets lowers it.  NULL when fewer than two widths have a variance.
+    """
+    k, rv = F.col("K"), F.col("rv")
+    vols = [F.max(F.when(k == n, F.col("sigma_annualized"))).alias(f"vol_{n}") for n in DEFAULT_KS]
+    slope = F.regr_slope(F.when(rv > 0, F.ln(rv)), F.ln(k.cast("double")))
+    return daily.groupBy("symbol", "trade_date").agg(*vols, slope.alias("slope"))
+
+
+def rv_jumps(returns: DataFrame) -> DataFrame:
+    """Daily variance split into a continuous part (bipower variation) and jumps.
+
+    ``returns`` hold one bucket width.  A jump enters the squared returns, but hardly the
+    products of neighbours.  Days with fewer than two returns have no row.
+    """
+    r, n = F.col("r"), F.col("n_ret")
+    w = Window.partitionBy("symbol", "trade_date").orderBy("t_bucket")
+    x = returns.where(r.isNotNull()).withColumn("both", F.abs(r) * F.abs(F.lag("r").over(w)))
+    days = x.groupBy("symbol", "trade_date").agg(F.count("*").alias("n_ret"), F.sum(r * r).alias("rv"), F.sum("both").alias("both"))
+    days = days.where(n >= 2).withColumn("bv", F.pi() / 2 * n / (n - 1) * F.col("both"))
+    jump = F.greatest(F.col("rv") - F.col("bv"), F.lit(0.0))
+    return days.select("symbol", "trade_date", "n_ret", "rv", "bv", jump.alias("jump"),
+                       F.when(F.col("rv") > 0, jump / F.col("rv")).alias("jump_share"))
+
+
+def daily_bars(bars: DataFrame) -> DataFrame:
+    """One price and volume bar per symbol and day from the normalised minute bars of the session.
+
+    Of several bars with one stamp the largest counts, by close, volume, transactions, open,
+    high and low; both steps combine map-side.
+    """
+    prices = ("open", "high", "low")
+    plain = bars.select(*(nan_to_null(F.col(c)).alias(c) if c in prices else c for c in bars.columns))
+    sess = session_filter(plain, extra=("volume", "transactions", *prices))
+    # Structs compare field by field with NULL lowest, so a known value wins.
+    best = F.max(F.struct("close", "volume", "transactions", *prices)).alias("b")
+    stamps = sess.groupBy("symbol", "trade_date", "ts_ny").agg(best).select("symbol", "trade_date", "ts_ny", "b.*")
+    return stamps.groupBy("symbol", "trade_date").agg(
+        F.min_by("open", "ts_ny").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", "ts_ny").alias("close"), F.sum("volume").alias("volume"),
+        F.sum("transactions").alias("transactions"), F.count("*").alias("n_bars"),
+    )

@@ -66,6 +66,11 @@ def bar_file_audit(spark: SparkSession, root: str) -> DataFrame:
     return A.bar_file_audit(read_table(spark, root, "bar_files"), read_table(spark, root, "minute_bars"))
 
 
+def bar_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated and conflicting bars per file and symbol, to chase bad deliveries."""
+    return A.bar_duplicate_report(read_table(spark, root, "minute_bars"))
+
+
 def off_calendar_rows(spark: SparkSession, root: str) -> DataFrame:
     """Quote and bar rows dated on weekends or holidays."""
     return A.off_calendar_rows(

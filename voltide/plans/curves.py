@@ -88,6 +88,11 @@ def front_maturities(spark: SparkSession, root: str) -> DataFrame:
     return _fronts(spark, root)
 
 
+def iv_rank_1y(spark: SparkSession, root: str) -> DataFrame:
+    """30-day volatility within its security's own past year, to screen for dear and cheap options."""
+    return C.iv_rank_1y(constant_maturity_atm(spark, root).where("tenor_days = 30"))
+
+
 def term_spread(spark: SparkSession, root: str) -> DataFrame:
     """Second-nearest minus nearest expiry ATM volatility."""
     return C.term_spread(_fronts(spark, root))

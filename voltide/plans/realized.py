@@ -15,7 +15,7 @@ from voltide.operators import realized as R
 from voltide.operators.audit import rv_resume, tally_line
 from voltide.operators.audit import spot_reconcile as spot_join
 from voltide.schemas import RV_RUNS
-from voltide.sources.sinks import append_table, write_table
+from voltide.sources.sinks import append_table, write_daily, write_table
 from voltide.sources.tables import read_parquet, read_quotes, read_table
 
 
@@ -87,6 +87,27 @@ def rv_rolling_21d(spark: SparkSession, root: str) -> DataFrame:
     return R.rv_rolling(_rv5(spark, root), 21)
 
 
+def rv_term_structure(spark: SparkSession, root: str) -> DataFrame:
+    """Daily volatility at 1, 5, 15 and 30 minutes side by side, to compare their noise."""
+    return R.rv_term_structure(rv_daily(spark, root))
+
+
+def rv_jumps(spark: SparkSession, root: str) -> DataFrame:
+    """Continuous and jump part of each day's variance, so that single moves don't distort forecasts."""
+    return R.rv_jumps(_returns(spark, root, (5,)))
+
+
+def daily_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Daily open, high, low, close and volume per symbol, from the session's minute bars."""
+    return R.daily_bars(R.epoch_normalize(_bars(spark, root)))
+
+
+def daily_bars_job(spark: SparkSession, root: str, out_path: str) -> DataFrame:
+    """Store the daily bars, one folder per day, and read them back."""
+    write_daily(cut(daily_bars(spark, root)), out_path, "trade_date", ["symbol"])
+    return read_parquet(spark, out_path)
+
+
 def rv_signature_ratio(spark: SparkSession, root: str) -> DataFrame:
     """One-minute over thirty-minute realized variance per symbol and day."""
     return R.signature_ratio(_returns(spark, root, (1, 30)))

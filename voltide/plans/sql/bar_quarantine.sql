@@ -13,7 +13,8 @@ x AS (
     FROM n
 ),
 y AS (
-    SELECT *, min(close) OVER (PARTITION BY upper(ticker), ws) AS lo, max(close) OVER (PARTITION BY upper(ticker), ws) AS hi
+    SELECT *, min(close) FILTER (NOT isnan(close)) OVER (PARTITION BY upper(ticker), ws) AS lo,
+           max(close) FILTER (NOT isnan(close)) OVER (PARTITION BY upper(ticker), ws) AS hi
     FROM x
 )
 SELECT ticker, volume, open, close, high, low, window_start, transactions, source_file, reason FROM (
