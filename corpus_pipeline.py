@@ -10,24 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltide.llm import byte_pairs, decontaminate, personal_data, similarity_join, toxicity
-from voltide.llm.staging import read, staged, tokenizer_file
+from voltide.llm.staging import numbered, read, staged, tokenizer_file
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity classifier doesn't reject."""
-    toxic = toxicity.score(docs, read(spark, root, "labels")).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    toxic = toxicity.score(rows, read(spark, root, "labels"), keep=("_row",)).where("predicted = 1").select("_row")
+    return rows.join(toxic, "_row", "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near copies, that with the smallest id.
+    """One row of each group of near copies, that with the smallest id; null ids come last.
 
     Groups are linked by five-word shingles at a similarity of 0.8.  Documents without words
     belong to no group and stay.
     """
-    groups = similarity_join.near_duplicates(docs, words=5, percent=80)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    groups = similarity_join.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), words=5, percent=80)
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
+    first = members.groupBy("component_id").agg(F.min(order)["_row"].alias("_row")).select("_row")
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from voltide.llm import byte_pairs, decontaminate, language_score, page_text, personal_data, pivot_search, quality, similarity_join, token_files, toxicity
 from voltide.llm.components import components
 from voltide.llm.staging import staged, tokenizer_file
@@ -139,6 +140,25 @@ def test_personal_data(spark, odd):
     assert personal_data.redacted(odd).count() == len(ODD)
 
 
+def test_stages_decide_on_rows_with_null_and_shared_ids(spark, workdir):
+    # Invented texts and addresses; "grumblesnark" stands for an insult.
+    rng = random.Random(8)
+    docs, labels = labelled(spark, lambda rng, bad: prose(rng, 40) + (" grumblesnark! " if bad else " ") + prose(rng, 40), "toxic")
+    labels.write.parquet(f"{workdir}/ids/labels.parquet")
+    passage = " ".join(f"{w}{i}" for i, w in enumerate(prose(rng, 20).split()))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{workdir}/ids/benchmark.parquet")
+    clean = [prose(rng, 60) for _ in range(3)]
+    table = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    kept = lambda stage, rows: sorted(r.text for r in stage(spark, table(rows), f"{workdir}/ids").collect())
+
+    bad = clean[0] + " grumblesnark! " + clean[1]
+    scored = corpus_pipeline.drop_toxic(spark, docs.union(table([(None, bad), (9_000, bad), (9_000, clean[2])])), f"{workdir}/ids")
+    assert [r.text for r in scored.where("doc_id is null or doc_id = 9000").collect()] == [clean[2]]
+    assert kept(corpus_pipeline.drop_near_copies, [(None, clean[0]), (None, clean[0]), (5, clean[1]), (5, clean[1]), (5, clean[2])]) == sorted(clean)
+    assert kept(corpus_pipeline.drop_benchmark_leaks, [(None, passage), (5, passage), (5, clean[0])]) == [clean[0]]
+    assert kept(corpus_pipeline.mask_personal_data, [(None, "to a@b.example now"), (5, "write to c@d.example"), (5, clean[0])]) == sorted(["to [EMAIL] now", "write to [EMAIL]", clean[0]])
+
+
 def test_page_text(spark):
     line = "A long sentence of the article with many words in it, so that it reads like prose."
     menu, foot = "<nav><ul><li><a href=x>Home</a></ul></nav>", "<footer>&copy; Site</footer>"

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltide.llm.staging import read, staged
+from voltide.llm.staging import numbered, read, staged
 
 SEEDS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5))  # word positions that a mask looks at
 SPAN = 6  # words under a mask
@@ -66,7 +66,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage; all else stays as it is."""
-    return docs.join(leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    found = leaks(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(found, "_row", "left_anti").select(docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltide.session import scratch_path
 
@@ -27,6 +28,14 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number ``_row`` for each row, written so that every later read finds the same.
+
+    Decisions come back to their rows by it: ids can be null, or shared by different texts.
+    """
+    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Content of a tokenizer file; ``folder`` defaults to the TOKENIZER_DIR variable."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:

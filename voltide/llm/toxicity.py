@@ -98,8 +98,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     return stem[(evidence >= EVIDENCE) & (bad / toxic >= PURITY * good / clean)]
 
 
-def votes(docs: DataFrame, lexicon: np.ndarray) -> DataFrame:
-    """``doc_id`` and, for each voter, how often it found something in the whole text."""
+def votes(docs: DataFrame, lexicon: np.ndarray, *keep: str) -> DataFrame:
+    """``doc_id``, the columns ``keep`` and, for each voter, how often it found something in the whole text."""
     insults = np.sort(stems(INSULTS)[0][STEMS.index(0)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,10 +110,10 @@ def votes(docs: DataFrame, lexicon: np.ndarray) -> DataFrame:
             columns = [count(_known(row, lexicon)) for row in found] + [count(_known(found[STEMS.index(0)], insults))]
             signs = [sum(map(t.count, "#$%&*@")) for t in texts]
             columns += [np.array([int(t.isupper()) for t in texts]), np.array([int(n > len(t) / 20) for n, t in zip(signs, texts)]), np.array([t.count("!") for t in texts])]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns)], ["doc_id", *VOTERS])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *(pa.array(c, pa.int64()) for c in columns)], [*kept, *VOTERS])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, ", ".join([f"doc_id {kind}", *(f"{v} long" for v in VOTERS)]))
+    kept = ["doc_id", *keep]
+    return docs.select(*kept, "text").mapInArrow(run, ", ".join([*(f"{c} {docs.schema[c].dataType.simpleString()}" for c in kept), *(f"{v} long" for v in VOTERS)]))
 
 
 class LabelModel:
@@ -161,17 +161,17 @@ class LabelModel:
         return 1 / (1 + np.exp(np.clip(log[:, 0] - log[:, 1], -500, 500)))
 
 
-def score(docs: DataFrame, labels: DataFrame, column: str = "toxic") -> DataFrame:
+def score(docs: DataFrame, labels: DataFrame, column: str = "toxic", keep: tuple[str, ...] = ()) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``): ``held_out``, ``score`` and ``predicted``.
 
     ``labels`` (``doc_id`` and a 0/1 ``column``) is read outside the held-out third alone.
     Whole texts are scored; null and empty ones get the score of a text without any finding.
     Without toxic or without clean labels only the general voters speak.  Repeated rows stay
-    repeated; other columns are ignored.
+    repeated; of the other columns, those in ``keep`` are returned too.
     """
     taught = training_labels(labels, column, LABELS)
     lexicon = learn_lexicon(docs.select("doc_id", "text"), taught)
-    found = staged(votes(docs, lexicon), "votes")
+    found = staged(votes(docs, lexicon, *keep), "votes")
 
     fires = [(F.col(v) > 0).cast("int").alias(v) for v in VOTERS]
     patterns = found.join(F.broadcast(taught), "doc_id", "left").select(*fires, "label").groupBy(*VOTERS).agg(F.count("*").alias("seen"), F.count_if(F.col("label") == 0).alias("clean"), F.count_if(F.col("label") == 1).alias("toxic"))
@@ -185,7 +185,7 @@ def score(docs: DataFrame, labels: DataFrame, column: str = "toxic") -> DataFram
     weights = fit_linear(features, model.posterior((counts > 0).astype(int))).tolist()
     terms = [F.lit(w) * (F.col(v) > 0).cast("double") for v, w in zip(VOTERS, weights)] + [F.lit(w) * F.log1p(F.col(v)) for v, w in zip(VOTERS, weights[len(VOTERS) :])]
     value = 1 / (1 + F.exp(-sum(terms, F.lit(weights[-1]))))
-    return found.select("doc_id", held_out().alias("held_out"), value.alias("score"), (value >= THRESHOLD).cast("int").alias("predicted"))
+    return found.select("doc_id", *keep, held_out().alias("held_out"), value.alias("score"), (value >= THRESHOLD).cast("int").alias("predicted"))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
