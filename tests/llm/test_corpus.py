@@ -169,6 +169,14 @@ def test_page_text(spark):
     assert (found[90], found[91], found[92]) == ("", "", line) and len(found) == 44
 
 
+def test_only_attributes_that_hide_an_element_drop_its_text():
+    shown = ['class="overflow-hidden"', 'style="overflow:hidden"', 'data-title="The hidden valley"', "class=hidden-xs", 'title="display:none"', "aria-hidden=false", 'style="display:none; display:block"', "data-hidden"]
+    unseen = ["hidden", 'class="a" HIDDEN=""', "aria-hidden='true'", 'style="color:red; display : none"', "style=visibility:hidden", 'style="display:none!important"']
+    texts = lambda attributes: list(page_text.Page(f"<div {attributes}><p>Some text.</p></div><p>More.</p>").texts.values())
+    assert [a for a in shown if texts(a) != ["Some text.", "More."]] == []
+    assert [a for a in unseen if texts(a) != ["More."]] == []
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     data = rng.normal(0, 0.3, (400, 8))

@@ -28,7 +28,8 @@ PAGES = 2_000  # labelled pages the model is fitted on, about, at most
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/<>]*+)((?:"[^"]*"|'[^']*'|[^<>])*+)>""", re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
-HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s]*))?""")
+MAY_HIDE = re.compile(r"hidden|style", re.IGNORECASE)  # without these no attribute hides an element
 
 # Elements whose content is never running text.
 SILENT = frozenset("button canvas datalist head iframe math noscript object option script select style svg template textarea title".split())
@@ -51,6 +52,21 @@ PRIOR = (3.0, 0.0, 0.5, 0.0, 1.5, -3.0, 0.4, 1.0, -2.0, -0.5, 0.0)
 MARKUP = 5  # the first features, hidden in half of the training
 
 
+def hidden(attributes: str) -> bool:
+    """Whether an element's attributes keep it from being shown."""
+    if not MAY_HIDE.search(attributes):
+        return False
+    for name, value in ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), html.unescape(value.strip("\"'")).strip().lower()
+        if name == "hidden" and value != "false" or name == "aria-hidden" and value == "true":
+            return True
+        if name == "style":
+            rules = {k.strip(): v.split("!")[0].strip() for k, _, v in (rule.partition(":") for rule in value.split(";"))}
+            if rules.get("display") == "none" or rules.get("visibility") == "hidden":
+                return True
+    return False
+
+
 class Page:
     """A parsed page: parent and features of each variable, and the text of the blocks."""
 
@@ -72,7 +88,7 @@ class Page:
                 if name == quiet:
                     silent += -1 if m[1] else 1
                 continue
-            if not m[1] and (name in SILENT or name not in VOID and HIDDEN.search(m[3])):
+            if not m[1] and (name in SILENT or name not in VOID and hidden(m[3])):
                 if name in RAW:
                     close = re.compile(rf"</{name}\b[^>]*>", re.IGNORECASE).search(source, at)
                     at = close.end() if close else end
