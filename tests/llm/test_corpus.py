@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import zlib
 
@@ -103,6 +104,21 @@ def test_leaks_tolerate_substitutions(spark, odd):
     assert decontaminate.leaks(table.limit(0), benchmark.limit(0)).isEmpty()
 
 
+def test_every_admissible_substitution_is_found(spark):
+    # Items of one to twelve invented words, each with every set of words that may be replaced.
+    docs, items, expected = [], [], set()
+    for size in range(1, 13):
+        item = [f"w{size}x{i}" for i in range(size)]
+        items.append((size, " ".join(item)))
+        most = size * 20 // 100 if size >= 6 else 0
+        for gone in (g for n in range(most + 1) for g in itertools.combinations(range(size), n)):
+            expected.add((len(docs), size))
+            docs.append((len(docs), " ".join("changed" if i in gone else w for i, w in enumerate(item))))
+    docs.append((len(docs), "w5x0 w5x1 w5x2 w5x3 changed"))
+    found = decontaminate.leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
+
+
 def labelled(spark, make, column):
     rng = random.Random(4)
     rows = [(i, make(rng, i % 3 == 0), int(i % 3 == 0)) for i in range(600)]
