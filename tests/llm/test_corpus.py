@@ -138,6 +138,14 @@ def test_toxicity_on_held_out_rows(spark, odd):
     assert toxicity.score(odd, labels.limit(0)).where("score between 0 and 1").count() == len(ODD)
 
 
+def test_toxicity_learns_from_labels_with_errors(spark):
+    # "grumblesnark" and "vexoplague" stand for insults; every tenth label is wrong on purpose.
+    insult = lambda rng: rng.choice(["grumblesnark", "vexoplague"])
+    docs, labels = labelled(spark, lambda rng, bad: prose(rng, 40) + (f" {insult(rng)} " if bad else " ") + prose(rng, 40), "toxic")
+    noisy = labels.selectExpr("doc_id", "if(pmod(hash(doc_id), 10) = 0, 1 - toxic, toxic) AS toxic")
+    assert accuracy(toxicity.score(docs, noisy), labels, "toxic") > 0.97
+
+
 def test_quality_on_held_out_rows(spark, odd):
     docs, labels = labelled(spark, lambda rng, good: prose(rng, 60) + "." if good else " | ".join(prose(rng, 60).split()), "quality")
     assert accuracy(quality.score(docs, labels), labels, "quality") > 0.97

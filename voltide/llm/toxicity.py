@@ -1,7 +1,8 @@
 """Toxicity scores from weak supervision.
 
 Many cheap voters look at a text: lexicons of whole words and of word beginnings, drawn from
-labelled documents, a general list of insults, and patterns of angry writing.  A generative
+labelled documents and graded by how much they lean to toxic ones, a general list of insults,
+and patterns of angry writing.  A generative
 model with one dependency per voter learns from all documents how accurate the voters are
 and how much they repeat each other.  Its posterior labels train a linear classifier.
 """
@@ -24,7 +25,7 @@ CANDIDATES = 100_000  # word beginnings compared between toxic and clean rows, t
 EXAMPLES = 50_000  # rows of vote counts that train the linear classifier, about, at most
 STEMS = (4, 5, 6, 7, 0)  # bytes of a word's beginning; 0 is the whole word
 EVIDENCE = 18.0  # likelihood ratio statistic from which a beginning enters a lexicon
-PURITY = 300  # how many times more often it must occur in toxic rows
+GRADES = (3, 30, 300)  # how many times more often it occurs in toxic rows, at least, in each lexicon
 THRESHOLD = 0.7  # score from which a document counts as toxic
 
 # Common English insults.
@@ -33,7 +34,7 @@ INSULTS = "clown disgusting dumb fool garbage idiot jerk loser moron pathetic sc
 _LETTER = np.ones(256, bool)  # bytes beyond ASCII belong to letters
 _LETTER[:128] = [chr(b).isalpha() for b in range(128)]
 
-VOTERS = [*(f"lexicon_{n}" for n in STEMS), "insults", "shouting", "symbols", "exclaiming"]
+VOTERS = [*(f"lexicon_{n}" for n in STEMS), *(f"leaning_{n}" for n in GRADES[:-1]), "insults", "shouting", "symbols", "exclaiming"]
 
 
 def stems(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -76,8 +77,12 @@ def document_counts(rows: DataFrame, only: np.ndarray | None) -> DataFrame:
     return rows.select("text").mapInArrow(run, "stem long, n long").groupBy("stem").agg(F.sum("n").alias("n"))
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame) -> np.ndarray:
-    """Sorted hashes of word beginnings that mark toxic rows; at most ``CANDIDATES``."""
+def learn_lexicon(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of word beginnings that are more frequent in toxic rows, and the grade of each.
+
+    Labels may be wrong and insults quoted, so a beginning may occur in clean rows too; the
+    label model finds out how far each grade can be trusted.  At most ``CANDIDATES``.
+    """
     # Copies of one text are one piece of evidence.
     rows = docs.join(F.broadcast(labels), "doc_id").withColumn("copy", F.xxhash64("text")).dropDuplicates(["copy", "label"])
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
@@ -85,7 +90,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     least = max(3, toxic // 500)
     often = document_counts(rows.where("label = 1"), None).where(F.col("n") >= least).orderBy(F.desc("n"), "stem").limit(CANDIDATES).collect()
     if not often or not clean:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int8)
     stem = np.array([r.stem for r in often], np.int64).view(np.uint64)
     order = np.argsort(stem)
     stem, bad = stem[order], np.array([r.n for r in often], float)[order]
@@ -95,19 +100,33 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     part = lambda seen, expected: np.where(seen > 0, 2 * seen * np.log(np.maximum(seen, 1) / expected), 0)
     share = (bad + good) / (toxic + clean)
     evidence = part(bad, toxic * share) + part(good, clean * share)
-    return stem[(evidence >= EVIDENCE) & (bad / toxic >= PURITY * good / clean)]
+    grade = sum((bad / toxic >= ratio * good / clean).astype(np.int8) for ratio in GRADES)
+    chosen = (evidence >= EVIDENCE) & (grade > 0)
+    return stem[chosen], grade[chosen]
+
+
+def grades(found: np.ndarray, lexicon: np.ndarray, grade: np.ndarray) -> np.ndarray:
+    """The highest grade among the beginnings of each word; 0 if the lexicon has none of them."""
+    best = np.zeros(found.shape[1], np.int8)
+    for row in found if len(lexicon) else ():
+        at = np.minimum(np.searchsorted(lexicon, row), len(lexicon) - 1)
+        np.maximum(best, np.where(lexicon[at] == row, grade[at], 0), out=best)
+    return best
 
 
-def votes(docs: DataFrame, lexicon: np.ndarray, *keep: str) -> DataFrame:
+def votes(docs: DataFrame, lexicon: tuple[np.ndarray, np.ndarray], *keep: str) -> DataFrame:
     """``doc_id``, the columns ``keep`` and, for each voter, how often it found something in the whole text."""
     insults = np.sort(stems(INSULTS)[0][STEMS.index(0)])
+    pure = lexicon[0][lexicon[1] == len(GRADES)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             found, text = stems(texts)
             count = lambda hit: np.bincount(text[hit], minlength=len(texts)).astype(np.int64)
-            columns = [count(_known(row, lexicon)) for row in found] + [count(_known(found[STEMS.index(0)], insults))]
+            best = grades(found, *lexicon)
+            # Nearly pure beginnings vote by length, the words without one by their grade.
+            columns = [count(_known(row, pure)) for row in found] + [count(best == k) for k in range(1, len(GRADES))] + [count(_known(found[STEMS.index(0)], insults))]
             signs = [sum(map(t.count, "#$%&*@")) for t in texts]
             columns += [np.array([int(t.isupper()) for t in texts]), np.array([int(n > len(t) / 20) for n, t in zip(signs, texts)]), np.array([t.count("!") for t in texts])]
             yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *(pa.array(c, pa.int64()) for c in columns)], [*kept, *VOTERS])
@@ -175,7 +194,7 @@ def score(docs: DataFrame, labels: DataFrame, column: str = "toxic", keep: tuple
 
     fires = [(F.col(v) > 0).cast("int").alias(v) for v in VOTERS]
     patterns = found.join(F.broadcast(taught), "doc_id", "left").select(*fires, "label").groupBy(*VOTERS).agg(F.count("*").alias("seen"), F.count_if(F.col("label") == 0).alias("clean"), F.count_if(F.col("label") == 1).alias("toxic"))
-    table = np.array([list(r) for r in patterns.collect()], np.int64).reshape(-1, len(VOTERS) + 3)  # at most 2**9 patterns
+    table = np.array([list(r) for r in patterns.collect()], np.int64).reshape(-1, len(VOTERS) + 3)  # at most 2**11 patterns
     model = LabelModel(table[:, :-3], table[:, -3], table[:, -2:].astype(float))
 
     share = min(1.0, EXAMPLES / max(1, int(table[:, -3].sum())))
