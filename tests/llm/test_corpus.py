@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from voltide.llm import byte_pairs, decontaminate, language_score, page_text, personal_data, pivot_search, quality, similarity_join, token_files, toxicity
 from voltide.llm.components import components
+from voltide.llm.shingles import word_hashes
 from voltide.llm.staging import staged, tokenizer_file
 
 WORDS = "river stone cloud paper garden window silver engine music letter forest bridge candle market winter summer table story light ocean".split()
@@ -225,3 +226,14 @@ def test_pseudo_likelihood_prefers_the_order_of_the_corpus(spark, odd):
     found = {r.doc_id: r for r in language_score.pseudo_likelihood(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[900].mean_log_prob > found[901].mean_log_prob + 0.5 and found[900].n_tokens == 60
     assert language_score.pseudo_likelihood(odd).where("doc_id <= 3 and log_prob = 0 and mean_log_prob is null").count() == 3
+
+
+def test_rare_words_score_by_their_own_count(spark, monkeypatch):
+    # An invented word that shares the bucket of a frequent one.
+    monkeypatch.setattr(language_score, "COMMON", 25)  # the words of the ring are common, the invented one is not
+    names = [f"zq{i}" for i in range(100_000)]
+    buckets = word_hashes([" ".join(["river", *names])])[0] % np.uint64(language_score.BUCKETS)
+    rare = names[int(np.flatnonzero(buckets[1:] == buckets[0])[0])]
+    rows = [(i, " ".join(WORDS * 5)) for i in range(40)] + [(900, "stone cloud river paper garden"), (901, f"stone cloud {rare} paper garden")]
+    found = {r.doc_id: r.log_prob for r in language_score.pseudo_likelihood(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[900] - found[901] == pytest.approx(np.log(40 * 5 + 1), abs=1e-3)

@@ -2,8 +2,9 @@
 
 A small network sees the two words before and the two after a place and predicts the word
 that stands there.  The log-probabilities of all words of a document add up to its score.
-Words are hashed into buckets; a bucket's probability is that of its class, which the
-network predicts, times the bucket's share in the class, which is counted in the corpus.
+The network sees words as buckets of hashes and predicts a class of buckets.  A word's
+probability is that of its class times the word's own share in the class: every distinct word
+is counted in the corpus, so that rare words stay rare however many share their bucket.
 Frequent buckets are classes of their own.
 
 Training is data-parallel: every task trains a copy on its documents, and the copies are
@@ -24,6 +25,7 @@ from voltide.llm.staging import read, slices, staged
 
 BUCKETS = 8_192
 CLASSES, FREQUENT = 128, 96  # classes, and those of them that hold a single frequent bucket
+COMMON = 1_000_000  # words that make up at least this fraction of the corpus are held by every task
 HIDDEN = 24
 PLACES = (-2, -1, 1, 2)  # neighbours that the network sees
 ROUNDS = 2  # times that the copies are averaged
@@ -33,17 +35,18 @@ SLOTS = 16  # parts in which the copies are averaged
 
 
 def bucketed(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``words``: the buckets of all words of each text, two bytes a word."""
+    """``doc_id``, ``words`` and ``hashes``: the buckets of all words of each text, two bytes a
+    word, and their whole hashes, eight bytes a word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words, counts = word_hashes(batch.column("text").to_pylist())
             data = (words % np.uint64(BUCKETS)).astype(np.uint16)
-            parts = [part.tobytes() for part in np.split(data, np.cumsum(counts)[:-1])]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(parts, pa.binary())], ["doc_id", "words"])
+            parts = [pa.array([part.tobytes() for part in np.split(x, np.cumsum(counts)[:-1])], pa.binary()) for x in (data, words)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *parts], ["doc_id", "words", "hashes"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, words binary")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, words binary, hashes binary")
 
 
 def bucket_rows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,7 +68,7 @@ class WindowNetwork:
         self.group = FREQUENT + np.arange(BUCKETS) % (CLASSES - FREQUENT)
         self.group[order[:FREQUENT]] = np.arange(FREQUENT)
         total = np.bincount(self.group, counts, CLASSES)
-        self.within = np.log(counts / total[self.group])
+        self.size = np.log(total)
         rng = np.random.default_rng(seed)
         self.embed = rng.normal(0, 0.1, (len(PLACES), BUCKETS + 1, HIDDEN)).astype(np.float32)
         self.out = rng.normal(0, 0.1, (HIDDEN + 1, CLASSES)).astype(np.float32)
@@ -81,6 +84,8 @@ class WindowNetwork:
         return hidden, scores
 
     def log_probabilities(self, row: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """For the words at ``at``, the log-probability of an occurrence of the word's class;
+        the logarithm of the word's own count is still to be added."""
         found = np.empty(len(at))
         for i in range(0, len(at), STEP):
             now = at[i : i + STEP]
@@ -88,7 +93,7 @@ class WindowNetwork:
             _, scores = self.predict(row, now)
             own = scores[np.arange(len(now)), self.group[words]]
             np.exp(scores, out=scores)
-            found[i : i + STEP] = own - np.log(scores.sum(1)) + self.within[words]
+            found[i : i + STEP] = own - np.log(scores.sum(1)) - self.size[self.group[words]]
         return found
 
     def train(self, batches: Iterator[list[bytes]], turn: int, rate: float = 0.1) -> int:
@@ -120,18 +125,21 @@ class WindowNetwork:
         return seen
 
 
-def bucket_counts(hashed: DataFrame) -> np.ndarray:
-    """Words of the whole corpus in each bucket, summed per task first."""
+def word_counts(hashed: DataFrame) -> DataFrame:
+    """``word, n``: how often each distinct word occurs in the whole corpus."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.int64)
-        for batch in slices(batches, "words"):
-            total += np.bincount(np.frombuffer(b"".join(batch.column("words").to_pylist()), np.uint16), minlength=BUCKETS)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
+        for batch in slices(batches, "hashes"):
+            words, n = np.unique(np.frombuffer(b"".join(batch.column("hashes").to_pylist()), np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n.astype(np.int64))], ["word", "n"])
 
+    return hashed.select("hashes").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def bucket_counts(words: DataFrame) -> np.ndarray:
+    """Words of the whole corpus in each bucket."""
     counts = np.zeros(BUCKETS)
-    for r in hashed.select("words").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
+    for r in words.groupBy(F.col("word").bitwiseAND(F.lit(BUCKETS - 1)).alias("bucket")).agg(F.sum("n").alias("n")).collect():
         counts[r.bucket] = r.n
     return counts
 
@@ -143,9 +151,9 @@ def average(copies: pa.Table) -> pa.Table:
     return pa.table([copies["slot"][:1], copies["lot"][:1], pa.array([int(seen.sum())]), pa.array([(total / seen.sum()).astype(np.float32).tobytes()], pa.binary())], ["slot", "lot", "seen", "part"])
 
 
-def fit(hashed: DataFrame) -> WindowNetwork:
+def fit(hashed: DataFrame, counts: np.ndarray) -> WindowNetwork:
     """A network trained on all documents, given as buckets of their words."""
-    network = WindowNetwork(bucket_counts(hashed))
+    network = WindowNetwork(counts)
     columns = "slot long, lot long, seen long, part binary"
     for turn in range(ROUNDS):
 
@@ -174,18 +182,33 @@ def pseudo_likelihood(docs: DataFrame) -> DataFrame:
     its neighbours on both sides.  Null, empty and blank texts have no words, a sum of 0 and
     no mean.  Repeated rows stay repeated; other columns are ignored.
     """
-    hashed = staged(bucketed(docs), "words")  # read four times
-    network = fit(hashed)
+    hashed = staged(bucketed(docs).withColumn("_row", F.monotonically_increasing_id()), "words")  # read several times
+    words = staged(word_counts(hashed), "counts")
+    buckets = bucket_counts(words)
+    network = fit(hashed, buckets)
+    # Frequent words are counted where they are met, all others by a join.
+    common = words.where(F.col("n") * COMMON >= int(buckets.sum())).orderBy("word").toArrow()
+    known, logs = common["word"].to_numpy(), np.log(common["n"].to_numpy())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "words"):
+        for batch in slices(batches, "hashes"):
             row, at, text = bucket_rows(batch.column("words").to_pylist())
-            total = np.bincount(text, network.log_probabilities(row, at), batch.num_rows).astype(float)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.bincount(text, minlength=batch.num_rows)), pa.array(total, pa.float64())], ["doc_id", "n_tokens", "log_prob"])
+            own = np.frombuffer(b"".join(batch.column("hashes").to_pylist()), np.int64)
+            value, rare = network.log_probabilities(row, at), np.ones(len(own), bool)
+            if len(known):
+                place = np.minimum(np.searchsorted(known, own), len(known) - 1)
+                rare = known[place] != own
+                value += np.where(rare, 0, logs[place])
+            total = np.bincount(text, value, batch.num_rows).astype(float)
+            ends = np.cumsum(np.bincount(text[rare], minlength=batch.num_rows))
+            others = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(own[rare]))
+            yield pa.RecordBatch.from_arrays([batch.column("_row"), batch.column("doc_id"), pa.array(np.bincount(text, minlength=batch.num_rows)), pa.array(total, pa.float64()), others], ["_row", "doc_id", "n_tokens", "log_prob", "rare"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = hashed.mapInArrow(run, f"doc_id {kind}, n_tokens long, log_prob double")
-    return scored.withColumn("mean_log_prob", F.when(F.col("n_tokens") > 0, F.col("log_prob") / F.col("n_tokens")))
+    scored = staged(hashed.mapInArrow(run, f"_row long, doc_id {kind}, n_tokens long, log_prob double, rare array<long>"), "scores")
+    rare = scored.select("_row", F.explode("rare").alias("word")).join(words, "word").groupBy("_row").agg(F.sum(F.log("n")).alias("more"))
+    whole = scored.join(rare, "_row", "left").select("doc_id", "n_tokens", (F.col("log_prob") + F.coalesce("more", F.lit(0.0))).alias("log_prob"))
+    return whole.withColumn("mean_log_prob", F.when(F.col("n_tokens") > 0, F.col("log_prob") / F.col("n_tokens")))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
