@@ -237,3 +237,9 @@ def test_rare_words_score_by_their_own_count(spark, monkeypatch):
     rows = [(i, " ".join(WORDS * 5)) for i in range(40)] + [(900, "stone cloud river paper garden"), (901, f"stone cloud {rare} paper garden")]
     found = {r.doc_id: r.log_prob for r in language_score.pseudo_likelihood(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[900] - found[901] == pytest.approx(np.log(40 * 5 + 1), abs=1e-3)
+
+
+def test_training_predicts_every_word():
+    texts = [np.arange(n, dtype=np.uint16).tobytes() for n in (1, 50, 333)]
+    network = language_score.WindowNetwork(np.ones(language_score.BUCKETS))
+    assert sum(network.train(iter([texts]), turn) for turn in range(language_score.ROUNDS)) == 384

@@ -29,7 +29,7 @@ COMMON = 1_000_000  # words that make up at least this fraction of the corpus ar
 HIDDEN = 24
 PLACES = (-2, -1, 1, 2)  # neighbours that the network sees
 ROUNDS = 2  # times that the copies are averaged
-STRIDE = 4  # in each round, every fourth word of every document is a training case
+STRIDE = ROUNDS  # each round trains on another share of the words, all rounds together on every word
 STEP = 2_048  # words predicted at a time
 SLOTS = 16  # parts in which the copies are averaged
 
@@ -97,7 +97,7 @@ class WindowNetwork:
         return found
 
     def train(self, batches: Iterator[list[bytes]], turn: int, rate: float = 0.1) -> int:
-        """One pass with Adagrad over every fourth word; the number of words learned from."""
+        """One pass with Adagrad over the words of this turn; the number of words learned from."""
         seen, power, power_out = 0, np.full(self.embed.shape[:2], 1e-3, np.float32), np.full(self.out.shape, 1e-3, np.float32)
         columns = np.arange(HIDDEN)
         self.embed = self.embed.view(np.float32)  # np.add.at is slow unless the type is numpy's own object, not an unpickled one
