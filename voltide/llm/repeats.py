@@ -33,6 +33,7 @@ WIDTH = 200  # bytes of a repeated string
 ANCHOR = 96  # bytes of an anchor
 STARTS = WIDTH - ANCHOR + 1  # strings of WIDTH bytes around one anchor
 AROUND = WIDTH + STARTS - 1  # bytes that they cover together
+LOT = 1_000  # surroundings of several anchors in one suffix array, about
 SHARD = 6_800  # surroundings of an anchor in one suffix array at most: two million bytes
 RUN = 1_000_000  # strings compared by one task when shards are merged
 
@@ -98,6 +99,25 @@ def signature(around: np.ndarray, lead: np.ndarray, stop: np.ndarray) -> np.ndar
     return mix(mix((words * _ODD[: words.shape[1]]).sum(1, dtype=np.uint64)) + (lead * 1_024 + stop).astype(np.uint64))
 
 
+def signatures(data: np.ndarray, at: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """``signature`` of the surroundings of each anchor; those inside a text are read by words."""
+    out = np.zeros(len(place), np.uint64)
+    for i in range(0, len(place), 20_000):
+        p = place[i : i + 20_000]
+        text, start = np.searchsorted(at[1:], p, side="right"), p - (STARTS - 1)
+        inner = (start >= at[text]) & (start + AROUND <= at[text + 1])
+        if inner.any():
+            first, total = start[inner], np.zeros(int(inner.sum()), np.uint64)
+            part = data[first[0] : first[-1] + AROUND]
+            words = np.ndarray((len(part) - 7,), "<u8", part, 0, (1,)).astype(np.uint64)
+            for j in range(AROUND // 8):
+                total += words[first - first[0] + 8 * j] * _ODD[j]
+            out[i : i + 20_000][inner] = mix(mix(total) + np.uint64(AROUND))
+        if not inner.all():
+            out[i : i + 20_000][~inner] = np.concatenate([signature(*x[:3]) for x in surroundings(data, at, p[~inner])])
+    return out
+
+
 def suffix_array(data: np.ndarray) -> np.ndarray:
     """Starts of all suffixes in sorted order.
 
@@ -262,9 +282,8 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
             data, at = flat(batch.column("text"))
             place, h = anchors(data, at)
             text = np.searchsorted(at[1:], place, side="right")
-            marks = [signature(a, lead, stop) for a, lead, stop, _ in surroundings(data, at, place)]
             row = batch.column("_row").to_numpy()[text]
-            columns = [row, place - at[text], h.view(np.int64), np.concatenate([np.zeros(0, np.uint64), *marks]).view(np.int64)]
+            columns = [row, place - at[text], h.view(np.int64), signatures(data, at, place).view(np.int64)]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["_row", "at", "h", "around"])
 
     found = staged(rows.select("_row", "text").mapInArrow(find, "_row long, at long, h long, around long"), "anchors")
@@ -277,7 +296,7 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
     open_ = staged(classes.join(several, "h").select("h", "around", "n", "parts", "first.*"), "open")
     size = open_.groupBy((F.col("parts") > 1).alias("cut")).count().collect()
     size = {r["cut"]: r["count"] for r in size}
-    shards, buckets = 2 * size.get(False, 0) // SHARD + 1, size.get(True, 0) * STARTS // RUN + 1
+    shards, buckets = size.get(False, 0) // LOT + 1, size.get(True, 0) * STARTS // RUN + 1
     cut = F.col("parts") > 1
     shard = F.when(cut, F.concat_ws(":", "h", F.pmod("around", "parts"))).otherwise(F.pmod(F.xxhash64("h"), F.lit(shards)).cast("string"))
     wanted = open_.groupBy("_row").agg(F.collect_list(F.struct("at", "h", "around", "n", shard.alias("shard"), cut.alias("cut"))).alias("wanted"))
