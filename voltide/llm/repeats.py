@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltide.llm.shingles import mix
-from voltide.llm.staging import numbered, read, slices, staged
+from voltide.llm.staging import discard, numbered, read, slices, staged
 
 WIDTH = 200  # bytes of a repeated string
 ANCHOR = 96  # bytes of an anchor
@@ -287,13 +287,14 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["_row", "at", "h", "around"])
 
     found = staged(rows.select("_row", "text").mapInArrow(find, "_row long, at long, h long, around long"), "anchors")
-    classes = staged(found.groupBy("h", "around").agg(F.count("*").alias("n"), F.min(F.struct("_row", "at")).alias("first")), "surroundings")
+    classes = staged(found.groupBy("h", "around").agg(F.count("*").alias("n"), F.min("_row").alias("_row"), F.min_by("at", "_row").alias("at")), "surroundings")
     # Surroundings that occur twice are repeated throughout; all texts of a class have the same bounds.
-    copied = classes.where("n > 1").select("h", "around", F.lit(1 - STARTS).cast("long").alias("low"), F.lit(WIDTH).cast("long").alias("high"))
+    copied = staged(classes.where("n > 1").select("h", "around", F.lit(1 - STARTS).cast("long").alias("low"), F.lit(WIDTH).cast("long").alias("high")), "copied")
 
     parts = F.ceil(F.col("kinds") / SHARD).alias("parts")
     several = classes.groupBy("h").agg(F.count("*").alias("kinds")).where("kinds > 1").select("h", "kinds", parts)
-    open_ = staged(classes.join(several, "h").select("h", "around", "n", "parts", "first.*"), "open")
+    open_ = staged(classes.join(several, "h").select("h", "around", "n", "parts", "_row", "at"), "open")
+    discard(classes)
     size = open_.groupBy((F.col("parts") > 1).alias("cut")).count().collect()
     size = {r["cut"]: r["count"] for r in size}
     shards, buckets = size.get(False, 0) // LOT + 1, size.get(True, 0) * STARTS // RUN + 1
@@ -318,6 +319,7 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
     texts = rows.select("_row", "text").join(wanted, "_row")
     around = texts.mapInArrow(cut_out, "shard string, cut boolean, h long, around long, n long, place long, lead long, stop long, bytes binary")
     compared = staged(around.groupBy("shard").applyInArrow(lambda t: _shard(t, buckets), f"{_FOUND}, {_RUNS}"), "compared")
+    discard(open_)
     runs = compared.where("bucket is not null").select("h", *(c.split()[0] for c in _RUNS.split(", ")))
     merged = runs.groupBy("bucket").applyInArrow(_merged, _FOUND)
     spans = compared.where("bucket is null").select("h", "around", "low", "high").union(merged).union(copied)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Iterator
 
@@ -25,7 +26,22 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, label)
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.staged_at = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files that ``staged`` wrote for ``table``; nothing may read them any more.
+
+    Spark deletes the shuffle files of finished steps only once its driver has collected their
+    plans, which can take longer than the rest of a job; so that is asked for here.
+    """
+    context = table.sparkSession.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(table.staged_at)
+    path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+    gc.collect()
+    context._jvm.System.gc()
 
 
 def numbered(docs: DataFrame) -> DataFrame:
