@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from voltide.llm.components import components
 from voltide.llm.shingles import mix, shingle_sets
-from voltide.llm.staging import read, slices, staged
+from voltide.llm.staging import discard, read, slices, staged
 
 RECUTS = 16  # new hashes tried before thin segments are used as well
 DIMS = 256  # groups of shingles, the coordinates of a vector
@@ -173,13 +173,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Repeated rows stay repeated.  Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = staged(describe(docs, words, percent), "sets")
-    same = sets.where("n > 0").groupBy("n", "s1", "s2").agg(F.min("doc_id").alias("first"))
-    members = staged(sets.where("n > 0").select("doc_id", "n", "s1", "s2").join(same, ["n", "s1", "s2"]).select("doc_id", "n", "first"), "members").distinct()
+    keyed = staged(describe(docs, words, percent), "keys")
     # Whoever shares a segment meets the first document that has it.
-    meets = sets.select("doc_id", F.explode("keys").alias("key"))
+    meets = keyed.select("doc_id", F.explode("keys").alias("key"))
     lowest = F.min("doc_id").over(Window.partitionBy("key"))
     met = staged(meets.select(F.col("doc_id").alias("a"), lowest.alias("b")).where("a > b").distinct(), "met")
+    sets = staged(keyed.drop("keys"), "sets")
+    discard(keyed)
+    same = sets.where("n > 0").groupBy("n", "s1", "s2").agg(F.min("doc_id").alias("first"))
+    members = staged(sets.where("n > 0").select("doc_id", "n", "s1", "s2").join(same, ["n", "s1", "s2"]).select("doc_id", "n", "first"), "members").distinct()
     first = members.select(F.col("doc_id"), "first")
     met = met.join(first.toDF("a", "a1"), "a").join(first.toDF("b", "b1"), "b").select(F.col("a1").alias("a"), F.col("b1").alias("b"))
     hoods = components(met)
