@@ -105,34 +105,41 @@ def request_grid(
     )
 
 
-def _matchable_legs(quotes: DataFrame, securities: DataFrame, chunk_days: int) -> DataFrame:
-    # Legs with the keys a request is matched on: master symbol, yearly chunk and side.
-    sec = securities.select("stocks_id", F.col("symbol").alias("_sym"))
-    return quotes.join(sec, "stocks_id").select(
-        *QUOTE_COLUMNS, "_sym",
+def _legs(quotes: DataFrame, chunk_days: int) -> DataFrame:
+    # Legs with what a request is matched on besides the security: yearly chunk, side and delta.
+    return quotes.select(
+        *QUOTE_COLUMNS,
         chunk_start_of(F.col("c_date"), chunk_days).alias("_chunk"),
         F.upper("call_put").alias("_side"),
         nan_to_null(F.col("delta")).alias("_delta"),
     )
 
 
-def _requests(grid: DataFrame) -> DataFrame:
-    return grid.select(
-        "symbol", "chunk_start", "chunk_end", "call_put", "delta_lo", "delta_hi", "dte_lo", "dte_hi",
-        F.upper("symbol").alias("_rsym"),
-    )
+def _requests(grid: DataFrame, securities: DataFrame) -> DataFrame:
+    """Requests by the security that they name, with the bands asked for.
+
+    Requests of one security, chunk and side (a symbol typed in several ways) share a row, so
+    that a leg meets one row at most.
+    """
+    sec = securities.select(F.col("stocks_id").alias("_id"), F.col("symbol").alias("_sym")).distinct()
+    named = grid.join(sec, F.upper(grid["symbol"]) == sec["_sym"])
+    return named.groupBy("_id", "_sym", "chunk_start", "chunk_end", F.col("call_put").alias("_cp")).agg(
+        F.collect_set(F.struct("delta_lo", "delta_hi", "dte_lo", "dte_hi")).alias("_bands"))
+
+
+def _in_band(dte: Column, delta: Column, band: Column) -> Column:
+    return dte.between(band["dte_lo"], band["dte_hi"]) & delta.between(band["delta_lo"], band["delta_hi"])
 
 
 def _request_match(legs: DataFrame, req: DataFrame) -> Column:
-    # Equi keys (symbol, chunk, side) plus the DTE and delta bands as residual conditions,
-    # so the planner never needs a range join.
+    # The quotes are shuffled on (security, chunk, side): a security with a large share of all
+    # rows spreads over its months and sides, and no range join is needed.
     return (
-        (legs["_sym"] == req["_rsym"])
+        (legs["stocks_id"] == req["_id"])
         & (legs["_chunk"] == req["chunk_start"])
-        & (legs["_side"] == req["call_put"])
+        & (legs["_side"] == req["_cp"])
         & (legs["c_date"] <= req["chunk_end"])
-        & legs["dte"].between(req["dte_lo"], req["dte_hi"])
-        & legs["_delta"].between(req["delta_lo"], req["delta_hi"])
+        & F.exists(req["_bands"], lambda band: _in_band(legs["dte"], legs["_delta"], band))
     )
 
 
@@ -140,27 +147,27 @@ def select_quotes(quotes: DataFrame, grid: DataFrame, securities: DataFrame, chu
     """Landed legs that some request of the grid would have returned; columns unchanged.
 
     A leg's chunk follows from its date (chunks tile each year from 1 January), so the
-    request filter is an equi-join on (symbol, chunk, side) with band residuals.  It is
+    request filter is an equi-join on (security, chunk, side) with band residuals.  It is
     a semi-join: each input row is kept at most once, repeated input rows included.
     """
-    legs = _matchable_legs(quotes, securities, chunk_days)
-    req = _requests(grid)
+    legs, req = _legs(quotes, chunk_days), _requests(grid, securities)
     return legs.join(req, _request_match(legs, req), "left_semi").select(*QUOTE_COLUMNS)
 
 
 def request_row_counts(quotes: DataFrame, grid: DataFrame, securities: DataFrame, chunk_days: int = CHUNK_DAYS) -> DataFrame:
     """Every request of the grid with ``nrows`` and ``nbytes``: the landed legs it matches
     and their size as lines of CSV (both 0 when none)."""
-    legs = _matchable_legs(quotes, securities, chunk_days)
+    legs, req = _legs(quotes, chunk_days), _requests(grid, securities)
     line = F.octet_length(F.concat_ws(",", *[F.coalesce(legs[c].cast("string"), F.lit("")) for c in QUOTE_COLUMNS])) + 1
-    req = _requests(grid)
-    keys = ["symbol", "chunk_start", "call_put"]
-    counts = (
-        legs.join(req, _request_match(legs, req))
-        .groupBy(*[req[k] for k in keys])
-        .agg(F.count("*").alias("nrows"), F.sum(line).alias("nbytes"))
-    )
-    return grid.join(counts, keys, "left").na.fill(0, ["nrows", "nbytes"])
+    # Counted by band for each security, chunk and side first, then given to the requests.
+    hits = legs.join(req, _request_match(legs, req)).select(
+        "_sym", "chunk_start", F.col("_cp").alias("call_put"), line.alias("_line"),
+        F.explode(F.filter("_bands", lambda band: _in_band(F.col("dte"), F.col("_delta"), band))).alias("_band"))
+    bands = ["delta_lo", "delta_hi", "dte_lo", "dte_hi"]
+    keys = ["_sym", "chunk_start", "call_put", *bands]
+    counts = hits.select("_sym", "chunk_start", "call_put", "_band.*", "_line").groupBy(*keys).agg(
+        F.count("*").alias("nrows"), F.sum("_line").alias("nbytes"))
+    return grid.withColumn("_sym", F.upper("symbol")).join(counts, keys, "left").select(*grid.columns, "nrows", "nbytes").na.fill(0, ["nrows", "nbytes"])
 
 
 def _nulls_last(c: str) -> list[Column]:
@@ -215,12 +222,6 @@ def delta_band(quotes: DataFrame, lo: float = 0.20, hi: float = 0.50) -> DataFra
     return quotes.where(keep)
 
 
-def tag_symbol(quotes: DataFrame, securities: DataFrame) -> DataFrame:
-    """Set ``symbol`` to the security master's ticker of each leg's ``stocks_id``."""
-    sec = securities.select("stocks_id", F.col("symbol").alias("_master_symbol"))
-    return quotes.join(sec, "stocks_id", "left").withColumn("symbol", F.col("_master_symbol")).select(*QUOTE_COLUMNS)
-
-
 def quote_ingest(quotes: DataFrame, grid: DataFrame, securities: DataFrame,
                  band: tuple[float, float] = BACKFILL_DELTA) -> DataFrame:
     """Select, de-duplicate, re-check the band and tag: the rows the quote loader stores.
@@ -228,9 +229,8 @@ def quote_ingest(quotes: DataFrame, grid: DataFrame, securities: DataFrame,
     The security master is joined once: the symbol it gives a leg for matching requests
     is the symbol the stored row carries.
     """
-    legs = _matchable_legs(quotes, securities, CHUNK_DAYS)
-    req = _requests(grid)
-    picked = legs.join(req, _request_match(legs, req), "left_semi").select(*QUOTE_COLUMNS, "_sym")
+    legs, req = _legs(quotes, CHUNK_DAYS), _requests(grid, securities)
+    picked = legs.join(req, _request_match(legs, req)).select(*QUOTE_COLUMNS, "_sym")
     kept = dedup_quotes(picked, key=CONTRACT_KEY,
                         order=["load_id", "iv", "delta", "vega", "ask", "bid", "underlying_price", "dte", "symbol"])
     return delta_band(kept, *band).withColumn("symbol", F.col("_sym")).select(*QUOTE_COLUMNS)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -96,24 +96,43 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _header(spark: SparkSession, path: str) -> str:
+    """First line of a file, unpacked as its name says; '' when it is empty."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    stream = p.getFileSystem(conf).open(p)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(p)
+        lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+        return lines.readLine() or ""
+    finally:
+        stream.close()
+
+
 def read_bar_files(spark: SparkSession, paths: Iterable[str] | str, columns: list[str] | None = None) -> DataFrame:
     """Daily bar flat files (gzip CSV with a header line), with the file each row came from.
 
-    Gzip is not splittable, so each file is one task; many days read in parallel.
-    ``columns`` projects the wanted fields; absent ones come back as NULL.
+    Gzip is not splittable, so each file is one task; many days read in parallel.  Each file is
+    read by its own header line, so the order of fields doesn't matter and a field that a file
+    lacks (``ticker`` too) is NULL for its rows.  ``columns`` projects the wanted fields.
     """
-    if isinstance(paths, str):
-        paths = [paths]
-    df = (
-        spark.read.option("header", True)
-        .schema(BAR_CSV)
-        .option("enforceSchema", False)
-        .csv(list(paths))
-        .withColumn("source_file", F.col("_metadata.file_path"))
-    )
-    if columns:
-        df = df.select(*columns)
-    return df
+    kinds: dict[str, list[str]] = {}
+    for path in [paths] if isinstance(paths, str) else paths:
+        kinds.setdefault(_header(spark, path), []).append(path)
+    df = _read_by_header(spark, kinds, F.col("_metadata.file_path"))
+    return df.select(*columns) if columns else df
+
+
+def _read_by_header(spark: SparkSession, kinds: dict[str, list[str]], name: Column) -> DataFrame:
+    """Bars of the files listed under each header line; ``name`` gives their ``source_file``."""
+    types = {f.name: f for f in BAR_CSV.fields}
+    bars = spark.createDataFrame([], schemas.MINUTE_BARS)
+    for header, paths in sorted(kinds.items()):
+        names = [n.strip() for n in header.split(",")]
+        schema = StructType([types.get(n, StructField(f"_{i}", StringType())) for i, n in enumerate(names)])
+        found = spark.read.option("header", True).schema(schema).csv(sorted(paths)).withColumn("source_file", name)
+        bars = bars.unionByName(found.select("source_file", *(n for n in names if n in types)), allowMissingColumns=True)
+    return bars
 
 
 def read_landed_bars(spark: SparkSession, bar_files: DataFrame, folder: str) -> DataFrame:
@@ -123,19 +142,11 @@ def read_landed_bars(spark: SparkSession, bar_files: DataFrame, folder: str) ->
     files lack is NULL there.  The manifest has a row for each daily file and a handful of
     headers; ``source_file`` is the file's name in the manifest.
     """
-    types = {f.name: f for f in BAR_CSV.fields}
     kinds: dict[str, list[str]] = {}
     for r in bar_files.select("file_name", "header").where("file_name is not null and header is not null").distinct().collect():
         if _exists(spark, path := f"{folder}/{r['file_name']}"):
             kinds.setdefault(r["header"], []).append(path)
-    bars = spark.createDataFrame([], schemas.MINUTE_BARS)
-    for header, paths in sorted(kinds.items()):
-        names = [n.strip() for n in header.split(",")]
-        schema = StructType([types.get(n, StructField(n, StringType())) for n in names])
-        name = F.substring_index(F.col("_metadata.file_path"), f"{folder.rstrip('/')}/", -1)
-        found = spark.read.option("header", True).schema(schema).csv(sorted(paths)).withColumn("source_file", name)
-        bars = bars.unionByName(found.select("source_file", *(n for n in names if n in types)), allowMissingColumns=True)
-    return bars
+    return _read_by_header(spark, kinds, F.substring_index(F.col("_metadata.file_path"), f"{folder.rstrip('/')}/", -1))
 
 
 def read_partitions(spark: SparkSession, path: str, column: str, values: DataFrame) -> DataFrame:
