@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 
 from voltide.operators import audit as A
 from voltide.operators import ingest as I
@@ -91,8 +92,8 @@ def test_retry_queue_and_pending_requests(spark):
 
 
 def test_ledger_rows_and_reconcile(spark):
-    counts = spark.createDataFrame([("A", D(2024, 1, 1), D(2024, 1, 31), "C", 0, 520, 3), ("A", D(2024, 1, 1), D(2024, 1, 31), "P", 0, 520, 0)],
-                                   "symbol string, chunk_start date, chunk_end date, call_put string, dte_lo int, dte_hi int, nrows bigint")
+    counts = spark.createDataFrame([("A", D(2024, 1, 1), D(2024, 1, 31), "C", 0, 520, 3, 90), ("A", D(2024, 1, 1), D(2024, 1, 31), "P", 0, 520, 0, 0)],
+                                   "symbol string, chunk_start date, chunk_end date, call_put string, dte_lo int, dte_hi int, nrows bigint, nbytes bigint")
     led = A.ledger_rows(counts, first_id=10).collect()
     assert sorted(r["status"] for r in led) == ["empty", "ok"]
     assert all(r["id"] >= 10 for r in led) and len({r["id"] for r in led}) == 2
@@ -106,3 +107,23 @@ def test_large_copy_groups_expand_in_chunks(spark):
     df = spark.createDataFrame([("a", 7), ("b", 1), ("c", 25)], "k string, n bigint")
     got = A.expand_counts(df, "n", chunk=4)
     assert sorted((r["k"]) for r in got.collect()) == sorted(["a"] * 7 + ["b"] + ["c"] * 25)
+
+
+def test_contract_check_by_hand(spark):
+    # One sound pair; its call again as an exact copy and once more with another load.
+    rows = [quote(cp="C"), quote(cp="C"), quote(cp="C", load_id=2), quote(cp="P")]
+    found = {r["check"]: r["n"] for r in A.quote_contract_check(spark.createDataFrame(rows, OPTION_QUOTES)).collect()}
+    assert (found["rows"], found["repeat_rows"], found["repeat_keys"], found["lone_legs"], found["bad_side"]) == (4, 1, 2, 0, 0)
+    bad = spark.createDataFrame(rows, OPTION_QUOTES).withColumns({"iv": F.lit(None).cast("double"), "vega": F.lit(0.0), "ask": F.col("bid"), "dte": F.lit(731).cast("long"), "call_put": F.lit("X"), "underlying_price": F.lit(0.0)})
+    found = {r["check"]: r["n"] for r in A.quote_contract_check(bad).collect()}
+    assert all(found[c] == 4 for c in ("bad_side", "null_iv", "nonpositive_vega", "bad_spot", "locked", "dte_out_of_range"))
+    assert (found["null_vega"], found["crossed"], found["lone_legs"]) == (0, 0, 0)
+
+
+def test_coverage_is_ordered_by_rows(spark):
+    days = {1: [D(2006, 12, 31), D(2007, 1, 1)], 2: [D(2020, 1, 2), D(2019, 1, 2), D(2019, 1, 2)], 3: [D(2021, 5, 5)]}
+    df = spark.createDataFrame([(s, d) for s, ds in days.items() for d in ds], "stocks_id long, c_date date")
+    assert [tuple(r) for r in A.coverage(df).collect()] == [
+        (2, D(2019, 1, 2), D(2020, 1, 2), 3), (1, D(2007, 1, 1), D(2007, 1, 1), 1), (3, D(2021, 5, 5), D(2021, 5, 5), 1)]
+    counts = A.table_row_counts({"a": df, "b": df.limit(0)}).collect()
+    assert [tuple(r) for r in counts] == [("a", 6), ("b", 0)]

@@ -153,10 +153,10 @@ def test_atm_panel_median_and_front_ranks(spark):
     rows = [(100, 100, 0.25, 0.2, 0.04, None), (105, 100, 0.25, 0.19, 0.06, None), (110, 100, 0.25, 0.18, None, None)]
     pairs = pairs_frame(spark, rows)
     t = C.build_curve_tables_from_pairs(pairs)
-    (p,) = C.atm_panel(t["curve_header"], pairs).collect()
+    (p,) = C.atm_panel(pairs).collect()
     assert p["is_tight"] is True  # median of 0.04 and 0.06 is 0.05
     pairs2 = pairs_frame(spark, [(100, 100, 0.25, 0.2, None, None)])
-    (p2,) = C.atm_panel(C.build_curve_tables_from_pairs(pairs2)["curve_header"], pairs2).collect()
+    (p2,) = C.atm_panel(pairs2).collect()
     assert p2["is_tight"] is False
 
 
@@ -187,3 +187,11 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = sorted(map(tuple, C.build_curve_tables(q)["curve_header"].collect()))
     b = sorted(map(tuple, C.build_curve_tables(q.repartition(5).sortWithinPartitions(F.rand(1)))["curve_header"].collect()))
     assert a == b and len(a) == 3
+
+
+def test_reconstructed_smile_by_hand(spark):
+    headers = spark.createDataFrame([(7, D, E, 100.0, 0.25, 0.2, -0.01), (8, D, E, 100.0, 0.25, 0.2, None)], "stocks_id long, c_date date, expiration_date date, S double, tau double, iv_atm double, slope double")
+    quoted = spark.createDataFrame([(7, D, E, 90.0, 0.24), (8, D, E, 90.0, 0.24), (9, D, E, 90.0, 0.24)], "stocks_id long, c_date date, expiration_date date, K double, ivol_mid double")
+    found = {r["stocks_id"]: (r["iv_model"], r["residual"]) for r in C.smile_reconstruct(headers, quoted).collect()}
+    model = 0.2 - 0.01 * 10 / 0.5 * math.log(0.9)  # a year's quarter: the root is one half
+    assert found == {7: (pytest.approx(model), pytest.approx(0.24 - model)), 8: (None, None)}

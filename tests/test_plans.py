@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
-from voltide.plans import curves, realized
+import pytest
+
+from voltide.plans import curves, ingest, realized
 
 
 def plan(df) -> str:
@@ -36,6 +38,18 @@ def test_curve_header_reads_the_legs_once_and_combines_before_shuffling(spark, s
     assert "PythonUDF" not in text and "EvalPython" not in text
 
 
+@pytest.mark.parametrize("name", ["atm_panel", "slope_rank_daily"])
+def test_pairs_are_built_once(spark, sf001, name):
+    text = plan(getattr(curves, name)(spark, sf001))
+    assert text.count("FileScan parquet") == 1 and "Join" not in text
+
+
+def test_quotes_are_not_shuffled_by_security_alone(spark, sf001):
+    text = plan(ingest.select_quotes(spark, sf001))
+    for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", text):
+        assert not re.fullmatch(r"stocks_id#\d+L?", keys), keys
+
+
 def test_quote_scan_is_pruned(spark, sf001):
     text = plan(curves.option_pairs(spark, sf001))
     cols = scanned_columns(text)

@@ -433,6 +433,22 @@ def rv_resume(bar_files: DataFrame, rv_runs: DataFrame) -> DataFrame:
     )
 
 
+def claimed_days(bar_files: DataFrame, rv_runs: DataFrame) -> DataFrame:
+    """What a restart of the volatility job does with each unfinished file: ``file_name,
+    trade_date, status``.
+
+    Files compete for a day.  ERR: the name has no date or the header no ticker.  SKIP: a
+    finished file has the day, or an unfinished one that comes first by name.  OK: the file gets
+    its day computed.
+    """
+    files = bar_file_dates(bar_files).join(rv_resume(bar_files, rv_runs).select("file_name").distinct(), "file_name", "left_semi")
+    taken = rv_runs.where(F.col("status").isin("OK", "SKIP")).select(file_date("file_name").alias("file_date"), F.lit(True).alias("taken")).distinct()
+    first = files.where("ok").groupBy("file_date").agg(F.min("file_name").alias("first"))
+    status = F.when(~F.col("ok"), "ERR").when(F.col("taken") | (F.col("file_name") != F.col("first")), "SKIP").otherwise("OK")
+    return files.join(taken, "file_date", "left").join(first, "file_date", "left").select(
+        "file_name", F.col("file_date").alias("trade_date"), status.alias("status"))
+
+
 def pending_requests(grid: DataFrame, ledger: DataFrame) -> DataFrame:
     """Requests of the grid without a successful ledger entry; a restart fetches only these.
 

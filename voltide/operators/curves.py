@@ -62,6 +62,14 @@ def _best_leg(side: str) -> Column:
     return F.min(F.when(F.col("side") == side, F.struct(*fields))).alias(side)
 
 
+def resolved_legs(quotes: DataFrame) -> DataFrame:
+    """One row per slice and strike ``K`` with the preferred call ``c`` and put ``p``, NULL if there is none.
+
+    Choosing the legs is a single aggregate that combines repeated deliveries before its shuffle.
+    """
+    return quote_legs(quotes).groupBy(*SLICE, "K").agg(_best_leg("c"), _best_leg("p"))
+
+
 def option_pairs(quotes: DataFrame) -> DataFrame:
     """Match each call with the put of the same slice and strike, score it, apply the gates.
 
@@ -69,12 +77,7 @@ def option_pairs(quotes: DataFrame) -> DataFrame:
     legs never multiply pairs.  Choosing the leg and pairing are a single aggregate on
     (slice, strike) with map-side combining; there is no join.
     """
-    legs = quote_legs(quotes)
-    both = (
-        legs.groupBy(*SLICE, "K")
-        .agg(_best_leg("c"), _best_leg("p"))
-        .where(F.col("c").isNotNull() & F.col("p").isNotNull())
-    )
+    both = resolved_legs(quotes).where(F.col("c").isNotNull() & F.col("p").isNotNull())
     c, p = F.col("c"), F.col("p")
     mean_dte = (c["dte"] + p["dte"]) / F.lit(2.0)
     delta_c01 = F.coalesce(F.least(F.greatest(c["delta"], F.lit(0.0)), F.lit(1.0)), F.lit(0.0))
@@ -155,8 +158,8 @@ def _slope() -> Column:
     return F.when(F.col("x_max") > F.col("x_min"), F.try_divide(num, den))
 
 
-def curve_stats(pairs: DataFrame, band: float = SLOPE_BAND) -> DataFrame:
-    """One row per slice with everything the ATM, slope and header tables need.
+def curve_stats(pairs: DataFrame, band: float = SLOPE_BAND, *more: Column) -> DataFrame:
+    """One row per slice with everything the ATM, slope and header tables need, and ``more`` aggregates.
 
     A single aggregate by slice: nearest strikes on each side of spot, the exact-strike
     volatility, and the weighted moments of the smile fit.  Pairs are partitioned by
@@ -171,9 +174,11 @@ def curve_stats(pairs: DataFrame, band: float = SLOPE_BAND) -> DataFrame:
         *_below_above(),
         F.min(F.when(F.col("K") == F.col("S"), F.col("ivol_mid"))).alias("iv_exact"),
         *_slope_sums(band),
+        *more,
     )
+    extra = g.columns[len(g.columns) - len(more) :]
     return g.select(
-        *SLICE, "S", "tau", "K_below", "iv_below", "K_above", "iv_above",
+        *SLICE, *extra, "S", "tau", "K_below", "iv_below", "K_above", "iv_above",
         _iv_atm().alias("iv_atm"), "n_band", _slope().alias("slope"),
     )
 
@@ -262,13 +267,14 @@ def smile_surface_grid(headers: DataFrame, grid: tuple[float, ...] = (-0.2, -0.1
     )
 
 
-def atm_panel(headers: DataFrame, pairs: DataFrame, tight: float = 0.05) -> DataFrame:
+def atm_panel(pairs: DataFrame, tight: float = 0.05) -> DataFrame:
     """Curve header plus ``is_tight``: the slice's median normalised half-spread <= ``tight``.
 
-    The median is exact and ignores NULLs; a slice whose spreads are all NULL is not tight.
+    The median is exact and ignores NULLs; a slice whose spreads are all NULL is not tight.  It
+    comes out of the aggregate that gives the header.
     """
-    med = pairs.groupBy(*SLICE).agg(F.median("half_spread_norm").alias("median_hsn"))
-    return headers.join(med, SLICE, "left").select(
+    stats = curve_stats(pairs, SLOPE_BAND, F.median("half_spread_norm").alias("median_hsn"))
+    return stats.select(
         *SLICE, "tau", "S", "iv_atm", "slope",
         F.coalesce(F.col("median_hsn") <= tight, F.lit(False)).alias("is_tight"),
     )
@@ -312,10 +318,14 @@ def atm_iv_change(fronts: DataFrame) -> DataFrame:
     )
 
 
-def slope_rank_daily(headers: DataFrame, fronts: DataFrame) -> DataFrame:
-    """Cross-sectional rank of the front-expiry smile slope across securities each day."""
-    f1 = fronts.where(F.col("maturity_rank") == 1).select("stocks_id", "c_date", "expiration_date")
-    x = headers.where(F.col("slope").isNotNull()).join(f1, SLICE).select("c_date", "stocks_id", "slope")
+def slope_rank_daily(headers: DataFrame) -> DataFrame:
+    """Cross-sectional rank of the front-expiry smile slope across securities each day.
+
+    A security whose nearest expiry has no slope takes no part that day.
+    """
+    nearest = Window.partitionBy("stocks_id", "c_date").orderBy("expiration_date")
+    x = headers.withColumn("_nth", F.row_number().over(nearest)).where((F.col("_nth") == 1) & F.col("slope").isNotNull())
+    x = x.select("c_date", "stocks_id", "slope")
     w = Window.partitionBy("c_date").orderBy("slope", "stocks_id")
     wn = Window.partitionBy("c_date")
     x = x.select(

@@ -75,8 +75,7 @@ def smile_surface_grid(spark: SparkSession, root: str) -> DataFrame:
 
 def atm_panel(spark: SparkSession, root: str) -> DataFrame:
     """Curve header with the quote-tightness flag."""
-    t = _tables(spark, root)
-    return C.atm_panel(t["curve_header"], t["pairs"])
+    return C.atm_panel(C.option_pairs(read_quotes(spark, root)))
 
 
 def _fronts(spark: SparkSession, root: str) -> DataFrame:
@@ -105,8 +104,7 @@ def atm_iv_change(spark: SparkSession, root: str) -> DataFrame:
 
 def slope_rank_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily cross-sectional rank of the front-expiry smile slope."""
-    t = _tables(spark, root)
-    return C.slope_rank_daily(t["curve_header"], C.front_maturities(t["atm"]))
+    return C.slope_rank_daily(_tables(spark, root)["curve_header"])
 
 
 def constant_maturity_atm(spark: SparkSession, root: str) -> DataFrame:
@@ -143,24 +141,30 @@ def write_curve_tables(tables: dict[str, DataFrame], out_root: str, years: DataF
         write_by_year(tables[name], f"{out_root.rstrip('/')}/{name}", scope=years)
 
 
-def build_curves_job(spark: SparkSession, root: str, out_root: str, year: int | None = None) -> DataFrame:
-    """Build and store pairs, ATM, slope and header for one year (or all years).
+def _computed_once(quotes: DataFrame) -> dict[str, DataFrame]:
+    """The four curve tables for storing.
 
-    Rebuilding a year overwrites only that year's partitions.  Pairs and the slice
-    statistics are each written by one table and read by others, so they are
-    checkpointed once to the shared checkpoint folder rather than recomputed per table.
+    Each is written by itself, so the pairs and the slice statistics behind them are checkpointed
+    to the shared checkpoint folder once rather than recomputed per table.
     """
-    start, end = (None, None) if year is None else (dt.date(year, 1, 1), dt.date(year, 12, 31))
-    quotes = _quotes_between(spark, root, start, end)
     pairs = cut(C.option_pairs(quotes))
     stats = cut(C.curve_stats(pairs))
-    tables = {
+    return {
         "pairs": pairs,
         "atm": stats.select(*ATM_COLUMNS),
         "smile_slope": stats.where(F.col("n_band") > 0).select(*C.SLICE, "slope"),
         "curve_header": C.curve_header(stats),
     }
-    write_curve_tables(tables, out_root, _years(spark, out_root) if year is None else spark.range(year, year + 1).toDF("year"))
+
+
+def build_curves_job(spark: SparkSession, root: str, out_root: str, year: int | None = None) -> DataFrame:
+    """Build and store pairs, ATM, slope and header for one year (or all years).
+
+    Rebuilding a year overwrites only that year's partitions.
+    """
+    start, end = (None, None) if year is None else (dt.date(year, 1, 1), dt.date(year, 12, 31))
+    quotes = _quotes_between(spark, root, start, end)
+    write_curve_tables(_computed_once(quotes), out_root, _years(spark, out_root) if year is None else spark.range(year, year + 1).toDF("year"))
     return read_stored(spark, out_root, "curve_header", start, end)
 
 
@@ -228,7 +232,7 @@ def rebuild_range_job(spark: SparkSession, root: str, out_root: str, start=None,
         if year in done:
             continue
         lo, hi = max(start, dt.date(year, 1, 1)), min(end, dt.date(year, 12, 31))
-        fresh = C.build_curve_tables(_quotes_between(spark, root, lo, hi))
+        fresh = _computed_once(_quotes_between(spark, root, lo, hi))
         merged = {}
         for name in CURVE_TABLES:
             new = fresh[name].withColumn("year", F.lit(year))

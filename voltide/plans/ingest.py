@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltide.session import cut
+from voltide.session import cut, scratch_path
 from voltide.operators import audit as A
 from voltide.operators import ingest as I
-from voltide.sources.sinks import append_table, write_by_symbol, write_daily, write_quotes
-from voltide.sources.tables import read_landed_bars, read_parquet, read_table
+from voltide.sources.sinks import append_table, write_by_symbol, write_daily, write_quotes, write_table
+from voltide.sources.tables import read_landed_bars, read_parquet, read_partitions, read_table
 
 
 def _raw_quotes(spark: SparkSession, root: str) -> DataFrame:
@@ -99,6 +100,64 @@ def quote_ingest_job(spark: SparkSession, root: str, out_root: str, ledger_path:
     return rows
 
 
+def quote_backfill_job(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+    """Load the quotes of every year that isn't finished yet, one year at a time; returns the ledger.
+
+    A year's quotes replace ``<out_root>/quotes/year=...``.  Its ledger rows, one for each request,
+    go to ``<out_root>/ledger/year=...`` after them and make the year count: readers take finished
+    years only (``read_backfill``), and a run that was stopped anywhere does the open year again
+    from its start.  So any number of stops and restarts ends in the same stored quotes.
+    """
+    symbols = I.symbol_universe(read_table(spark, root, "ticker_list"), upper=False)
+    securities, chunks = read_table(spark, root, "securities"), cut(date_chunks(spark, root))
+    done, last_id = _finished(spark, out_root)
+    years = sorted(r["year"] for r in chunks.select("year").distinct().collect())  # calendar years
+    for year in years:
+        if year in done:
+            continue
+        first, end = (F.lit(f"{year}-{day}").cast("date") for day in ("01-01", "12-31"))
+        quotes = _raw_quotes(spark, root).where(F.col("c_date").between(first, end))
+        grid = I.request_grid(symbols, chunks.where(F.col("year") == year))
+        this = spark.range(year, year + 1).select(F.col("id").cast("int").alias("year"))
+        rows = cut(I.quote_ingest(quotes, grid, securities).withColumn("year", F.lit(year)))
+        write_table(rows.repartitionByRange("c_date", "stocks_id", "price_strike"), f"{out_root}/quotes", ["year"], scope=this)
+        ledger = cut(A.ledger_rows(I.request_row_counts(quotes, grid, securities), first_id=last_id + 1).withColumn("year", F.lit(year)))
+        write_table(ledger, f"{out_root}/ledger", ["year"])
+        last_id = ledger.agg(F.max("id")).first()[0] or last_id
+    return read_parquet(spark, f"{out_root}/ledger") if years else A.ledger_rows(_request_counts(spark, root)).withColumn("year", F.lit(0))
+
+
+def _finished(spark: SparkSession, out_root: str) -> tuple[set[int], int]:
+    """Years with ledger rows, and the largest id among them."""
+    try:
+        found = read_parquet(spark, f"{out_root}/ledger").groupBy("year").agg(F.max("id").alias("id")).collect()
+    except AnalysisException:  # the first run
+        found = []
+    return {r["year"] for r in found}, max((r["id"] for r in found), default=0)
+
+
+def read_backfill(spark: SparkSession, out_root: str) -> DataFrame:
+    """Stored quotes of all finished years, with their ``year``."""
+    return read_partitions(spark, f"{out_root}/quotes", "year", read_parquet(spark, f"{out_root}/ledger"))
+
+
+def quote_backfill(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Run the backfill of all years and report requests, stored rows and stored bytes for each."""
+    out_root = out_root or scratch_path(spark, "backfill")
+    ledger = quote_backfill_job(spark, root, out_root)
+    count = lambda status: F.count_if(F.col("status") == status)
+    requests = ledger.groupBy("year").agg(F.count("*").alias("n_requests"), count("ok").alias("n_ok"), count("empty").alias("n_empty"))
+    if requests.isEmpty():
+        stored = requests.select("year", F.lit(0).alias("n_rows"), F.lit(0).alias("bytes"))
+    else:
+        files = read_backfill(spark, out_root).groupBy("year", "_metadata.file_path").agg(
+            F.count("*").alias("n"), F.max("_metadata.file_size").alias("size"))
+        stored = files.groupBy("year").agg(F.sum("n").alias("n_rows"), F.sum("size").alias("bytes"))
+    return requests.join(stored, "year", "left").select(
+        F.col("year").cast("int").alias("year"), "n_requests", "n_ok", "n_empty",
+        *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_rows", "bytes")))
+
+
 def bar_ingest_job(spark: SparkSession, root: str, out_path: str, landed: str | None = None) -> DataFrame:
     """Load bars, write one output per file date and print the tally; returns the day status table.
 
@@ -112,13 +171,28 @@ def bar_ingest_job(spark: SparkSession, root: str, out_path: str, landed: str |
     manifest, universe = read_table(spark, root, "bar_files"), symbol_universe(spark, root)
     bars = read_landed_bars(spark, manifest, landed) if landed else read_table(spark, root, "minute_bars")
     kept = cut(I.bar_ingest(bars, manifest, universe).withColumn("file_date", file_date("source_file")).where(F.col("file_date").isNotNull()))
-    write_daily(kept, out_path, "file_date", ["ticker", "window_start"])
+    write_daily(kept, out_path, "file_date", ["ticker", "window_start"], scope=True)
     status = A.status_from_counts(manifest, kept.groupBy("source_file").agg(F.count("*").alias("n")), read_table(spark, root, "holidays"))
     undated = A.bar_file_dates(manifest).where("file_date is null").select(F.lit("UNDATED").alias("status"))
     print(A.tally_line(status.select("status").union(undated)))
     return status
 
 
+def flatfile_load(spark: SparkSession, root: str, landed: str, out_path: str) -> DataFrame:
+    """Load the bar files below ``landed`` for the requested universe; returns the stored bars.
+
+    ``trade_date`` is the date in the file's name, so that a late bar stays with the file it came
+    in.  Files without a date or a ticker field give no rows and don't stop the others.
+    """
+    bar_ingest_job(spark, root, out_path, landed)
+    columns = ["ticker", "volume", "open", "close", "high", "low", "window_start", "transactions", "source_file"]
+    try:
+        bars = read_parquet(spark, out_path)
+    except AnalysisException:  # no file had a bar of the universe, so nothing is stored
+        bars = read_table(spark, root, "minute_bars").limit(0).withColumn("file_date", F.lit(None))
+    return bars.select(F.col("file_date").cast("date").alias("trade_date"), *columns)
+
+
 def quotes_export(rows: DataFrame, out_root: str, fmt: str = "parquet", label: str = "") -> None:
     """Write quotes per symbol and combined, named by symbol and request parameters."""
     tag = f"_{label}" if label else ""

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltide.functions.columns import file_date, utc_now
-from voltide.session import cut
+from voltide.session import cut, scratch_path
 from voltide.operators import curves as C
 from voltide.operators import realized as R
-from voltide.operators.audit import rv_resume, tally_line
+from voltide.operators.correlation import realized_correlation as correlate
+from voltide.operators.audit import claimed_days, tally_line
 from voltide.operators.audit import spot_reconcile as spot_join
 from voltide.schemas import RV_RUNS
-from voltide.sources.sinks import append_table, write_daily, write_table
+from voltide.sources.sinks import append_table, empty_partitions, write_daily, write_table
 from voltide.sources.tables import read_parquet, read_quotes, read_table
 
 
@@ -113,6 +114,11 @@ def rv_signature_ratio(spark: SparkSession, root: str) -> DataFrame:
     return R.signature_ratio(_returns(spark, root, (1, 30)))
 
 
+def realized_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of every two symbols on each day, from five-minute returns."""
+    return correlate(_returns(spark, root, (5,)))
+
+
 def bar_gap_report(spark: SparkSession, root: str) -> DataFrame:
     """Session coverage and longest gap per symbol and day."""
     return R.bar_gap_report(_session(spark, root))
@@ -212,7 +218,7 @@ def rv_job(spark: SparkSession, bars: DataFrame, out_path: str, overwrite: bool
     ``bars`` has.  A day is written when its own file is among them, from all of ``bars``
     that belong to it; late bars that arrive in another day's file never stand for a day.
     Days whose output already exists are skipped unless ``overwrite``; a recomputed day
-    replaces its partition whole.  Returns one log row per input file: OK with the rows
+    replaces its partition whole, also when it has no rows any more.  Returns one log row per input file: OK with the rows
     written, possibly none, SKIP when its day existed, ERR when its name has no date.
     """
     files = (bars if files is None else files).select("source_file").distinct().withColumn("file_date", file_date("source_file"))
@@ -224,8 +230,7 @@ def rv_job(spark: SparkSession, bars: DataFrame, out_path: str, overwrite: bool
         skipped = cut(done)  # as it was before this run writes
         rv = rv.join(done, "trade_date", "left_anti")
     rv = cut(rv)
-    if not rv.isEmpty():
-        write_table(rv.repartition("trade_date").sortWithinPartitions("trade_date", "symbol", "K"), out_path, ["trade_date"])
+    _store_days(rv, out_path, own if done is None else own.join(skipped, "trade_date", "left_anti"))
     per_day = rv.groupBy("trade_date").agg(F.count("*").alias("n_rows"))
     log = files.join(per_day.withColumnRenamed("trade_date", "file_date"), "file_date", "left")
     log = log.join(skipped.select(F.col("trade_date").alias("file_date"), F.lit(True).alias("existed")), "file_date", "left")
@@ -241,27 +246,53 @@ def rv_job(spark: SparkSession, bars: DataFrame, out_path: str, overwrite: bool
     )
 
 
+def _store_days(rv: DataFrame, out_path: str, days: DataFrame) -> None:
+    """Replace ``days`` (``trade_date``) of the stored table by their rows in ``rv``, possibly none."""
+    if not rv.isEmpty():
+        write_table(rv.repartition("trade_date").sortWithinPartitions("trade_date", "symbol", "K"), out_path, ["trade_date"])
+    empty_partitions(rv, out_path, "trade_date", days)
+
+
 def rv_restart_job(spark: SparkSession, root: str, out_path: str, log_path: str) -> DataFrame:
     """Process the landed files that the stored run log doesn't show as finished.
 
-    Each day is computed from all landed bars, so the order in which files are processed
-    doesn't matter.  Appends the run's log to ``log_path``, prints its tally and returns it.
+    Each day is computed from all landed bars and written whole, so the order in which files are
+    processed doesn't matter; days of finished files stay untouched.  The outcomes are appended
+    to ``log_path`` after the days are stored, so a run that stops before does them again with
+    the same result.  Prints the tally and returns the new log rows, with their ``trade_date``.
     """
     try:
         runs = cut(read_parquet(spark, log_path))
     except AnalysisException:  # the first run
         runs = spark.createDataFrame([], RV_RUNS)
-    pending = cut(rv_resume(read_table(spark, root, "bar_files"), runs).select(F.col("file_name").alias("source_file")))
+    claims = cut(claimed_days(read_table(spark, root, "bar_files"), runs))
+    days = claims.where("status = 'OK'").select("trade_date")
+    rv = cut(R.realized_vol(_bars(spark, root), "anchored").join(days, "trade_date", "left_semi"))
+    _store_days(rv, out_path, days)
     first = (runs.agg(F.max("run_id")).first()[0] or 0) + 1
-    log = rv_job(spark, read_table(spark, root, "minute_bars"), out_path, files=pending)
-    log = cut(log.select(
-        (F.lit(first) + F.monotonically_increasing_id()).alias("run_id"), "file_name", "status", "n_rows", "message",
-        utc_now().alias("finished_at")))
-    append_table(log, log_path)
+    n_rows = F.when(F.col("status") == "OK", F.coalesce("n", F.lit(0))).cast("bigint")
+    message = F.when(F.col("status") == "ERR", "no date or no ticker field").when(F.col("status") == "SKIP", "day taken")
+    log = cut(claims.join(rv.groupBy("trade_date").agg(F.count("*").alias("n")), "trade_date", "left").select(
+        (F.lit(first) + F.monotonically_increasing_id()).alias("run_id"), "file_name", "status", n_rows.alias("n_rows"),
+        message.alias("message"), utc_now().alias("finished_at"), "trade_date"))
+    append_table(log.drop("trade_date"), log_path)
     print(tally_line(log))
     return log
 
 
+def rv_restart_run(spark: SparkSession, root: str, out_path: str | None = None, log_path: str | None = None) -> DataFrame:
+    """Restart the stopped job from the landed run log; the outcome of each unfinished file.
+
+    The landed log is copied to ``log_path`` first if nothing is there, and only the copy grows.
+    """
+    out_path, log_path = out_path or scratch_path(spark, "rv"), log_path or scratch_path(spark, "rv-log")
+    try:
+        read_parquet(spark, log_path)
+    except AnalysisException:
+        append_table(read_table(spark, root, "rv_runs"), log_path)
+    return rv_restart_job(spark, root, out_path, log_path).select("file_name", "trade_date", "status", "n_rows")
+
+
 def existing_days(spark: SparkSession, out_path: str) -> DataFrame | None:
     """Days already present in a per-day output table, or None when nothing was written."""
     try:
