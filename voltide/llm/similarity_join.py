@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from voltide.llm.components import components
 from voltide.llm.shingles import mix, shingle_sets
-from voltide.llm.staging import discard, read, slices, staged
+from voltide.llm.staging import read, release_shuffles, slices, staged
 
 RECUTS = 16  # new hashes tried before thin segments are used as well
 DIMS = 256  # groups of shingles, the coordinates of a vector
@@ -89,8 +89,24 @@ def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
 
 
-def describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: ``n`` shingles, their set's fingerprint (``s1``, ``s2``) and its segment ``keys``.
+def describe(docs: DataFrame, words: int) -> DataFrame:
+    """Per document: ``n`` shingles and their set's fingerprint (``s1``, ``s2``)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            sets = shingle_sets(batch.column("text").to_pylist(), words)
+            a, b = np.array([fingerprint(s) for s in sets], np.uint64).reshape(-1, 2).view(np.int64).T
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(a), pa.array(b)], ["doc_id", "n", "s1", "s2"])
+
+    return docs.mapInArrow(run, "doc_id long, n long, s1 long, s2 long")
+
+
+def fingerprint(shingles: np.ndarray) -> tuple[int, int]:
+    return int(shingles.sum(dtype=np.uint64)), int(mix(shingles ^ np.uint64(77)).sum(dtype=np.uint64))
+
+
+def keyed(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc_id, key`` for each segment by which a document may meet others.
 
     A set already met by the task has no keys again, which thins out large groups of copies
     before they are shuffled.
@@ -99,17 +115,15 @@ def describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[tuple[int, int]] = set()
         for batch in slices(batches, "text"):
-            sets = shingle_sets(batch.column("text").to_pylist(), words)
-            marks = [(int(s.sum(dtype=np.uint64)), int(mix(s ^ np.uint64(77)).sum(dtype=np.uint64))) for s in sets]
             keys = []
-            for s, mark in zip(sets, marks):
+            for s in shingle_sets(batch.column("text").to_pylist(), words):
+                mark = fingerprint(s)
                 keys.append(None if mark in seen else segment_keys(s, percent).view(np.int64))
                 if len(seen) < 500_000:
                     seen.add(mark)
-            a, b = np.array(marks, np.uint64).reshape(-1, 2).view(np.int64).T
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(a), pa.array(b), pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n", "s1", "s2", "keys"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "keys"])
 
-    return docs.mapInArrow(run, "doc_id long, n long, s1 long, s2 long, keys array<long>")
+    return docs.mapInArrow(run, "doc_id long, keys array<long>").select("doc_id", F.explode("keys").alias("key"))
 
 
 class CountTree:
@@ -173,13 +187,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Repeated rows stay repeated.  Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    keyed = staged(describe(docs, words, percent), "keys")
-    # Whoever shares a segment meets the first document that has it.
-    meets = keyed.select("doc_id", F.explode("keys").alias("key"))
+    # Whoever shares a segment meets the first document that has it.  There are hundreds of keys
+    # for each document, so they go straight into the shuffle and are never stored.
     lowest = F.min("doc_id").over(Window.partitionBy("key"))
-    met = staged(meets.select(F.col("doc_id").alias("a"), lowest.alias("b")).where("a > b").distinct(), "met")
-    sets = staged(keyed.drop("keys"), "sets")
-    discard(keyed)
+    met = staged(keyed(docs, words, percent).select(F.col("doc_id").alias("a"), lowest.alias("b")).where("a > b").distinct(), "met")
+    release_shuffles(met.sparkSession)
+    sets = staged(describe(docs, words), "sets")
     same = sets.where("n > 0").groupBy("n", "s1", "s2").agg(F.min("doc_id").alias("first"))
     members = staged(sets.where("n > 0").select("doc_id", "n", "s1", "s2").join(same, ["n", "s1", "s2"]).select("doc_id", "n", "first"), "members").distinct()
     first = members.select(F.col("doc_id"), "first")

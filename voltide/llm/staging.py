@@ -32,16 +32,21 @@ def staged(df: DataFrame, label: str) -> DataFrame:
 
 
 def discard(table: DataFrame) -> None:
-    """Delete the files that ``staged`` wrote for ``table``; nothing may read them any more.
-
-    Spark deletes the shuffle files of finished steps only once its driver has collected their
-    plans, which can take longer than the rest of a job; so that is asked for here.
-    """
+    """Delete the files that ``staged`` wrote for ``table``; nothing may read them any more."""
     context = table.sparkSession.sparkContext
     path = context._jvm.org.apache.hadoop.fs.Path(table.staged_at)
     path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+    release_shuffles(table.sparkSession)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps.
+
+    It does so once its driver has collected their plans, which can otherwise take longer than
+    the rest of a job.
+    """
     gc.collect()
-    context._jvm.System.gc()
+    spark.sparkContext._jvm.System.gc()
 
 
 def numbered(docs: DataFrame) -> DataFrame:
