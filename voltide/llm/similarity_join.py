@@ -35,6 +35,7 @@ from voltide.llm.staging import read, release_shuffles, slices, staged
 RECUTS = 16  # new hashes tried before thin segments are used as well
 DIMS = 256  # groups of shingles, the coordinates of a vector
 LEAF = 16  # children of a tree node
+TEXT_BYTES = 2_000_000  # text hashed at a time, which takes some forty times as much memory
 BLOCK_CHARS = 2_000_000  # text in one tree; larger neighbourhoods are joined block by block
 BROADCAST_IDS = 1_000_000  # ids sent to every task at most; beyond that the texts are shuffled
 
@@ -93,7 +94,7 @@ def describe(docs: DataFrame, words: int) -> DataFrame:
     """Per document: ``n`` shingles and their set's fingerprint (``s1``, ``s2``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_BYTES):
             sets = shingle_sets(batch.column("text").to_pylist(), words)
             a, b = np.array([fingerprint(s) for s in sets], np.uint64).reshape(-1, 2).view(np.int64).T
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(a), pa.array(b)], ["doc_id", "n", "s1", "s2"])
@@ -114,7 +115,7 @@ def keyed(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[tuple[int, int]] = set()
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_BYTES):
             keys = []
             for s in shingle_sets(batch.column("text").to_pylist(), words):
                 mark = fingerprint(s)
