@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 import os
+import time
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -43,10 +44,13 @@ def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps.
 
     It does so once its driver has collected their plans, which can otherwise take longer than
-    the rest of a job.
+    the rest of a job.  A first collection frees what still holds the plans, and a second the
+    plans themselves.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.3)  # the objects are let go in the background
 
 
 def numbered(docs: DataFrame) -> DataFrame:
