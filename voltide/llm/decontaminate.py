@@ -85,9 +85,14 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return best.where(F.col("agreeing") * 100 >= F.col("stretch") * SHARE).groupBy("doc_id", "item_id").agg(F.max("agreeing").alias("agreeing"))
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage; all else stays as it is."""
+def without_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 6) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark passage; all else stays as it is.
+
+    Items of fewer than ``least_words`` words remove nothing: a short answer such as "Yes" stands
+    in most documents, and says nothing about where they come from.
+    """
     rows = numbered(docs)
+    benchmark = benchmark.where(F.size(word_codes("text")) >= least_words)
     found = leaks(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_row")).distinct()
     return rows.join(found, "_row", "left_anti").select(docs.columns)
 
