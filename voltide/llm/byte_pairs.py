@@ -9,6 +9,7 @@ pair go through merging in rule order.
 
 from __future__ import annotations
 
+import heapq
 import json
 from collections.abc import Iterator
 
@@ -24,6 +25,7 @@ from voltide.llm.staging import read, slices, tokenizer_file
 # The split rule of byte-level vocabularies: contractions, letters, digits, signs, white space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NEVER = np.int64(1) << 40
+LONG = 40  # bytes from which a word is merged with a heap; shorter ones are faster without
 _NO_RULE = (1 << 40, 0)
 
 
@@ -70,6 +72,8 @@ class BytePairs:
 
     def merge(self, word: bytes) -> list[int]:
         """Exact encoding of a word: apply the earliest rule, leftmost first, until none fits."""
+        if len(word) > LONG:
+            return self.merge_long(word)
         ids, rules = [self.single[b] for b in word], self.rules
         found = [rules.get(p, _NO_RULE) for p in zip(ids, ids[1:])]
         while found and (rule := min(found)) is not _NO_RULE:
@@ -82,6 +86,25 @@ class BytePairs:
                 found[i] = rules.get((ids[i], ids[i + 1]), _NO_RULE)
         return ids
 
+    def merge_long(self, word: bytes) -> list[int]:
+        """As ``merge``, with a heap of possible merges, so that time grows little faster than the word."""
+        ids, rules, n = [self.single[b] for b in word], self.rules, len(word)
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        heap = [(*rule, i) for i, p in enumerate(zip(ids, ids[1:])) if (rule := rules.get(p))]
+        heapq.heapify(heap)
+        while heap:
+            rank, made, i = heapq.heappop(heap)
+            j = after[i]
+            if j >= n or ids[i] < 0 or rules.get((ids[i], ids[j])) != (rank, made):
+                continue  # one of the two has been merged since
+            ids[i], ids[j], after[i] = made, -1, after[j]
+            if after[j] < n:
+                before[after[j]] = i
+            for left in (before[i], i):
+                if left >= 0 and after[left] < n and (rule := rules.get((ids[left], ids[after[left]]))):
+                    heapq.heappush(heap, (*rule, left))
+        return [t for t in ids if t >= 0]
+
     def propose(self, word: bytes) -> list[int]:
         """Longest tokens from the left."""
         out, i, n, tokens, longest = [], 0, len(word), self.tokens, self.longest

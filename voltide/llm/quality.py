@@ -89,11 +89,11 @@ class ByteNetwork:
 
     def _features(self, data: np.ndarray) -> np.ndarray:
         """As ``pooled``, for texts of any length in bounded memory, without positions."""
-        kinds, halves = symbols(data), []
-        step = HALF * 256
+        halves, step = [], HALF * 256
+        lead = WIDTH + LAGS[-1] + 5  # a symbol depends on the bytes before it
         for at in range(0, len(data), step):
-            low, high = max(0, at - WIDTH), min(len(data), at + step + WIDTH)
-            values = self.responses(kinds[low:high])[at - low : min(at + step, len(data)) - low]
+            low, high = max(0, at - lead), min(len(data), at + step + WIDTH)
+            values = self.responses(symbols(data[low:high]))[at - low : min(at + step, len(data)) - low]
             halves.append(np.maximum.reduceat(values, np.arange(0, len(values), HALF)))
         top = np.concatenate(halves)
         top = np.tanh(np.maximum(top[:-1], top[1:]) if len(top) > 1 else top)
