@@ -177,27 +177,22 @@ def write_tokens(coded: DataFrame, path: str) -> None:
     spark.createDataFrame(rows, "id long, bits long").coalesce(1).write.parquet(f"{path}/codes")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        book = Codebook(ids, lengths)
+        book, part, start = Codebook(ids, lengths), TaskContext.get().partitionId(), 0
         for batch in slices(batches, "ids"):
             rows = [np.frombuffer(x, "<u4") for x in batch.column("ids").to_pylist()]
             packed = [book.pack(x) for x in rows]
+            sizes = [len(x) for x in rows]
+            *starts, start = np.cumsum([start, *sizes]).tolist()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(x) for x in rows], pa.int64()), pa.array([m for _, m in packed], pa.list_(pa.int64())), pa.array([p for p, _ in packed], pa.binary())],
-                ["doc_id", "n", "checkpoints", "payload"],
+                [pa.array([part] * len(rows), pa.int64()), pa.array(starts, pa.int64()), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array([m for _, m in packed], pa.list_(pa.int64())), pa.array([p for p, _ in packed], pa.binary())],
+                ["part", "start", "doc_id", "n", "checkpoints", "payload"],
             )
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, start = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            ends = start + np.cumsum(batch.column("n").to_numpy())
-            starts = np.append(start, ends[:-1])[: len(ends)]
-            start = int(ends[-1]) if len(ends) else start
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ends), part, np.int64)), pa.array(starts, pa.int64()), *batch.columns], ["part", "start", *batch.schema.names])
-
-    columns = f"doc_id {kind}, n long, checkpoints array<long>, payload binary"
+    # Rows are packed once they are in order: Spark reads what it sorts twice, to find the ranges.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = coded.mapInArrow(pack, columns).repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "n", "payload")
-    ordered.mapInArrow(place, f"part long, start long, {columns}").write.option("compression", "uncompressed").parquet(f"{path}/blocks")
+    ordered = coded.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "ids")
+    packed = ordered.mapInArrow(pack, f"part long, start long, doc_id {kind}, n long, checkpoints array<long>, payload binary")
+    packed.write.option("compression", "uncompressed").parquet(f"{path}/blocks")
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
