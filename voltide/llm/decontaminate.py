@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltide.llm.staging import numbered, read, staged
+from voltide.llm.staging import free_name, numbered, read, staged
 
 LONG = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5))  # word positions that a mask looks at, for items of STRETCH words or more
 SHORT = ((0, 1, 2, 3), (0, 1, 4, 5))  # the same for shorter items
@@ -91,10 +91,12 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 6) -
     Items of fewer than ``least_words`` words remove nothing: a short answer such as "Yes" stands
     in most documents, and says nothing about where they come from.
     """
-    rows = numbered(docs)
+    row = free_name(docs, "_row")
+    rows = numbered(docs, row)
     benchmark = benchmark.where(F.size(word_codes("text")) >= least_words)
-    found = leaks(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_row")).distinct()
-    return rows.join(found, "_row", "left_anti").select(docs.columns)
+    # Written first: Spark then knows that the ids are few, and leaves the texts where they are.
+    found = staged(leaks(rows.select(F.col(row).alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias(row)).distinct(), "leaking")
+    return rows.join(found, row, "left_anti").select(docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltide.llm.labelled import fit_linear
-from voltide.llm.staging import numbered, read, slices, staged
+from voltide.llm.staging import free_name, numbered, read, slices, staged
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -169,14 +169,15 @@ def redacted(docs: DataFrame) -> DataFrame:
     Overlapping spans become one mark, named after the first.  ``n_chars`` follows the new
     text where the table has it.
     """
-    rows = numbered(docs)
-    found = personal_data(rows.select(F.col("_row").alias("doc_id"), "text")).where((F.size("fixed") > 0) | (F.size("added") > 0))
-    spans = found.select(F.col("doc_id").alias("_row"), F.array_sort(F.transform(F.concat("fixed", "added"), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))).alias("_spans"))
+    row, marks = free_name(docs, "_row"), free_name(docs, "_spans")
+    rows = numbered(docs, row)
+    found = personal_data(rows.select(F.col(row).alias("doc_id"), "text")).where((F.size("fixed") > 0) | (F.size("added") > 0))
+    spans = found.select(F.col("doc_id").alias(row), F.array_sort(F.transform(F.concat("fixed", "added"), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))).alias(marks))
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             texts = batch.column("text").to_pylist()
-            for i, spans in enumerate(batch.column("_spans").to_pylist()):
+            for i, spans in enumerate(batch.column(marks).to_pylist()):
                 if spans:
                     out, at = [], 0
                     for s in spans:
@@ -185,9 +186,9 @@ def redacted(docs: DataFrame) -> DataFrame:
                         at = max(at, s["end"])
                     texts[i] = "".join(out) + texts[i][at:]
             place = batch.schema.get_field_index("text")
-            yield batch.set_column(place, "text", pa.array(texts, pa.string())).drop_columns(["_spans"])
+            yield batch.set_column(place, "text", pa.array(texts, pa.string())).drop_columns([marks])
 
-    masked = rows.join(spans, "_row", "left").select(*docs.columns, "_spans").mapInArrow(mask, docs.schema)
+    masked = rows.join(spans, row, "left").select(*docs.columns, marks).mapInArrow(mask, docs.schema)
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else masked
 
 

@@ -53,12 +53,20 @@ def release_shuffles(spark: SparkSession) -> None:
         time.sleep(0.3)  # the objects are let go in the background
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number ``_row`` for each row, written so that every later read finds the same.
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, behind as many underscores as it takes for no column of ``docs`` to have it."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def numbered(docs: DataFrame, name: str = "_row") -> DataFrame:
+    """``docs`` with a number ``name`` for each row, written so that every later read finds the same.
 
     Decisions come back to their rows by it: ids can be null, or shared by different texts.
     """
-    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    return staged(docs.withColumn(name, F.monotonically_increasing_id()), "rows")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
