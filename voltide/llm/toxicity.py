@@ -26,6 +26,7 @@ EXAMPLES = 50_000  # rows of vote counts that train the linear classifier, about
 STEMS = (4, 5, 6, 7, 0)  # bytes of a word's beginning; 0 is the whole word
 EVIDENCE = 18.0  # likelihood ratio statistic from which a beginning enters a lexicon
 GRADES = (3, 30, 300)  # how many times more often it occurs in toxic rows, at least, in each lexicon
+TEXT_BYTES = 1_000_000  # text hashed at a time, which takes up to a hundred times as much memory
 THRESHOLD = 0.7  # score from which a document counts as toxic
 
 # Common English insults.
@@ -64,14 +65,21 @@ def _known(hashes: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
     return lexicon[np.minimum(np.searchsorted(lexicon, hashes), len(lexicon) - 1)] == hashes
 
 
+def _once_a_text(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """The hashes without those that came before in the same text."""
+    order = np.lexsort((hashes, text))
+    hashes, text = hashes[order], text[order]
+    return hashes[np.append(True, (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1]))[: len(hashes)]]
+
+
 def document_counts(rows: DataFrame, only: np.ndarray | None) -> DataFrame:
     """``stem, n``: in how many texts each word beginning occurs, of all or of those in ``only``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_BYTES):
             found, text = stems(batch.column("text").to_pylist())
-            pairs = [np.unique(np.stack([text[k].astype(np.uint64), row[k]], 1), axis=0)[:, 1] for row in found if (k := _known(row, only) if only is not None else row > 0).any()]
-            stem, n = np.unique(np.concatenate(pairs) if pairs else np.zeros(0, np.uint64), return_counts=True)
+            each = [_once_a_text(row[k], text[k]) for row in found for k in [_known(row, only) if only is not None else row > 0]]
+            stem, n = np.unique(np.concatenate(each), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(stem.view(np.int64)), pa.array(n.astype(np.int64))], ["stem", "n"])
 
     return rows.select("text").mapInArrow(run, "stem long, n long").groupBy("stem").agg(F.sum("n").alias("n"))
@@ -120,7 +128,7 @@ def votes(docs: DataFrame, lexicon: tuple[np.ndarray, np.ndarray], *keep: str) -
     pure = lexicon[0][lexicon[1] == len(GRADES)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_BYTES):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             found, text = stems(texts)
             count = lambda hit: np.bincount(text[hit], minlength=len(texts)).astype(np.int64)
