@@ -25,6 +25,7 @@ from voltide.llm.staging import read, slices, tokenizer_file
 # The split rule of byte-level vocabularies: contractions, letters, digits, signs, white space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NEVER = np.int64(1) << 40
+TEXT_BYTES = 1_000_000  # text encoded at a time, which takes some thirty times as much memory
 LONG = 40  # bytes from which a word is merged with a heap; shorter ones are faster without
 _NO_RULE = (1 << 40, 0)
 
@@ -187,7 +188,7 @@ def encode_and_decode(docs: DataFrame, spec: str, key: str = "doc_id", text: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, pieces = load(spec)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_BYTES):
             found = pieces.encode(batch.column("text").to_pylist())
             ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
             ids = np.frombuffer(b"".join(found), "<u4").astype(np.int32)

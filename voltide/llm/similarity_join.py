@@ -20,7 +20,7 @@ therefore built over neighbourhoods that provably hold both sides of every link:
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -36,7 +36,8 @@ RECUTS = 16  # new hashes tried before thin segments are used as well
 DIMS = 256  # groups of shingles, the coordinates of a vector
 LEAF = 16  # children of a tree node
 TEXT_BYTES = 2_000_000  # text hashed at a time, which takes some forty times as much memory
-BLOCK_CHARS = 2_000_000  # text in one tree; larger neighbourhoods are joined block by block
+BLOCK_CHARS = 8_000_000  # text in one tree; larger neighbourhoods are joined block by block
+PASSES = 2  # shares of the segment keys shuffled one after the other, each on the disk by itself
 BROADCAST_IDS = 1_000_000  # ids sent to every task at most; beyond that the texts are shuffled
 
 
@@ -106,9 +107,10 @@ def fingerprint(shingles: np.ndarray) -> tuple[int, int]:
     return int(shingles.sum(dtype=np.uint64)), int(mix(shingles ^ np.uint64(77)).sum(dtype=np.uint64))
 
 
-def keyed(docs: DataFrame, words: int, percent: int) -> DataFrame:
+def keyed(docs: DataFrame, words: int, percent: int, share: int = 0, shares: int = 1) -> DataFrame:
     """``doc_id, key`` for each segment by which a document may meet others.
 
+    Of ``shares`` parts of all possible keys, only those in part ``share`` are returned.
     A set already met by the task has no keys again, which thins out large groups of copies
     before they are shuffled.
     """
@@ -119,7 +121,8 @@ def keyed(docs: DataFrame, words: int, percent: int) -> DataFrame:
             keys = []
             for s in shingle_sets(batch.column("text").to_pylist(), words):
                 mark = fingerprint(s)
-                keys.append(None if mark in seen else segment_keys(s, percent).view(np.int64))
+                found = None if mark in seen else segment_keys(s, percent)
+                keys.append(None if found is None else found[found % np.uint64(shares) == share].view(np.int64))
                 if len(seen) < 500_000:
                     seen.add(mark)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "keys"])
@@ -189,45 +192,67 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     # Whoever shares a segment meets the first document that has it.  There are hundreds of keys
-    # for each document, so they go straight into the shuffle and are never stored.
+    # for each document, so they go straight into the shuffle, a share at a time, and are never stored.
     lowest = F.min("doc_id").over(Window.partitionBy("key"))
-    met = staged(keyed(docs, words, percent).select(F.col("doc_id").alias("a"), lowest.alias("b")).where("a > b").distinct(), "met")
-    release_shuffles(met.sparkSession)
+    parts = []
+    for share in range(PASSES):
+        keys = keyed(docs, words, percent, share, PASSES)
+        parts.append(staged(keys.select(F.col("doc_id").alias("a"), lowest.alias("b")).where("a > b").distinct(), "met"))
+        del keys
+        release_shuffles(docs.sparkSession)
+    met = reduce(DataFrame.union, parts)
     sets = staged(describe(docs, words), "sets")
     same = sets.where("n > 0").groupBy("n", "s1", "s2").agg(F.min("doc_id").alias("first"))
     members = staged(sets.where("n > 0").select("doc_id", "n", "s1", "s2").join(same, ["n", "s1", "s2"]).select("doc_id", "n", "first"), "members").distinct()
     first = members.select(F.col("doc_id"), "first")
     met = met.join(first.toDF("a", "a1"), "a").join(first.toDF("b", "b1"), "b").select(F.col("a1").alias("a"), F.col("b1").alias("b"))
-    hoods = components(met)
+    hoods = components(met).join(members.select(F.col("doc_id").alias("id"), "n"), "id")
     linked = staged(verified(docs, hoods, words, percent), "links")
+    release_shuffles(docs.sparkSession)
     groups = components(linked).toDF("first", "linked")
     found = members.join(groups, "first", "left").select("doc_id", F.coalesce("linked", "first").alias("component_id")).distinct()
     return sets.select("doc_id", F.col("n").alias("n_shingles")).join(found, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def verified(docs: DataFrame, hoods: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links ``a, b`` inside the neighbourhoods ``hoods`` (``id``, ``component``), one tree each.
+    """Links ``a, b`` inside the neighbourhoods ``hoods`` (``id``, ``component``, ``n`` shingles), one tree each.
 
-    A neighbourhood with more text than one tree should hold is dealt into blocks, and every
-    pair of its blocks is joined by a task of its own.
+    A neighbourhood with more text than one tree should hold is dealt into blocks of about
+    equal set sizes.  Every pair of blocks whose sizes allow a link is joined by a task of its own.
     """
     hoods = staged(hoods, "hoods")
     ids = F.broadcast(hoods) if hoods.count() <= BROADCAST_IDS else hoods
     texts = staged(docs.join(ids.withColumnRenamed("id", "doc_id"), "doc_id"), "texts")
-    blocks = texts.groupBy("component").agg(F.ceil(F.sum(F.length("text")) / F.lit(BLOCK_CHARS)).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    dealt = texts.join(blocks, "component").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    release_shuffles(docs.sparkSession)
+    # The larger of two linked sets has at most 100 / percent times the size of the smaller one,
+    # so that their levels differ by one at most.
+    level = F.floor(F.log("n") / F.lit(np.log(100.001 / min(percent, 99))))
+    chars = texts.groupBy("component", level.alias("level")).agg(F.sum(F.length("text")).alias("chars"))
+    whole = chars.groupBy("component").agg((F.sum("chars") <= BLOCK_CHARS).alias("whole"))
+    blocks = chars.join(whole, "component").groupBy("component", F.when(F.col("whole"), 0).otherwise(F.col("level")).alias("level"), "whole").agg(F.ceil(F.sum("chars") / F.lit(BLOCK_CHARS)).alias("blocks"))
+    blocks = staged(blocks, "blocks")
+    near = blocks.select("component", F.col("level").alias("to"), F.col("blocks").alias("others"), F.explode(F.array(*(F.col("level") + k for k in (-1, 0, 1)))).alias("level"))
+    near = blocks.join(near, ["component", "level"]).groupBy("component", "level", "whole", "blocks").agg(F.collect_list(F.struct("to", "others")).alias("near"))
+    number = lambda at, block: at * F.lit(1_000_000) + block
+    dealt = texts.withColumn("at", level).join(near, "component").where(F.col("whole") | (F.col("at") == F.col("level")))
+    dealt = dealt.withColumn("own", number(F.col("level"), F.pmod(F.xxhash64("doc_id"), F.col("blocks"))))
+    others = F.flatten(F.transform("near", lambda x: F.transform(F.sequence(F.lit(0).cast("long"), x["others"] - 1), lambda block: number(x["to"], block))))
+    dealt = dealt.withColumn("other", F.explode(others))
     dealt = dealt.select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "doc_id", "text")
     # One key for all three, or the pairs of a large neighbourhood would share a task.
     dealt = dealt.withColumn("pair", F.concat_ws(":", "component", "i", "j")).drop("component")
 
+    def hashed(texts: list[str]) -> list[np.ndarray]:
+        rows = slices([pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])], "text", TEXT_BYTES)
+        return [s for some in rows for s in shingle_sets(some.column("text").to_pylist(), words)]
+
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("doc_id").drop_duplicates("doc_id")
         i, j = rows["i"].iloc[0], rows["j"].iloc[0]
         left = rows[rows["own"] == i]
         right = rows[rows["own"] == j] if i != j else rows[:0]
         ids = np.concatenate([left["doc_id"], right["doc_id"]]).astype(np.int64)
-        found = links(shingle_sets(left["text"].tolist(), words), shingle_sets(right["text"].tolist(), words) or None, percent) if len(left) and (i == j or len(right)) else []
+        found = links(hashed(left["text"].tolist()), hashed(right["text"].tolist()) or None, percent) if len(left) and (i == j or len(right)) else []
         return pd.DataFrame({"a": ids[[x for x, _ in found]], "b": ids[[y for _, y in found]]}) if found else pd.DataFrame({"a": [], "b": []}, dtype="int64")
 
     return dealt.groupBy("pair").applyInPandas(join, "a long, b long")
