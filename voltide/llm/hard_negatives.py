@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voltide.llm.pivot_search import choose_pivots, distances, matrix
+from voltide.llm.pivot_search import choose_pivots, distances, matrix, visiting
 from voltide.llm.staging import read, staged
 
 SCALE = 256  # components are compared as floor(SCALE * x)
@@ -189,12 +189,14 @@ class WindowIndex:
                     yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tree.descend(matrix(batch.column("v")))[0].astype(np.int64))], [*_SEARCH, "leaf"])
 
         def others(batches):
+            def find(batch):
+                v = matrix(batch.column("v"))
+                q, leaf = tree.visits(v, batch.column("low").to_numpy(), batch.column("high").to_numpy())
+                new = leaf != tree.descend(v)[0][q]
+                return q[new], pa.RecordBatch.from_arrays([pa.array(leaf[new].astype(np.int64))], ["leaf"])
+
             for batch in batches:
-                if batch.num_rows:
-                    v = matrix(batch.column("v"))
-                    q, leaf = tree.visits(v, batch.column("low").to_numpy(), batch.column("high").to_numpy())
-                    new = leaf != tree.descend(v)[0][q]
-                    yield pa.RecordBatch.from_arrays([*batch.take(pa.array(q[new])).columns, pa.array(leaf[new].astype(np.int64))], [*_SEARCH, "leaf"])
+                yield from visiting(batch, find)
 
         queries = staged(queries.select(*_SEARCH), "searches")
         kinds = ", ".join(f"{c} {queries.schema[c].dataType.simpleString()}" for c in _SEARCH) + ", leaf long"

@@ -9,6 +9,8 @@ best score there rules out every other ring whose bound is lower.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,6 +24,8 @@ PIVOTS = 24
 RINGS = 6  # rings between the nearest and the farthest vectors of the sample
 BLOCK = 16_384  # vectors searched by one task at a time; larger rings are cut
 QUERIES = 4_096  # queries that meet them there
+VISITORS = 256  # queries whose further rings are looked up at a time
+VISITS = 4_096  # of their visits sent on at a time
 
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -30,6 +34,20 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
 
 
+def visiting(batch: pa.RecordBatch, find: Callable[[pa.RecordBatch], tuple[np.ndarray, pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch``, each once for every place that it has to visit.
+
+    ``find`` returns the positions of the rows to repeat and the columns that name the places.  A
+    query may visit thousands, each time with its whole vector, so few are repeated at a time.
+    """
+    for at in range(0, batch.num_rows, VISITORS):
+        some = batch.slice(at, VISITORS)
+        row, places = find(some)
+        for k in range(0, len(row), VISITS):
+            to = places.slice(k, VISITS)
+            yield pa.RecordBatch.from_arrays([*some.take(pa.array(row[k : k + VISITS])).columns, *to.columns], [*some.schema.names, *to.schema.names])
+
+
 def choose_pivots(vectors: np.ndarray, count: int = PIVOTS, passes: int = 8) -> np.ndarray:
     """Centres of the sample: spread out first, then moved to the middle of their vectors."""
     if not len(vectors):
@@ -134,19 +152,19 @@ def top_k(vectors: DataFrame, every: int = 20, k: int = 20, key: str = "vec_id",
 
     def expand(batches):
         """The rings of other pivots that may still hold a score as good as the query's k-th."""
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            data, own = matrix(batch.column("v")), batch.column("pivot").to_numpy()
+        def find(batch):
+            data, own = matrix(batch.column("v")), batch.column("own").to_numpy()
             away = distances(data, pivots)[:, center]
             gap = np.maximum(0, np.maximum(around[:, 2] - away, away - around[:, 3]) - 1e-6)
             bound = ((data * data).sum(1)[:, None] + around[:, 4] - gap**2) / 2 + 1e-3
             q, r = np.nonzero((bound >= batch.column("floor").to_numpy()[:, None]) & (center[None, :] != own[:, None]))
-            take = pa.array(q)
-            yield pa.RecordBatch.from_arrays([batch.column("query_id").take(take), batch.column("v").take(take), batch.column("floor").take(take), pa.array(center[r], pa.int64()), pa.array(around[r, 1].astype(np.int64))], ["query_id", "v", "floor", "pivot", "ring"])
+            return q, pa.RecordBatch.from_arrays([pa.array(center[r], pa.int64()), pa.array(around[r, 1].astype(np.int64))], ["pivot", "ring"])
+
+        for batch in batches:
+            yield from visiting(batch, find)
 
-    open_ = queries.join(floors, "query_id", "left").select("query_id", "v", "pivot", F.coalesce("floor", F.lit(float("-inf"))).alias("floor"))
-    others = search(open_.mapInArrow(expand, "query_id long, v array<double>, floor double, pivot long, ring long"))
+    open_ = queries.join(floors, "query_id", "left").select("query_id", "v", F.coalesce("floor", F.lit(float("-inf"))).alias("floor"), F.col("pivot").alias("own"))
+    others = search(open_.mapInArrow(expand, "query_id long, v array<double>, floor double, own long, pivot long, ring long"))
     ranked = home.union(others).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
