@@ -18,36 +18,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltide.session import cut
 from voltide.operators import realized as R
 from voltide.schemas import MINUTE_BARS, RV_COLUMNS
 from voltide.sources.sinks import write_table
-from voltide.sources.tables import read_parquet, read_partitions
+from voltide.sources.tables import backlog, read_parquet
 
 
 def _rv_batch(spark: SparkSession, state_path: str, out_path: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         sess = R.session_filter(R.epoch_normalize(batch)).withColumn("batch", F.lit(batch_id))
-        sess = cut(sess)
-        if sess.isEmpty():
+        # One task writes a day, or each would get a small file from every task.
+        write_table(sess.repartition("trade_date"), state_path, ["trade_date", "batch"])
+        stored = read_parquet(spark, state_path, sess.schema)
+        days = [r[0] for r in stored.where(F.col("batch") == batch_id).select("trade_date").distinct().collect()]
+        if not days:
             return
-        write_table(sess, state_path, ["trade_date", "batch"])
-        landed = read_partitions(spark, state_path, "trade_date", sess).drop("batch")
-        rets = R.log_returns(R.resample_close(landed))
+        rets = R.log_returns(R.resample_close(stored.where(F.col("trade_date").isin(days)).drop("batch")))
         rv = R.daily_rv(rets).select(*RV_COLUMNS)
-        write_table(rv, out_path, ["trade_date"])
+        write_table(rv.repartition("trade_date"), out_path, ["trade_date"])
 
     return run
 
 
 def start_rv_stream(spark: SparkSession, source: str, out_path: str, checkpoint: str,
-                    files_per_trigger: int = 1, glob: str | None = None):
+                    files_per_trigger: int | None = None, glob: str | None = None):
     """Start the stream over Parquet bar files in ``source``; returns the StreamingQuery.
 
-    Runs with ``availableNow``: it processes everything landed so far, one file per
-    micro-batch by default, then stops; schedule it again to pick up new files.
+    Runs with ``availableNow``: it processes everything landed so far, in large
+    micro-batches or in such of ``files_per_trigger`` files, then stops; schedule it again
+    to pick up new files.
     """
-    reader = spark.readStream.schema(MINUTE_BARS).option("maxFilesPerTrigger", files_per_trigger)
+    reader = backlog(spark, files_per_trigger).schema(MINUTE_BARS)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     stream = reader.parquet(source)
