@@ -6,8 +6,8 @@ Prices are undiscounted: no interest and no dividends.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,38 +32,53 @@ _DENOMINATOR = (
 _ROOT_TWO_PI = 2.506628274631
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _polynomial(x: Column, powers: tuple[float, ...]) -> Column:
-    out = F.lit(powers[0])
-    for c in powers[1:]:
-        out = out * x + c
-    return out
+def _cdf(x: np.ndarray) -> np.ndarray:
+    z = np.abs(x)
+    near = np.polyval(_NUMERATOR, z) / np.polyval(_DENOMINATOR, z)
+    far = 1 / (z + 1 / (z + 2 / (z + 3 / (z + 4 / (z + 0.65))))) / _ROOT_TWO_PI
+    tail = np.exp(-z * z / 2) * np.where(z < 7.07106781186547, near, far)  # probability beyond z
+    return np.where(x > 0, 1 - tail, tail)
 
 
 def normal_cdf(x: Column) -> Column:
     """The standard normal distribution function."""
 
-    def upper(z: Column) -> Column:  # probability beyond z >= 0
-        near = _polynomial(z, _NUMERATOR) / _polynomial(z, _DENOMINATOR)
-        far = F.lit(1.0) / (z + 1.0 / (z + 2.0 / (z + 3.0 / (z + 4.0 / (z + 0.65))))) / _ROOT_TWO_PI
-        return F.exp(-z * z / 2) * F.when(z < 7.07106781186547, near).otherwise(far)
+    @F.pandas_udf("double")
+    def cdf(v: pd.Series) -> pd.Series:
+        return pd.Series(_cdf(v.to_numpy(float)))
 
-    return _let(x, lambda v: _let(upper(F.abs(v)), lambda tail: F.when(v > 0, 1.0 - tail).otherwise(tail)))
+    return cdf(x)
 
 
-def _time_value(spot: Column, strike: Column, root_t: Column, vol: Column) -> Column:
+def _time_value(spot: np.ndarray, strike: np.ndarray, root_t: np.ndarray, vol: np.ndarray | float) -> np.ndarray:
     """Price at ``vol`` of the side that is out of the money, which has no intrinsic value."""
-    sign = F.when(strike >= spot, 1.0).otherwise(-1.0)
-    width = vol * root_t
-
-    def price(d: Column) -> Column:
-        return sign * (spot * normal_cdf(sign * (d + width / 2)) - strike * normal_cdf(sign * (d - width / 2)))
-
-    return _let(F.ln(spot / strike) / width, price)
+    sign, width = np.where(strike >= spot, 1.0, -1.0), vol * root_t
+    d = np.log(spot / strike) / width
+    return sign * (spot * _cdf(sign * (d + width / 2)) - strike * _cdf(sign * (d - width / 2)))
+
+
+def _solve(target: np.ndarray, spot: np.ndarray, strike: np.ndarray, root_t: np.ndarray) -> np.ndarray:
+    """Volatility at which the side out of the money costs ``target``; NaN outside the range."""
+    out = np.full(len(target), np.nan)
+    inside = (target > _time_value(spot, strike, root_t, MIN_VOL) + PRICE_EPS) & (target < _time_value(spot, strike, root_t, MAX_VOL) - PRICE_EPS)
+    at = np.flatnonzero(inside)
+    target, spot, strike, root_t = (x[at] for x in (target, spot, strike, root_t))
+    low, high, vol = np.full(len(at), MIN_VOL), np.full(len(at), MAX_VOL), np.full(len(at), 0.5)
+    for _ in range(STEPS):
+        here = _time_value(spot, strike, root_t, vol)
+        low, high = np.where(here < target, vol, low), np.where(here < target, high, vol)
+        d = np.log(spot / strike) / (vol * root_t) + vol * root_t / 2
+        vega = spot * root_t * np.exp(-d * d / 2) / _ROOT_TWO_PI
+        newton = vol + here * (np.log(target) - np.log(here)) / vega  # not finite at a price of 0
+        there = np.abs(newton - vol) < 1e-12
+        vol = np.where(there | (newton > low) & (newton < high), newton, (low + high) / 2)
+        done = there | (high - low < 1e-13)
+        out[at[done]] = vol[done]
+        at, target, spot, strike, root_t, low, high, vol = (x[~done] for x in (at, target, spot, strike, root_t, low, high, vol))
+        if not len(at):
+            break
+    out[at] = vol
+    return out
 
 
 def implied_vol(price: Column, call: Column, spot: Column, strike: Column, years: Column) -> Column:
@@ -71,36 +86,17 @@ def implied_vol(price: Column, call: Column, spot: Column, strike: Column, years
 
     Call and put of a strike differ by spot minus strike at any volatility, so every price is
     first turned into that of the side that is out of the money.  The root is searched with
-    Newton steps on the logarithm of the price, kept inside a bracket that each step narrows.
+    Newton steps on the logarithm of the price, kept inside a bracket that each step narrows,
+    for a batch of options at a time.
     """
     intrinsic = F.greatest(F.when(call, spot - strike).otherwise(strike - spot), F.lit(0.0))
-    given = F.struct((price - intrinsic).alias("target"), spot.alias("spot"), strike.alias("strike"), F.sqrt(years).alias("root_t"))
-
-    def solve(g: Column) -> Column:
-        value = lambda vol: _time_value(g["spot"], g["strike"], g["root_t"], vol)
-
-        def step(at: Column, _: Column) -> Column:
-            def narrowed(here: Column) -> Column:  # here: price at the present volatility
-                low = F.when(here < g["target"], at["vol"]).otherwise(at["low"])
-                high = F.when(here < g["target"], at["high"]).otherwise(at["vol"])
-                width = at["vol"] * g["root_t"]
-                d = F.ln(g["spot"] / g["strike"]) / width + width / 2
-                vega = g["spot"] * g["root_t"] * F.exp(-d * d / 2) / _ROOT_TWO_PI
-                newton = at["vol"] + F.try_divide(here * (F.ln(g["target"]) - F.ln(here)), vega)  # NULL at a price of 0
-                there = F.abs(newton - at["vol"]) < 1e-12  # the bracket closes on the root
-                return _let(F.struct(low.alias("low"), high.alias("high"), newton.alias("vol"), there.alias("there")), lambda n: F.struct(
-                    F.when(n["there"], n["vol"]).otherwise(n["low"]).alias("low"),
-                    F.when(n["there"], n["vol"]).otherwise(n["high"]).alias("high"),
-                    F.when(n["there"] | (n["vol"] > n["low"]) & (n["vol"] < n["high"]), n["vol"]).otherwise((n["low"] + n["high"]) / 2).alias("vol")))
-
-            done = at["high"] - at["low"] < 1e-13
-            return F.when(done, at).otherwise(_let(value(at["vol"]), narrowed))
-
-        start = F.struct(F.lit(MIN_VOL).alias("low"), F.lit(MAX_VOL).alias("high"), F.lit(0.5).alias("vol"))
-        inside = (g["target"] > value(F.lit(MIN_VOL)) + PRICE_EPS) & (g["target"] < value(F.lit(MAX_VOL)) - PRICE_EPS)
-        return F.when(inside, F.aggregate(F.sequence(F.lit(1), F.lit(STEPS)), start, step)["vol"])
-
-    return _let(given, solve)
+
+    @F.pandas_udf("double")
+    def solve(target: pd.Series, spot: pd.Series, strike: pd.Series, root_t: pd.Series) -> pd.Series:
+        with np.errstate(all="ignore"):
+            return pd.Series(_solve(*(x.to_numpy(float) for x in (target, spot, strike, root_t))))
+
+    return nan_to_null(solve(price - intrinsic, spot, strike, F.sqrt(years)))
 
 
 def iv_recompute(quotes: DataFrame) -> DataFrame:
