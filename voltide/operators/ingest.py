@@ -174,6 +174,16 @@ def _nulls_last(c: str) -> list[Column]:
     return [F.col(c).isNull().alias(f"n_{c}"), F.col(c).alias(f"v_{c}")]
 
 
+def spread(df: DataFrame, *key: str | Column) -> DataFrame:
+    """``df`` dealt over the session's shuffle partitions by ``key``, for an aggregate that comes next.
+
+    A task that reads 128 MB of compressed Parquet may meet ten million rows, and an aggregate
+    there would hold them all.  Copies of a key meet only if one task read them, so a key with
+    very many copies is still combined by many tasks.
+    """
+    return df.repartition(*key, F.spark_partition_id())
+
+
 def keep_first(df: DataFrame, key: list[str], order: list[str], columns: list[str]) -> DataFrame:
     """One row per ``key``: the smallest by ``order`` (each ascending, NULLs last).
 
@@ -186,7 +196,7 @@ def keep_first(df: DataFrame, key: list[str], order: list[str], columns: list[st
     rest = [c for c in columns if c not in order and c not in key]
     fields = [f for c in order + rest for f in _nulls_last(c)]
     groups = [F.col(k).alias(f"k_{i}") for i, k in enumerate(key)]
-    best = df.groupBy(*groups).agg(F.min(F.struct(*fields)).alias("best"))
+    best = spread(df, *key).groupBy(*groups).agg(F.min(F.struct(*fields)).alias("best"))
     out = []
     for c in columns:
         out.append(F.col(f"k_{key.index(c)}").alias(c) if c in key else F.col("best")[f"v_{c}"].alias(c))
