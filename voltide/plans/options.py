@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltide.operators import curves as C
 from voltide.operators import outcomes as O
@@ -41,5 +42,7 @@ def premium_backtest(spark: SparkSession, root: str, out_path: str | None = None
     out_path = out_path or scratch_path(spark, "premiums")
     atm = cut(curves.atm_vol(spark, root))  # read by both sides
     ranks = C.iv_rank_1y(C.constant_maturity_atm(atm).where("tenor_days = 30"))
-    write_by_year(cut(O.signals_with_outcomes(O.implied_vs_outcome(atm, read_quotes(spark, root)), ranks)), out_path, scope=True)
-    return O.premium_by_band(read_parquet(spark, out_path))
+    matched = cut(O.signals_with_outcomes(O.implied_vs_outcome(atm, read_quotes(spark, root)), ranks))
+    write_by_year(matched, out_path, scope=True)
+    # With its schema, since a table without rows has no file to tell it.
+    return O.premium_by_band(read_parquet(spark, out_path, matched.withColumn("year", F.year("c_date")).schema))
