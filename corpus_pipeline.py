@@ -10,19 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltide.llm import byte_pairs, decontaminate, personal_data, similarity_join, toxicity
-from voltide.llm.staging import free_name, numbered, read, staged, tokenizer_file
+from voltide.llm.staging import few, free_name, numbered, read, staged, tokenizer_file
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the toxicity classifier doesn't reject.
-
-    A score depends on the text alone, so decisions come back by the text's hash.
-    """
-    digest = F.sha2(F.col("text").cast("binary"), 256)
-    scored = toxicity.score(docs.select("doc_id", "text", digest.alias("digest")), read(spark, root, "labels"), keep=("digest",))
-    # Written first: Spark then knows that the rejected ones are few, and leaves the texts where they are.
-    toxic = staged(scored.where("predicted = 1").select("digest").distinct(), "toxic")
-    return docs.join(toxic, digest == toxic["digest"], "left_anti")
+    """Documents that the toxicity classifier doesn't reject."""
+    return toxicity.without_toxic(docs, read(spark, root, "labels"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -36,8 +29,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     groups = similarity_join.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), words=5, percent=80)
     members = groups.select(F.col("doc_id").alias(row), "component_id").join(rows.select(row, "doc_id"), row)
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.col(row).alias("row"))
-    first = staged(members.groupBy("component_id").agg(F.min(order)["row"].alias(row)).select(row), "kept")
-    return rows.join(first, row, "left_semi").select(docs.columns)
+    first = members.groupBy("component_id").agg(F.min(order)["row"].alias(row))
+    others = staged(groups.select(F.col("doc_id").alias(row)).join(first, row, "left_anti"), "copies")
+    return rows.join(few(others), row, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

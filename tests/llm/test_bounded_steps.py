@@ -6,7 +6,9 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from voltide.llm import pivot_search, similarity_join
 
 
@@ -33,6 +35,28 @@ def test_large_neighbourhoods_keep_all_links(spark, monkeypatch):
     assert found == {i: i - i % 3 for i in range(120)}
 
 
+def test_a_common_passage_makes_no_neighbours(spark, monkeypatch):
+    hoods, verified = [], similarity_join.verified
+    monkeypatch.setattr(similarity_join, "verified", lambda docs, found, *rest: hoods.append(found) or verified(docs, found, *rest))
+    similarity_join.near_duplicates(texts(spark).where("doc_id >= 60"), 5, 80).collect()
+    sizes = [r["count"] for r in hoods[0].groupBy("component").count().collect()]
+    assert len(sizes) > 10 and max(sizes) <= 12
+
+
+def test_stages_leave_texts_where_they_are(spark, workdir):
+    root, docs = f"{workdir}/stay", texts(spark).withColumn("text", F.concat("text", F.lit(" a@b.example")))
+    docs.select("doc_id", F.lit(0).alias("toxic")).write.parquet(f"{root}/labels.parquet")
+    docs.selectExpr("doc_id as item_id", "text").limit(1).write.parquet(f"{root}/benchmark.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        for _, stage in corpus_pipeline.STAGES:
+            plan = stage(spark, docs.localCheckpoint(), root)._jdf.queryExecution().executedPlan().toString()
+            assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_visits_are_sent_on_in_pieces():
     batch = pa.RecordBatch.from_arrays([pa.array(range(600))], ["query"])
     every = lambda some: (np.repeat(np.arange(some.num_rows), 50), pa.RecordBatch.from_arrays([pa.array(np.tile(np.arange(50), some.num_rows))], ["leaf"]))

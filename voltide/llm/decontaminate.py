@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltide.llm.staging import free_name, numbered, read, staged
+from voltide.llm.staging import few, free_name, numbered, read, staged
 
 LONG = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5))  # word positions that a mask looks at, for items of STRETCH words or more
 SHORT = ((0, 1, 2, 3), (0, 1, 4, 5))  # the same for shorter items
@@ -73,7 +73,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = windows(texts.select("doc_id", word_codes("text").alias("codes")), used, "doc_id").join(known, "seed")
     placed = staged(hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct(), "hits")
 
-    held = texts.join(placed.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", word_codes("text").alias("words"))
+    held = texts.join(few(placed.select("doc_id").distinct()), "doc_id", "left_semi").select("doc_id", word_codes("text").alias("words"))
     pairs = staged(held, "held").join(placed, "doc_id").join(items, "item_id")
     first = F.greatest(F.lit(0), -F.col("shift"))
     length = F.least(F.size("codes"), F.size("words") - F.col("shift")) - first
@@ -94,9 +94,8 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 6) -
     row = free_name(docs, "_row")
     rows = numbered(docs, row)
     benchmark = benchmark.where(F.size(word_codes("text")) >= least_words)
-    # Written first: Spark then knows that the ids are few, and leaves the texts where they are.
     found = staged(leaks(rows.select(F.col(row).alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias(row)).distinct(), "leaking")
-    return rows.join(found, row, "left_anti").select(docs.columns)
+    return rows.join(few(found), row, "left_anti").select(docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

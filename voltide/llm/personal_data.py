@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltide.llm.labelled import fit_linear
-from voltide.llm.staging import free_name, numbered, read, slices, staged
+from voltide.llm.staging import read, slices, staged
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -91,6 +91,22 @@ def votes(text: str, start: int, end: int, kind: str) -> list[int]:
     ]
 
 
+def text_spans(text: str | None) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int, list[int]]]]:
+    """``kind, start, end`` of the fixed patterns, and the same of each other candidate with its labelers' votes."""
+    if not text or not _HINT.search(text) and not re.search(r"[A-Za-z0-9_\-]{20}", text):
+        return [], []
+    own = fixed_spans(text)
+    taken = sorted((a, b) for _, a, b in own)
+    starts = np.array([a for a, _ in taken], np.int64)
+    ends = np.maximum.accumulate(np.array([b for _, b in taken], np.int64)) if taken else starts
+    found = []
+    for m in CANDIDATES.finditer(text):
+        a, b = m.span()
+        if not (n := int(np.searchsorted(starts, b))) or ends[n - 1] <= a:
+            found.append((m.lastgroup, a, b, votes(text, a, b, m.lastgroup)))
+    return [(KINDS[k], a, b) for k, a, b in own], found
+
+
 def find_spans(docs: DataFrame) -> DataFrame:
     """Per document: ``fixed`` spans and further ``candidates`` with their labelers' votes."""
 
@@ -99,21 +115,9 @@ def find_spans(docs: DataFrame) -> DataFrame:
         for batch in slices(batches, "text"):
             fixed, more = [], []
             for text in batch.column("text").to_pylist():
-                if not text or not _HINT.search(text) and not re.search(r"[A-Za-z0-9_\-]{20}", text):
-                    fixed.append([])
-                    more.append([])
-                    continue
-                own = fixed_spans(text)
-                taken = sorted((a, b) for _, a, b in own)
-                fixed.append([{"kind": KINDS[k], "start": a, "end": b, "votes": None} for k, a, b in own])
-                starts = np.array([a for a, _ in taken], np.int64)
-                ends = np.maximum.accumulate(np.array([b for _, b in taken], np.int64)) if taken else starts
-                found = []
-                for m in CANDIDATES.finditer(text):
-                    a, b = m.span()
-                    if not (n := int(np.searchsorted(starts, b))) or ends[n - 1] <= a:
-                        found.append({"kind": m.lastgroup, "start": a, "end": b, "votes": votes(text, a, b, m.lastgroup)})
-                more.append(found)
+                own, found = text_spans(text)
+                fixed.append([{"kind": k, "start": a, "end": b, "votes": None} for k, a, b in own])
+                more.append([{"kind": k, "start": a, "end": b, "votes": v} for k, a, b, v in found])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(fixed, pa.list_(span)), pa.array(more, pa.list_(span))], ["doc_id", "fixed", "candidates"])
 
     kind, span = docs.schema["doc_id"].dataType.simpleString(), "array<struct<kind string, start long, end long, votes array<long>>>"
@@ -138,6 +142,21 @@ def reliabilities(patterns: np.ndarray, seen: np.ndarray, passes: int = 50) -> n
     return truth
 
 
+def learn_weights(found: DataFrame) -> list[float] | None:
+    """The classifier's weight for each labeler's yes, then for each one's no, and the constant.
+
+    ``found`` is the result of ``find_spans``; without any candidate there is nothing to learn.
+    """
+    spans = found.select(F.explode("candidates").alias("s")).select("s.votes")
+    patterns = spans.groupBy("votes").count().orderBy("votes").collect()  # at most 3**9, in practice a few dozen
+    if not patterns:
+        return None
+    table, seen = np.array([r["votes"] for r in patterns], np.int64), np.array([r["count"] for r in patterns], float)
+    truth = reliabilities(table, seen)
+    copies = np.maximum(1, np.round(seen * min(1.0, EXAMPLES / seen.sum()))).astype(int)
+    return fit_linear(np.repeat(np.column_stack([table == 1, table == -1]), copies, axis=0), np.repeat(truth, copies)).tolist()
+
+
 def personal_data(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``): ``fixed`` and ``added`` spans.
 
@@ -146,20 +165,11 @@ def personal_data(docs: DataFrame) -> DataFrame:
     these never overlap a fixed one.  Null and empty texts have none.  Repeated rows stay
     repeated; other columns are ignored.
     """
-    found = staged(find_spans(docs), "spans")
-    spans = found.select(F.explode("candidates").alias("s")).select("s.votes")
-    patterns = spans.groupBy("votes").count().orderBy("votes").collect()  # at most 3**9, in practice a few dozen
-    chosen = F.lit(False)
-    if patterns:
-        table, seen = np.array([r["votes"] for r in patterns], np.int64), np.array([r["count"] for r in patterns], float)
-        truth = reliabilities(table, seen)
-        copies = np.maximum(1, np.round(seen * min(1.0, EXAMPLES / seen.sum()))).astype(int)
-        weights = fit_linear(np.repeat(np.column_stack([table == 1, table == -1]), copies, axis=0), np.repeat(truth, copies)).tolist()
-        n = len(LABELERS)
-        value = lambda s: sum((F.when(s["votes"][i] == 1, weights[i]).when(s["votes"][i] == -1, weights[n + i]).otherwise(0.0) for i in range(n)), F.lit(weights[-1]))
-        chosen = lambda s: value(s) > 0
+    found, n = staged(find_spans(docs), "spans"), len(LABELERS)
+    weights = learn_weights(found)
+    value = lambda s: sum((F.when(s["votes"][i] == 1, weights[i]).when(s["votes"][i] == -1, weights[n + i]).otherwise(0.0) for i in range(n)), F.lit(weights[-1]))
     bare = lambda column: F.transform(column, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    added = F.filter("candidates", chosen) if patterns else F.col("candidates")
+    added = F.filter("candidates", lambda s: value(s) > 0) if weights else F.col("candidates")
     return found.select("doc_id", bare(F.col("fixed")).alias("fixed"), bare(added).alias("added"))
 
 
@@ -167,29 +177,33 @@ def redacted(docs: DataFrame) -> DataFrame:
     """``docs`` with every span of personal data in ``text`` replaced by its kind in brackets.
 
     Overlapping spans become one mark, named after the first.  ``n_chars`` follows the new
-    text where the table has it.
+    text where the table has it.  Texts are searched once to train the classifier and once to
+    be masked, so that neither they nor their spans are stored or shuffled in between.
     """
-    row, marks = free_name(docs, "_row"), free_name(docs, "_spans")
-    rows = numbered(docs, row)
-    found = personal_data(rows.select(F.col(row).alias("doc_id"), "text")).where((F.size("fixed") > 0) | (F.size("added") > 0))
-    spans = found.select(F.col("doc_id").alias(row), F.array_sort(F.transform(F.concat("fixed", "added"), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))).alias(marks))
+    weights, n = learn_weights(find_spans(docs.select(F.lit(0).alias("doc_id"), "text"))), len(LABELERS)
+
+    def accepted(votes: list[int]) -> bool:
+        value = weights[-1]
+        for i, vote in enumerate(votes):
+            value += weights[i] if vote == 1 else weights[n + i] if vote == -1 else 0.0
+        return value > 0
+
+    def masked(text: str | None) -> str | None:
+        fixed, more = text_spans(text)
+        out, at = [], 0
+        for start, end, kind in sorted([(a, b, k) for k, a, b in fixed] + [(a, b, k) for k, a, b, v in more if accepted(v)]):
+            if start >= at:
+                out += [text[at:start], f"[{kind.upper()}]"]
+            at = max(at, end)
+        return "".join([*out, text[at:]]) if out else text
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            texts = batch.column("text").to_pylist()
-            for i, spans in enumerate(batch.column(marks).to_pylist()):
-                if spans:
-                    out, at = [], 0
-                    for s in spans:
-                        if s["start"] >= at:
-                            out += [texts[i][at : s["start"]], f"[{s['kind'].upper()}]"]
-                        at = max(at, s["end"])
-                    texts[i] = "".join(out) + texts[i][at:]
-            place = batch.schema.get_field_index("text")
-            yield batch.set_column(place, "text", pa.array(texts, pa.string())).drop_columns([marks])
-
-    masked = rows.join(spans, row, "left").select(*docs.columns, marks).mapInArrow(mask, docs.schema)
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else masked
+            texts = pa.array(map(masked, batch.column("text").to_pylist()), pa.string())
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", texts)
+
+    found = docs.mapInArrow(mask, docs.schema)
+    return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else found
 
 
 def personal_spans(spark: SparkSession, root: str) -> DataFrame:

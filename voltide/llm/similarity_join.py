@@ -11,6 +11,9 @@ therefore built over neighbourhoods that provably hold both sides of every link:
 * Two linked documents differ in at most ``r`` shingles.  Cut the hash range into ``m > r``
   segments, and at least ``m - r`` segments agree exactly.  Documents with an equal segment
   meet by its hash; chains of such meetings are the neighbourhoods.
+* A phrase that many documents quote makes a few of their segments equal, and would chain
+  strangers into one neighbourhood that grows with the corpus.  Linked documents share ``k``
+  segments at least, so they still meet if each leaves out the ``k - 1`` most frequent ones.
 * Segments with few shingles would bring strangers together through a common phrase.  They
   are left out while fewer than ``m - r`` of a document's segments are that thin, which keeps
   an agreeing full one; other documents are cut anew with another hash.
@@ -30,7 +33,7 @@ from pyspark.sql import functions as F
 
 from voltide.llm.components import components
 from voltide.llm.shingles import mix, shingle_sets
-from voltide.llm.staging import read, release_shuffles, slices, staged
+from voltide.llm.staging import few, read, release_shuffles, slices, staged
 
 RECUTS = 16  # new hashes tried before thin segments are used as well
 DIMS = 256  # groups of shingles, the coordinates of a vector
@@ -38,7 +41,6 @@ LEAF = 16  # children of a tree node
 TEXT_BYTES = 2_000_000  # text hashed at a time, which takes some forty times as much memory
 BLOCK_CHARS = 8_000_000  # text in one tree; larger neighbourhoods are joined block by block
 PASSES = 2  # shares of the segment keys shuffled one after the other, each on the disk by itself
-BROADCAST_IDS = 1_000_000  # ids sent to every task at most; beyond that the texts are shuffled
 
 
 @lru_cache(4096)
@@ -70,9 +72,18 @@ def _segments(least: int, differ: int) -> tuple[int, int, int]:
             return m, m - differ - 1, thin
 
 
-def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the segments by which a document meets all documents it may link with."""
-    found = []
+def segment_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the segments by which a document meets all documents it may link with.
+
+    With each comes its ``cut``: band and hash in the upper 32 bits, and below them how many
+    segments of this cut the document shares with any partner that it has to meet there.
+    """
+    found, cuts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+
+    def add(keys: np.ndarray, place: int, shared: int) -> None:
+        found.append(keys)
+        cuts.append(np.full(len(keys), (place & 0x7FFFFFFF) << 32 | shared, np.int64))
+
     for band, m, allowed, thin in bands(len(shingles), percent):
         for cut in range(RECUTS + 1):
             h = shingles if not cut else np.sort(mix(shingles ^ np.uint64(cut)))
@@ -80,15 +91,18 @@ def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
             first = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
             sizes = np.diff(np.append(first, len(h)))
             full = sizes >= thin
-            tag = mix(np.array([band << 8 | cut], np.uint64))
+            place = band << 8 | cut
+            tag = mix(np.array([place], np.uint64))
             keys = mix(np.add.reduceat(mix(h), first) ^ mix(segment[first] ^ tag))
-            found.append(keys[full])
-            if m - int(full.sum()) <= allowed:
+            spare = allowed - (m - int(full.sum()))
+            # Whoever is cut anew only meets documents here that are not, and these know how much is shared.
+            add(keys[full], place, max(0, spare) + 1)
+            if spare >= 0:
                 break
         else:  # thin in every cut: meet by the thin and the empty segments too
-            found.append(keys[~full])
-            found.append(mix(np.setdiff1d(np.arange(m, dtype=np.uint64), segment) ^ tag))
-    return np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
+            add(keys[~full], place, 1)
+            add(mix(np.setdiff1d(np.arange(m, dtype=np.uint64), segment) ^ tag), place, 1)
+    return np.concatenate(found), np.concatenate(cuts)
 
 
 def describe(docs: DataFrame, words: int) -> DataFrame:
@@ -108,7 +122,7 @@ def fingerprint(shingles: np.ndarray) -> tuple[int, int]:
 
 
 def keyed(docs: DataFrame, words: int, percent: int, share: int = 0, shares: int = 1) -> DataFrame:
-    """``doc_id, key`` for each segment by which a document may meet others.
+    """``doc_id, key, cut`` for each segment by which a document may meet others.
 
     Of ``shares`` parts of all possible keys, only those in part ``share`` are returned.
     A set already met by the task has no keys again, which thins out large groups of copies
@@ -118,16 +132,40 @@ def keyed(docs: DataFrame, words: int, percent: int, share: int = 0, shares: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[tuple[int, int]] = set()
         for batch in slices(batches, "text", TEXT_BYTES):
-            keys = []
-            for s in shingle_sets(batch.column("text").to_pylist(), words):
+            rows, keys, cuts = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for row, s in enumerate(shingle_sets(batch.column("text").to_pylist(), words)):
                 mark = fingerprint(s)
-                found = None if mark in seen else segment_keys(s, percent)
-                keys.append(None if found is None else found[found % np.uint64(shares) == share].view(np.int64))
+                if mark not in seen:
+                    key, cut = segment_keys(s, percent)
+                    on = key % np.uint64(shares) == share
+                    keys.append(key[on])
+                    cuts.append(cut[on])
+                    rows.append((row, len(keys[-1])))
                 if len(seen) < 500_000:
                     seen.add(mark)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "keys"])
+            of = np.repeat(*np.array(rows, np.int64).reshape(-1, 2).T)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(of)), pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(cuts))], ["doc_id", "key", "cut"])
+
+    return docs.mapInArrow(run, "doc_id long, key long, cut long")
 
-    return docs.mapInArrow(run, "doc_id long, keys array<long>").select("doc_id", F.explode("keys").alias("key"))
+
+def meetings(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``a, b``: edges that connect all documents which may link.
+
+    There are hundreds of keys for each document, so they go straight into the shuffle, a share
+    at a time, and only those that several documents have are stored.
+    """
+    parts = []
+    for share in range(PASSES):
+        keys = keyed(docs, words, percent, share, PASSES).withColumn("holders", F.count("*").over(Window.partitionBy("key")))
+        parts.append(staged(keys.where("holders > 1"), "shared"))
+        del keys
+        release_shuffles(docs.sparkSession)
+    frequent = Window.partitionBy("doc_id", "cut").orderBy(F.desc("holders"), "key")
+    rare = reduce(DataFrame.union, parts).withColumn("place", F.row_number().over(frequent)).where("place >= (cut & 4294967295)")
+    # Whoever shares a segment meets the first document that has it.
+    lowest = F.min("doc_id").over(Window.partitionBy("key"))
+    return staged(rare.select(F.col("doc_id").alias("a"), lowest.alias("b")).where("a > b").distinct(), "met")
 
 
 class CountTree:
@@ -191,16 +229,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Repeated rows stay repeated.  Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    # Whoever shares a segment meets the first document that has it.  There are hundreds of keys
-    # for each document, so they go straight into the shuffle, a share at a time, and are never stored.
-    lowest = F.min("doc_id").over(Window.partitionBy("key"))
-    parts = []
-    for share in range(PASSES):
-        keys = keyed(docs, words, percent, share, PASSES)
-        parts.append(staged(keys.select(F.col("doc_id").alias("a"), lowest.alias("b")).where("a > b").distinct(), "met"))
-        del keys
-        release_shuffles(docs.sparkSession)
-    met = reduce(DataFrame.union, parts)
+    met = meetings(docs, words, percent)
     sets = staged(describe(docs, words), "sets")
     same = sets.where("n > 0").groupBy("n", "s1", "s2").agg(F.min("doc_id").alias("first"))
     members = staged(sets.where("n > 0").select("doc_id", "n", "s1", "s2").join(same, ["n", "s1", "s2"]).select("doc_id", "n", "first"), "members").distinct()
@@ -221,8 +250,7 @@ def verified(docs: DataFrame, hoods: DataFrame, words: int, percent: int) -> Dat
     equal set sizes.  Every pair of blocks whose sizes allow a link is joined by a task of its own.
     """
     hoods = staged(hoods, "hoods")
-    ids = F.broadcast(hoods) if hoods.count() <= BROADCAST_IDS else hoods
-    texts = staged(docs.join(ids.withColumnRenamed("id", "doc_id"), "doc_id"), "texts")
+    texts = staged(docs.join(few(hoods.withColumnRenamed("id", "doc_id")), "doc_id"), "texts")
     release_shuffles(docs.sparkSession)
     # The larger of two linked sets has at most 100 / percent times the size of the smaller one,
     # so that their levels differ by one at most.

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from voltide.session import scratch_path
 
+BROADCAST_IDS = 1_000_000  # ids sent to every task at most
+
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A landed table of the folder ``root``."""
@@ -53,6 +55,14 @@ def release_shuffles(spark: SparkSession) -> None:
         time.sleep(0.3)  # the objects are let go in the background
 
 
+def few(ids: DataFrame) -> DataFrame:
+    """``ids``, to be sent to every task if they are few enough.
+
+    Joined with them, texts stay where they are; with more, both sides are shuffled.
+    """
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def free_name(docs: DataFrame, name: str) -> str:
     """``name``, behind as many underscores as it takes for no column of ``docs`` to have it."""
     taken = {c.lower() for c in docs.columns}

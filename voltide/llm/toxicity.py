@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltide.llm.labelled import fit_linear, held_out, training_labels
@@ -123,7 +123,7 @@ def grades(found: np.ndarray, lexicon: np.ndarray, grade: np.ndarray) -> np.ndar
 
 
 def votes(docs: DataFrame, lexicon: tuple[np.ndarray, np.ndarray], *keep: str) -> DataFrame:
-    """``doc_id``, the columns ``keep`` and, for each voter, how often it found something in the whole text."""
+    """The columns ``keep`` and, for each voter, how often it found something in the whole text."""
     insults = np.sort(stems(INSULTS)[0][STEMS.index(0)])
     pure = lexicon[0][lexicon[1] == len(GRADES)]
 
@@ -137,10 +137,10 @@ def votes(docs: DataFrame, lexicon: tuple[np.ndarray, np.ndarray], *keep: str) -
             columns = [count(_known(row, pure)) for row in found] + [count(best == k) for k in range(1, len(GRADES))] + [count(_known(found[STEMS.index(0)], insults))]
             signs = [sum(map(t.count, "#$%&*@")) for t in texts]
             columns += [np.array([int(t.isupper()) for t in texts]), np.array([int(n > len(t) / 20) for n, t in zip(signs, texts)]), np.array([t.count("!") for t in texts])]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *(pa.array(c, pa.int64()) for c in columns)], [*kept, *VOTERS])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, keep), *(pa.array(c, pa.int64()) for c in columns)], [*keep, *VOTERS])
 
-    kept = ["doc_id", *keep]
-    return docs.select(*kept, "text").mapInArrow(run, ", ".join([*(f"{c} {docs.schema[c].dataType.simpleString()}" for c in kept), *(f"{v} long" for v in VOTERS)]))
+    read = keep if "text" in keep else (*keep, "text")
+    return docs.select(*read).mapInArrow(run, ", ".join([*(f"{c} {docs.schema[c].dataType.simpleString()}" for c in keep), *(f"{v} long" for v in VOTERS)]))
 
 
 class LabelModel:
@@ -188,17 +188,11 @@ class LabelModel:
         return 1 / (1 + np.exp(np.clip(log[:, 0] - log[:, 1], -500, 500)))
 
 
-def score(docs: DataFrame, labels: DataFrame, column: str = "toxic", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Per row of ``docs`` (``doc_id``, ``text``): ``held_out``, ``score`` and ``predicted``.
-
-    ``labels`` (``doc_id`` and a 0/1 ``column``) is read outside the held-out third alone.
-    Whole texts are scored; null and empty ones get the score of a text without any finding.
-    Without toxic or without clean labels only the general voters speak.  Repeated rows stay
-    repeated; of the other columns, those in ``keep`` are returned too.
-    """
+def learn(docs: DataFrame, labels: DataFrame, column: str) -> tuple[tuple[np.ndarray, np.ndarray], DataFrame, Column]:
+    """The lexicon, the votes on each row of ``docs``, and the score as an expression over votes."""
     taught = training_labels(labels, column, LABELS)
     lexicon = learn_lexicon(docs.select("doc_id", "text"), taught)
-    found = staged(votes(docs, lexicon, *keep), "votes")
+    found = staged(votes(docs, lexicon, "doc_id"), "votes")
 
     fires = [(F.col(v) > 0).cast("int").alias(v) for v in VOTERS]
     patterns = found.join(F.broadcast(taught), "doc_id", "left").select(*fires, "label").groupBy(*VOTERS).agg(F.count("*").alias("seen"), F.count_if(F.col("label") == 0).alias("clean"), F.count_if(F.col("label") == 1).alias("toxic"))
@@ -211,8 +205,31 @@ def score(docs: DataFrame, labels: DataFrame, column: str = "toxic", keep: tuple
     features = np.column_stack([counts > 0, np.log1p(counts)])
     weights = fit_linear(features, model.posterior((counts > 0).astype(int))).tolist()
     terms = [F.lit(w) * (F.col(v) > 0).cast("double") for v, w in zip(VOTERS, weights)] + [F.lit(w) * F.log1p(F.col(v)) for v, w in zip(VOTERS, weights[len(VOTERS) :])]
-    value = 1 / (1 + F.exp(-sum(terms, F.lit(weights[-1]))))
-    return found.select("doc_id", *keep, held_out().alias("held_out"), value.alias("score"), (value >= THRESHOLD).cast("int").alias("predicted"))
+    return lexicon, found, 1 / (1 + F.exp(-sum(terms, F.lit(weights[-1]))))
+
+
+def score(docs: DataFrame, labels: DataFrame, column: str = "toxic") -> DataFrame:
+    """Per row of ``docs`` (``doc_id``, ``text``): ``held_out``, ``score`` and ``predicted``.
+
+    ``labels`` (``doc_id`` and a 0/1 ``column``) is read outside the held-out third alone.
+    Whole texts are scored; null and empty ones get the score of a text without any finding.
+    Without toxic or without clean labels only the general voters speak.  Repeated rows stay
+    repeated; other columns are ignored.
+    """
+    _, found, value = learn(docs, labels, column)
+    return found.select("doc_id", held_out().alias("held_out"), value.alias("score"), (value >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, column: str = "toxic") -> DataFrame:
+    """``docs`` without the rows whose text ``score`` rejects; rows without a text stay.
+
+    Voters look at the texts a second time, which costs less than bringing decisions back to
+    the rows: a join would send every text through a shuffle.
+    """
+    lexicon, _, value = learn(docs, labels, column)
+    names = [c if c == "text" else f"column_{i}" for i, c in enumerate(docs.columns)]  # voters have names too
+    kept = votes(docs.toDF(*names), lexicon, *names).where(F.col("text").isNull() | (value < THRESHOLD))
+    return kept.select(*names).toDF(*docs.columns)
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
