@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from voltide.llm import byte_pairs, quality
+from voltide.llm import byte_pairs, quality, token_files
 from voltide.llm.staging import tokenizer_file
 
 
@@ -32,3 +32,32 @@ def test_text_in_stretches_has_the_features_of_the_whole():
     data = np.frombuffer(text.encode(), np.uint8)
     network = quality.ByteNetwork()
     assert np.allclose(network.pooled(data)[0], network._features(data), atol=1e-5)
+
+
+def test_pieces_are_given_to_the_library_together(monkeypatch):
+    spec = tokenizer_file("byte_bpe_50k.json")
+    texts = ["One  two\n three, Ünï 漢字 \t x<y  ", " a b", "", " \n c 'll d's 12 345 ", " ".join(f"w{i}é" for i in range(500))]
+    expected = [Tokenizer.from_str(spec).encode(t, add_special_tokens=False).ids for t in texts]
+    calls, whole = [], Tokenizer.encode_batch_fast
+
+    class Counting:
+        def __init__(self, inner):
+            self.inner = inner
+
+        def __getattr__(self, name):
+            return getattr(self.inner, name)
+
+        def encode_batch_fast(self, some, **options):
+            calls.append(len(some))
+            return whole(self.inner, some, **options)
+
+    monkeypatch.setattr(token_files, "_LOADED", {})
+    monkeypatch.setattr(token_files, "Tokenizer", type("Made", (), {"from_str": staticmethod(lambda s: Counting(Tokenizer.from_str(s)))}))
+    assert [np.frombuffer(x, "<u4").tolist() for x in token_files.load(spec).encode(texts)] == expected
+    assert sum(calls) < 60
+
+
+def test_squeezed_ids():
+    ids = np.arange(5_000, dtype="<u4").tobytes()
+    assert all(token_files.unsqueeze(token_files.squeeze(x)) == x for x in (ids, b""))
+    assert len(token_files.squeeze(ids)) < len(ids) * 0.8

@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import json
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltide.llm.pieces import PieceEncoder, special_ids
+from voltide.llm.pieces import PieceEncoder, cut_ids, special_ids
 from voltide.llm.staging import read, slices, tokenizer_file
 
 # The split rule of byte-level vocabularies: contractions, letters, digits, signs, white space.
@@ -145,7 +146,7 @@ class BytePairs:
         """Speculate on all words, verify all neighbours at once, merge only the failing words."""
         out = [self.propose(w) for w in words]
         sizes = np.fromiter(map(len, out), np.int64, len(out))
-        flat = np.fromiter((t for ids in out for t in ids), np.int64, int(sizes.sum()))
+        flat = np.fromiter(chain.from_iterable(out), np.int64, int(sizes.sum()))
         word_of = np.repeat(np.arange(len(out)), sizes)
         inside = np.flatnonzero(word_of[1:] == word_of[:-1])
         pairs, back = np.unique(flat[inside] * len(self.born) + flat[inside + 1], return_inverse=True)
@@ -155,10 +156,17 @@ class BytePairs:
         return out
 
     def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        return [np.frombuffer(ids, "<u4").tolist() for ids in self.piece_ids(pieces)]
+
+    def piece_ids(self, pieces: list[str], apart: bool = False) -> list[bytes]:
+        """Ids of each piece as little-endian unsigned 32-bit bytes, whether or not they stand ``apart``."""
         split = [[p] if p[:1] == " " and p[1:].isalpha() else WORDS.findall(p) for p in pieces]
         distinct = list({w for words in split for w in words})
-        ids = dict(zip(distinct, self.encode_words([w.encode() for w in distinct])))
-        return [ids[words[0]] if len(words) == 1 else [t for w in words for t in ids[w]] for words in split]
+        found = self.encode_words([w.encode() for w in distinct])
+        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        flat = np.fromiter(chain.from_iterable(found), np.int64, int(ends[-1]) if len(ends) else 0)
+        ids = dict(zip(distinct, cut_ids(flat, ends)))
+        return [ids[words[0]] if len(words) == 1 else b"".join([ids[w] for w in words]) for words in split]
 
     def decode(self, ids: list[int]) -> str:
         """Text of the ids; bytes that form no character become the replacement character."""
@@ -173,7 +181,7 @@ def load(spec: str) -> tuple[BytePairs, PieceEncoder]:
     if spec not in _LOADED:
         _LOADED.clear()
         pairs = BytePairs(spec)
-        _LOADED[spec] = pairs, PieceEncoder(pairs.encode_pieces, pairs.special)
+        _LOADED[spec] = pairs, PieceEncoder(pairs.piece_ids, pairs.special)
     return _LOADED[spec]
 
 

@@ -8,7 +8,7 @@ encoded once, and the text's ids joined from the pieces' ids at dictionary speed
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import regex
@@ -20,12 +20,14 @@ _VISIBLE = regex.compile(r"\S")
 class PieceEncoder:
     """Encodes texts to ids, as little-endian unsigned 32-bit bytes.
 
-    ``encode_new`` turns a list of distinct text pieces into one id sequence each.
+    ``encode_new`` turns a list of distinct text pieces into the ids of each, as such bytes.  It is
+    told whether all of them begin with a space before a visible character; the ids of such
+    pieces are the same where they stand behind each other in one text.
     ``special`` maps the strings that stand for one id wherever they occur.  Beyond
     ``keep`` remembered pieces the memory starts afresh.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], list], special: dict[str, int], keep: int = 700_000):
+    def __init__(self, encode_new: Callable[[list[str], bool], Iterable[bytes]], special: dict[str, int], keep: int = 700_000):
         self._new, self._keep = encode_new, keep
         self._special = {s: np.uint32(i).tobytes() for s, i in special.items()}
         self._split = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
@@ -69,7 +71,13 @@ class PieceEncoder:
                 known.update((p, None) for p in new if not _VISIBLE.match(p))
                 new = [p for p in new if known.get(p, p) is not None]
             if new:
-                known.update(zip(new, (np.asarray(ids, "<u4").tobytes() for ids in self._new([lead + p for p in new]))))
+                known.update(zip(new, self._new([lead + p for p in new], bool(lead))))
+
+
+def cut_ids(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """``ids`` as little-endian unsigned 32-bit bytes, cut at the positions ``ends``."""
+    flat, cuts = ids.astype("<u4").tobytes(), (4 * ends).tolist()
+    return [flat[i:j] for i, j in zip([0, *cuts], cuts)]
 
 
 def special_ids(spec: str) -> dict[str, int]:

@@ -23,12 +23,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from voltide.llm.pieces import PieceEncoder, special_ids
+from voltide.llm.pieces import PieceEncoder, cut_ids, special_ids
 from voltide.llm.staging import read, slices, staged, tokenizer_file
 from voltide.session import scratch_path
 
 LIMIT = 16  # longest code in bits, raised when the vocabulary needs more
 EVERY = 512  # ids between two checkpoints
+BYTES = {"ids": 8_000_000, "squeezed": 2_500_000}  # ids held at a time, by column
+ZSTD = pa.Codec("zstd", compression_level=1)
+JOINED = 50  # pieces given to the library as one text
 
 _LOADED: dict[str, PieceEncoder] = {}
 
@@ -41,26 +44,58 @@ def load(spec: str) -> PieceEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
-        def encode(pieces: list[str]) -> Iterator[list[int]]:
+        sizes = np.zeros(max(tokenizer.get_vocab().values()) + 1, np.int64)
+        for token, i in tokenizer.get_vocab().items():
+            sizes[i] = len(token)  # a letter of a byte-level token stands for one byte
+
+        def encode(pieces: list[str], apart: bool) -> Iterator[bytes]:
             for i in range(0, len(pieces), 20_000):  # the library's results are far larger than the ids
-                yield from (e.ids for e in tokenizer.encode_batch_fast(pieces[i : i + 20_000], add_special_tokens=False))
+                some = pieces[i : i + 20_000]
+                yield from apart and joined(some) or alone(some)
+
+        def alone(pieces: list[str]) -> list[bytes]:
+            return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+        def joined(pieces: list[str]) -> list[bytes] | None:
+            """Encode many pieces as one text, which takes half the time; None if ids don't end where pieces do."""
+            texts = ["".join(pieces[i : i + JOINED]) for i in range(0, len(pieces), JOINED)]
+            ids = np.concatenate([np.array(e.ids, np.int64) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+            reached, ends = np.cumsum(sizes[ids]), np.cumsum([len(p.encode()) for p in pieces])
+            last = np.searchsorted(reached, ends)
+            if reached[-1] != ends[-1] or (reached[last] != ends).any():
+                return None
+            return cut_ids(ids, last + 1)
 
         _LOADED[spec] = PieceEncoder(encode, special_ids(spec))
     return _LOADED[spec]
 
 
-def encode(docs: DataFrame, spec: str, end_id: int | None, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row: ``doc_id`` and ``ids`` (little-endian unsigned 32-bit), ending in ``end_id``."""
+def squeeze(ids: bytes) -> bytes:
+    """``ids`` compressed, behind their length."""
+    return len(ids).to_bytes(8, "little") + ZSTD.compress(ids, asbytes=True)
+
+
+def unsqueeze(data: bytes) -> bytes:
+    return ZSTD.decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
+
+
+def encode(docs: DataFrame, spec: str, end_id: int | None, key: str = "doc_id", text: str = "text", squeezed: bool = False) -> DataFrame:
+    """Per row: ``doc_id`` and ``ids`` (little-endian unsigned 32-bit), ending in ``end_id``.
+
+    With ``squeezed``, the ids are in a column of that name, compressed: what is only written
+    to token files takes less disk while it is put in order.
+    """
     end = b"" if end_id is None else np.uint32(end_id).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load(spec)
         for batch in slices(batches, "text"):
             found = [ids + end for ids in pieces.encode(batch.column("text").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "ids"])
+            found = map(squeeze, found) if squeezed else found
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", name])
 
-    kind = docs.schema[key].dataType.simpleString()
-    return docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, f"doc_id {kind}, ids binary")
+    kind, name = docs.schema[key].dataType.simpleString(), "squeezed" if squeezed else "ids"
+    return docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, f"doc_id {kind}, {name} binary")
 
 
 def id_counts(coded: DataFrame) -> DataFrame:
@@ -68,14 +103,16 @@ def id_counts(coded: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in batches:
-            n = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"))
+        for batch in slices(batches, name, BYTES[name]):
+            found = batch.column(0).to_pylist()
+            n = np.bincount(np.frombuffer(b"".join(map(unsqueeze, found) if name == "squeezed" else found), "<u4"))
             total = np.pad(total, (0, max(0, len(n) - len(total))))
             total[: len(n)] += n
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
-    return coded.select("ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    name = coded.columns[1]
+    return coded.select(name).mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def code_lengths(counts: np.ndarray, limit: int = LIMIT) -> np.ndarray:
@@ -169,7 +206,7 @@ def write_tokens(coded: DataFrame, path: str) -> None:
 
     The code table is collected: it has at most one row per id of the vocabulary.
     """
-    spark, kind = coded.sparkSession, coded.schema["doc_id"].dataType.simpleString()
+    spark, kind, name = coded.sparkSession, coded.schema["doc_id"].dataType.simpleString(), coded.columns[1]
     found = id_counts(coded).collect()
     ids = np.array([r.id for r in found], np.int64)
     lengths = code_lengths(np.array([r.n for r in found], np.int64))
@@ -178,8 +215,9 @@ def write_tokens(coded: DataFrame, path: str) -> None:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         book, part, start = Codebook(ids, lengths), TaskContext.get().partitionId(), 0
-        for batch in slices(batches, "ids"):
-            rows = [np.frombuffer(x, "<u4") for x in batch.column("ids").to_pylist()]
+        for batch in slices(batches, name, BYTES[name]):
+            found = batch.column(name).to_pylist()
+            rows = [np.frombuffer(x, "<u4") for x in (map(unsqueeze, found) if name == "squeezed" else found)]
             packed = [book.pack(x) for x in rows]
             sizes = [len(x) for x in rows]
             *starts, start = np.cumsum([start, *sizes]).tolist()
@@ -190,7 +228,7 @@ def write_tokens(coded: DataFrame, path: str) -> None:
 
     # Rows are packed once they are in order: Spark reads what it sorts twice, to find the ranges.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = coded.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "ids")
+    ordered = coded.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", name)
     packed = ordered.mapInArrow(pack, f"part long, start long, doc_id {kind}, n long, checkpoints array<long>, payload binary")
     packed.write.option("compression", "uncompressed").parquet(f"{path}/blocks")
 
@@ -222,7 +260,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 def token_file_digest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Encode the documents into token files and return each one's place, size and checksum,
     computed from the files as read back."""
-    coded = encode(read(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json", folder), end_id=2)
+    coded = encode(read(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json", folder), end_id=2, squeezed=True)
     path = scratch_path(spark, "tokens")
     write_tokens(staged(coded, "ids"), path)
     return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
