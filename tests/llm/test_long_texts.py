@@ -18,6 +18,7 @@ def test_long_words_equal_the_library(letters):
     expected = [e.ids for e in Tokenizer.from_str(spec).encode_batch(words, add_special_tokens=False)]
     assert pairs.encode_pieces(words) == expected
     assert [pairs.merge(w.encode()) for w in words] == expected
+    assert pairs.piece_ids(words) == [np.array(ids, "<u4").tobytes() for ids in expected]
 
 
 def test_a_merge_of_a_million_letters_ends():

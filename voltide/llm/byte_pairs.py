@@ -28,7 +28,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 NEVER = np.int64(1) << 40
 TEXT_BYTES = 1_000_000  # text encoded at a time, which takes some thirty times as much memory
 LONG = 40  # bytes from which a word is merged with a heap; shorter ones are faster without
-_NO_RULE = (1 << 40, 0)
+_NO_RULE = 1 << 60
 
 
 def byte_letters() -> dict[str, int]:
@@ -65,6 +65,8 @@ class BytePairs:
             self.rules[x, y] = rank, made
             if self.born[made] < 0:
                 self.born[made], self.left[made], self.right[made] = rank, x, y
+        # Rank and result as one number, which compares faster than a pair.
+        self.steps = {pair: rank << 32 | made for pair, (rank, made) in self.rules.items()}
         keys = np.fromiter((x * size + y for x, y in self.rules), np.int64, len(self.rules))
         order = np.argsort(keys)
         self.keys, self.ranks = keys[order], np.fromiter((r for r, _ in self.rules.values()), np.int64, len(keys))[order]
@@ -76,16 +78,16 @@ class BytePairs:
         """Exact encoding of a word: apply the earliest rule, leftmost first, until none fits."""
         if len(word) > LONG:
             return self.merge_long(word)
-        ids, rules = [self.single[b] for b in word], self.rules
-        found = [rules.get(p, _NO_RULE) for p in zip(ids, ids[1:])]
-        while found and (rule := min(found)) is not _NO_RULE:
+        ids, step = [self.single[b] for b in word], self.steps.get
+        found = [step(p, _NO_RULE) for p in zip(ids, ids[1:])]
+        while found and (rule := min(found)) < _NO_RULE:
             i = found.index(rule)
-            ids[i : i + 2] = [rule[1]]
-            del found[i]
+            ids[i] = made = rule & 0xFFFFFFFF
+            del ids[i + 1], found[i]
             if i:
-                found[i - 1] = rules.get((ids[i - 1], ids[i]), _NO_RULE)
+                found[i - 1] = step((ids[i - 1], made), _NO_RULE)
             if i < len(found):
-                found[i] = rules.get((ids[i], ids[i + 1]), _NO_RULE)
+                found[i] = step((made, ids[i + 1]), _NO_RULE)
         return ids
 
     def merge_long(self, word: bytes) -> list[int]:
