@@ -1,8 +1,9 @@
-"""Byte-level tokenization of whole texts through their distinct space-separated pieces.
+"""Byte-level tokenization of whole texts through their distinct pieces.
 
 The split rule of byte-level tokenizers never lets a token reach across a space that
-stands before a visible character.  A text can therefore be cut there, each distinct piece
-encoded once, and the text's ids joined from the pieces' ids at dictionary speed.
+stands before a visible character, nor on from a letter to a sign or white space.
+Texts can therefore be cut there, each distinct piece encoded once, and a text's ids joined
+from its pieces' ids.  Cutting, counting and joining work on whole arrays of bytes.
 """
 
 from __future__ import annotations
@@ -11,10 +12,14 @@ import json
 from collections.abc import Callable, Iterable
 
 import numpy as np
+import pyarrow as pa
 import regex
 
-_CUT = regex.compile(r" (?=\S)")
-_VISIBLE = regex.compile(r"\S")
+# Whether a visible character can begin with these two bytes.  Some that share theirs with a
+# white space outside ASCII are left out, which only makes a piece longer.
+_VISIBLE = np.ones((256, 256), bool)
+for _blank in filter(str.isspace, map(chr, range(0x3001))):
+    _VISIBLE[tuple(_blank.encode()[:2])] = False
 
 
 class PieceEncoder:
@@ -24,54 +29,74 @@ class PieceEncoder:
     told whether all of them begin with a space before a visible character; the ids of such
     pieces are the same where they stand behind each other in one text.
     ``special`` maps the strings that stand for one id wherever they occur.  Beyond
-    ``keep`` remembered pieces the memory starts afresh.
+    ``keep`` remembered pieces only those of the last texts are kept.
     """
 
-    def __init__(self, encode_new: Callable[[list[str], bool], Iterable[bytes]], special: dict[str, int], keep: int = 700_000):
+    def __init__(self, encode_new: Callable[[list[str], bool], Iterable[bytes]], special: dict[str, int], keep: int = 650_000):
         self._new, self._keep = encode_new, keep
-        self._special = {s: np.uint32(i).tobytes() for s, i in special.items()}
-        self._split = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
-        self._inner: dict[str, bytes | None] = {}
-        self._first: dict[str, bytes] = {}
+        self._special = {s.encode(): np.uint32(i).tobytes() for s, i in special.items()}
+        self._split = regex.compile(b"(" + b"|".join(map(regex.escape, sorted(self._special, key=len, reverse=True))) + b")") if special else None
+        self._known = dict(self._special)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; null counts as empty."""
-        cut = [self._parts(t or "") for t in texts]
-        if len(self._inner) > self._keep:
-            self._inner.clear()
-            self._first.clear()
-        self._learn([part.split(" ") for parts in cut for part in parts if isinstance(part, str)])
-        found = [[part if isinstance(part, bytes) else self._ids(part.split(" ")) for part in parts] for parts in cut]
-        # White space behind a space: there, cut before visible characters alone.
-        late = [(i, k, _CUT.split(cut[i][k])) for i, row in enumerate(found) for k, ids in enumerate(row) if ids is None]
-        self._learn([pieces for _, _, pieces in late])
-        for i, k, pieces in late:
-            found[i][k] = self._ids(pieces)
-        return [b"".join(row) for row in found]
-
-    def _parts(self, text: str) -> list[str | bytes]:
-        """Stretches between special strings, and the ids of those strings."""
+        parts = [self._parts((t or "").encode()) for t in texts]
+        flat = [p for row in parts for p in row]
+        data = b"".join(flat)
+        if not data:
+            return [b""] * len(texts)
+        ends = np.cumsum(np.fromiter(map(len, flat), np.int64, len(flat)))
+        starts = self._starts(data, flat, ends)
+        bounds = np.append(starts, len(data))
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)]).dictionary_encode()
+        ids = pa.array(self._ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(pieces.indices)
+        _, offsets, joined = ids.buffers()
+        # A text ends with its last part, and that with a piece.
+        last = np.append(0, ends)[np.cumsum([0, *map(len, parts)])]
+        cuts = np.frombuffer(offsets, np.int64)[np.searchsorted(bounds, last)].tolist()
+        joined = memoryview(joined)
+        return [bytes(joined[i:j]) for i, j in zip(cuts, cuts[1:])]
+
+    def _parts(self, text: bytes) -> list[bytes]:
+        """The special strings of a text and the stretches between them."""
         if not any(s in text for s in self._special):
-            return [text]
-        return [self._special.get(p, p) for p in self._split.split(text) if p]
-
-    def _ids(self, pieces: list[str]) -> bytes | None:
-        """Joined ids of known pieces; None if a cut before one of them wasn't safe."""
-        try:
-            return self._first[pieces[0]] + b"".join(map(self._inner.__getitem__, pieces[1:]))
-        except TypeError:
-            return None
-
-    def _learn(self, cut: list[list[str]]) -> None:
-        """Encode pieces not met before.  All but the first of a stretch follow a space."""
-        inner, first = set().union(*(pieces[1:] for pieces in cut)), {pieces[0] for pieces in cut}
-        for known, pieces, lead in ((self._inner, inner, " "), (self._first, first, "")):
-            new = list(pieces - known.keys())
-            if lead:
-                known.update((p, None) for p in new if not _VISIBLE.match(p))
-                new = [p for p in new if known.get(p, p) is not None]
-            if new:
-                known.update(zip(new, self._new([lead + p for p in new], bool(lead))))
+            return [text] if text else []
+        return [p for p in self._split.split(text) if p]
+
+    def _starts(self, data: bytes, parts: list[bytes], ends: np.ndarray) -> np.ndarray:
+        """Where the pieces of ``data`` begin, which is all ``parts`` behind each other."""
+        chars = np.frombuffer(data + b"  ", np.uint8)
+        letter = ((chars | 32) - 97) < 26
+        sign = ~letter & ((chars - 48) > 9) & (chars < 128)
+        cut = np.zeros(len(data), bool)
+        cut[1:] = letter[:-3] & sign[1:-2]
+        spaces = np.flatnonzero(chars[:-2] == 32)
+        cut[spaces] |= _VISIBLE[chars[spaces + 1], chars[spaces + 2]]
+        cut[ends - 1] = False  # what follows there is another part
+        cut[np.append(0, ends[:-1])] = True
+        for part, end in zip(parts, ends.tolist()):
+            if part in self._special:
+                cut[end - len(part) + 1 : end] = False
+        return np.flatnonzero(cut)
+
+    def _ids(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of distinct pieces; those not met before are encoded."""
+        known = self._known
+        found = list(map(known.get, pieces))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        apart = [_follows_space(pieces[i]) for i in new]
+        for kind in (True, False):
+            some = [i for i, a in zip(new, apart) if a is kind]
+            for i, ids in zip(some, self._new([pieces[i].decode() for i in some], kind) if some else ()):
+                found[i] = known[pieces[i]] = ids
+        if len(known) > self._keep:
+            self._known = self._special | dict(zip(pieces, found))
+        return found
+
+
+def _follows_space(piece: bytes) -> bool:
+    """Whether the piece is a space and then a visible character."""
+    return piece[:1] == b" " and len(piece) > 1 and bool(_VISIBLE[piece[1], piece[2] if len(piece) > 2 else 32])
 
 
 def cut_ids(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:

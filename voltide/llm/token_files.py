@@ -29,7 +29,7 @@ from voltide.session import scratch_path
 
 LIMIT = 16  # longest code in bits, raised when the vocabulary needs more
 EVERY = 512  # ids between two checkpoints
-BYTES = {"ids": 8_000_000, "squeezed": 2_500_000}  # ids held at a time, by column
+BYTES = {"text": 4_000_000, "ids": 8_000_000, "squeezed": 2_500_000}  # text or ids held at a time, by column
 ZSTD = pa.Codec("zstd", compression_level=1)
 JOINED = 50  # pieces given to the library as one text
 
@@ -89,7 +89,7 @@ def encode(docs: DataFrame, spec: str, end_id: int | None, key: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load(spec)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", BYTES["text"]):
             found = [ids + end for ids in pieces.encode(batch.column("text").to_pylist())]
             found = map(squeeze, found) if squeezed else found
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", name])
